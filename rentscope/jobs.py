@@ -8,25 +8,26 @@ with its published columns.  Nothing is collected; the caller triggers it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentscope.operators.cleaning import clean_calendar, clean_listings, clean_reviews
-from rentscope.plans import market
+from rentscope.operators import cleaning as clean_ops
+from rentscope.plans import cleaning, history, market
 from rentscope.sources.raw import read_table
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings of every snapshot."""
-    return clean_listings(read_table(spark, data_dir, "listings_raw"))
+    return clean_ops.clean_listings(read_table(spark, data_dir, "listings_raw"))
 
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned calendar of every snapshot."""
-    return clean_calendar(read_table(spark, data_dir, "calendar_raw"))
+    return clean_ops.clean_calendar(read_table(spark, data_dir, "calendar_raw"))
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned reviews of every snapshot."""
-    return clean_reviews(read_table(spark, data_dir, "reviews_raw"))
+    return clean_ops.clean_reviews(read_table(spark, data_dir, "reviews_raw"))
 
 
 def price_by_room_and_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +84,121 @@ def most_reviewed_listings_true_count(spark: SparkSession, data_dir: str) -> Dat
 
 def listing_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.listing_price_rollup_report(calendar(spark, data_dir))
+
+
+# Cleaning rules, one report per rule.
+
+def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_text(read_table(spark, data_dir, "listings_raw"))
+
+
+def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.parse_price(read_table(spark, data_dir, "calendar_raw"))
+
+
+def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.coerce_numeric(read_table(spark, data_dir, "listings_raw"))
+
+
+def normalize_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.normalize_availability(read_table(spark, data_dir, "calendar_raw"))
+
+
+def coerce_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.coerce_date(read_table(spark, data_dir, "reviews_raw"))
+
+
+def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_listings_report(read_table(spark, data_dir, "listings_raw"))
+
+
+def clean_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_calendar_report(read_table(spark, data_dir, "calendar_raw"))
+
+
+def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_reviews_report(read_table(spark, data_dir, "reviews_raw"))
+
+
+def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.normalize_nulls(read_table(spark, data_dir, "listings_raw"))
+
+
+def strip_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.strip_urls(read_table(spark, data_dir, "reviews_raw"))
+
+
+def normalize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.normalize_whitespace(read_table(spark, data_dir, "reviews_raw"))
+
+
+def double_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.double_quotes(read_table(spark, data_dir, "reviews_raw"))
+
+
+def partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = (
+        read_table(spark, data_dir, "listings_raw").select(F.col("source_file").alias("file_name"))
+        .unionByName(read_table(spark, data_dir, "calendar_raw").select(F.col("source_file").alias("file_name")))
+        .unionByName(read_table(spark, data_dir, "reviews_raw").select(F.col("source_file").alias("file_name")))
+        .unionByName(read_table(spark, data_dir, "landing_files").select("file_name"))
+    )
+    return cleaning.partition_keys(names)
+
+
+def route_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.route_dataset(read_table(spark, data_dir, "landing_files"))
+
+
+# Snapshot history.
+
+def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.listing_churn(listings(spark, data_dir))
+
+
+def inferred_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.inferred_bookings(calendar(spark, data_dir))
+
+
+def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.upsert_current_listings(spark, listings(spark, data_dir))
+
+
+def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.distinct_reviews(reviews(spark, data_dir)).drop("city")
+
+
+def late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.late_reviews(reviews(spark, data_dir), listings(spark, data_dir))
+
+
+def calendar_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.calendar_duplicates(read_table(spark, data_dir, "calendar_raw"))
+
+
+def availability_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.availability_by_city_month(calendar(spark, data_dir))
+
+
+def snapshot_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.snapshot_price_change(calendar(spark, data_dir))
+
+
+def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.host_portfolio(listings(spark, data_dir))
+
+
+def neighbourhood_supply_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.neighbourhood_supply_by_snapshot(listings(spark, data_dir))
+
+
+def snapshot_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.snapshot_market_overview(listings(spark, data_dir), calendar(spark, data_dir))
+
+
+def city_snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.city_snapshot_counts(
+        read_table(spark, data_dir, "listings_raw"),
+        read_table(spark, data_dir, "calendar_raw"),
+        read_table(spark, data_dir, "reviews_raw"),
+    )

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from rentscope.functions.text import NULL_TOKENS, URL, WHITESPACE
 
+__all__ = ["URL", "WHITESPACE", "NULL_TOKENS"]
+
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
