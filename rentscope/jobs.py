@@ -7,12 +7,15 @@ with its published columns.  Nothing is collected; the caller triggers it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import cleaning as clean_ops
-from rentscope.plans import cleaning, history, market
+from rentscope.plans import cleaning, history, ingest, market, pipeline
 from rentscope.sources.raw import read_table
+from rentscope.sources.storage import fresh_location
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,3 +205,96 @@ def city_snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "calendar_raw"),
         read_table(spark, data_dir, "reviews_raw"),
     )
+
+
+# Landed files of the newest snapshot.
+
+def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "landing_files")
+
+
+def _spread(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def landing_file_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.landing_file_decode(_landing(spark, data_dir))
+
+
+def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.header_check(_landing(spark, data_dir), _spread(spark))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.csv_scan(_landing(spark, data_dir), _spread(spark))
+
+
+def tolerant_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.tolerant_csv_scan(_landing(spark, data_dir), _spread(spark))
+
+
+def rejoin_split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.rejoin_split_fields(_landing(spark, data_dir), _spread(spark))
+
+
+def fit_row_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.fit_row_width(_landing(spark, data_dir), _spread(spark))
+
+
+def landed_listings_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = ("path", "city", "snapshot_date", "id", "name", "host_id", "neighbourhood_cleansed", "room_type", "price")
+    return ingest.landed_listings_scan(_landing(spark, data_dir), _spread(spark)).select(*cols)
+
+
+def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.manifest_scan(read_table(spark, data_dir, "scrape_manifest"), _landing(spark, data_dir))
+
+
+def curate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.curate_batch(
+        spark,
+        _landing(spark, data_dir),
+        read_table(spark, data_dir, "scrape_manifest"),
+        fresh_location(spark, "curate"),
+        spread=_spread(spark),
+    )
+
+
+# Stored, partitioned tables.
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, f"{name}_raw") for name in pipeline.TABLES}
+
+
+def _database() -> str:
+    return f"rentals_{uuid.uuid4().hex[:8]}"
+
+
+def publish_partitioned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.publish_partitioned_tables(
+        spark, _raw_tables(spark, data_dir), fresh_location(spark, "publish"), _database()
+    )
+
+
+def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.recover_partitions_report(
+        spark, _raw_tables(spark, data_dir), fresh_location(spark, "recover"), _database()
+    )
+
+
+def rerun_snapshot(spark: SparkSession, data_dir: str, city: str = "vila_marisol") -> DataFrame:
+    return pipeline.rerun_snapshot(
+        spark, _raw_tables(spark, data_dir), fresh_location(spark, "rerun"), city, database=_database()
+    )
+
+
+def snapshot_filtered_scan(spark: SparkSession, data_dir: str, city: str = "vila_marisol") -> DataFrame:
+    return pipeline.snapshot_filtered_scan(
+        spark, read_table(spark, data_dir, "calendar_raw"), fresh_location(spark, "scan"), city
+    )
+
+
+def quoted_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.quoted_csv_export(
+        spark, read_table(spark, data_dir, "reviews_raw"), fresh_location(spark, "reviews_csv")
+    )

@@ -1,0 +1,251 @@
+"""Batch flows: publishing partitioned tables, re-running one snapshot,
+curating a landed snapshot and the whole raw-to-reports run.
+
+Every flow writes under a caller-given ``warehouse`` folder (on a cluster, a
+shared file system or object store): one Parquet folder per table,
+partitioned by ``city`` and ``snapshot_date``, with dynamic partition
+overwrite so that a load replaces only what it writes.  Tables are declared
+in the catalog as external tables over those folders.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentscope import schemas
+from rentscope.operators.cleaning import clean_calendar, clean_listings, clean_reviews
+from rentscope.plans import ingest
+from rentscope.functions import partition_keys, route_dataset
+from rentscope.sources import landing as lf
+from rentscope.sources import tables
+
+TABLES = ("listings", "calendar", "reviews")
+_CLEANERS = {"listings": clean_listings, "calendar": clean_calendar, "reviews": clean_reviews}
+
+
+def table_location(warehouse: str, name: str) -> str:
+    return f"{warehouse.rstrip('/')}/{name}"
+
+
+def write_clean_tables(raw: dict[str, DataFrame], warehouse: str) -> dict[str, DataFrame]:
+    """Clean each raw table and write it partitioned by city and snapshot
+    date; returns the cleaned frames that were written."""
+    cleaned = {}
+    for name, df in raw.items():
+        cleaned[name] = _CLEANERS[name](df)
+        tables.write_partitioned(cleaned[name], table_location(warehouse, name))
+    return cleaned
+
+
+def declare_tables(
+    spark: SparkSession,
+    warehouse: str,
+    database: str,
+    schemas_by_table: dict[str, object],
+    *,
+    reset: bool = False,
+) -> dict[str, str]:
+    """Create the database and external tables if absent (dropping the
+    database first when ``reset``; files survive).  Returns qualified names."""
+    if reset:
+        tables.reset_database(spark, database)
+    tables.ensure_database(spark, database, f"{warehouse.rstrip('/')}/_catalog/{database}.db")
+    return {
+        name: tables.register_table(
+            spark, database, name, schema, table_location(warehouse, name)
+        )
+        for name, schema in schemas_by_table.items()
+    }
+
+
+def partition_counts(spark: SparkSession, qualified: dict[str, str]) -> DataFrame:
+    """Rows per table and partition, read back through the catalog."""
+    parts = [
+        spark.table(q)
+        .groupBy("city", "snapshot_date")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("table_name"), "city", "snapshot_date", "rows")
+        for name, q in qualified.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def publish_partitioned_tables(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    warehouse: str,
+    database: str = "rentals",
+    *,
+    reset: bool = False,
+) -> DataFrame:
+    """Clean the raw tables, store them partitioned, declare them in the
+    catalog and discover their partitions; report rows per partition."""
+    cleaned = write_clean_tables(raw, warehouse)
+    qualified = declare_tables(
+        spark, warehouse, database, {n: df.schema for n, df in cleaned.items()}, reset=reset
+    )
+    for q in qualified.values():
+        tables.recover_partitions(spark, q)
+    return partition_counts(spark, qualified)
+
+
+def recover_partitions_report(
+    spark: SparkSession, raw: dict[str, DataFrame], warehouse: str, database: str = "rentals"
+) -> DataFrame:
+    """Write the cleaned tables first, then declare them and discover their
+    partitions: rows visible before and after discovery, and partitions."""
+    cleaned = write_clean_tables(raw, warehouse)
+    qualified = declare_tables(spark, warehouse, database, {n: df.schema for n, df in cleaned.items()})
+    before = {n: spark.table(q).count() for n, q in qualified.items()}
+    rows = []
+    for name, q in qualified.items():
+        tables.recover_partitions(spark, q)
+        stats = spark.table(q).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("city", "snapshot_date").alias("partitions"),
+        ).first()
+        rows.append((name, before[name], stats["rows"], stats["partitions"]))
+    return spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, rows_after bigint, partitions bigint"
+    )
+
+
+def newest_snapshot(raw: DataFrame, city: str) -> object:
+    """The newest snapshot date of ``city`` among the raw rows' file names."""
+    c, s = partition_keys(F.col("source_file"))
+    return raw.select(c.alias("city"), s.alias("s")).filter(F.col("city") == city).agg(F.max("s")).first()[0]
+
+
+def rerun_snapshot(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    warehouse: str,
+    city: str,
+    snapshot_date=None,
+    database: str = "rentals",
+) -> DataFrame:
+    """Publish all tables, then load one city snapshot again from its raw
+    rows, replacing only that partition; report rows per partition."""
+    if snapshot_date is None:
+        snapshot_date = newest_snapshot(raw["listings"], city)
+    publish_partitioned_tables(spark, raw, warehouse, database)
+    for name, df in raw.items():
+        c, s = partition_keys(F.col("source_file"))
+        part = df.filter((c == F.lit(city)) & (s == F.lit(snapshot_date).cast("date")))
+        tables.write_partitioned(_CLEANERS[name](part), table_location(warehouse, name))
+    qualified = {n: f"`{database}`.`{n}`" for n in raw}
+    for q in qualified.values():
+        tables.recover_partitions(spark, q)
+    return partition_counts(spark, qualified)
+
+
+def snapshot_filtered_scan(
+    spark: SparkSession, calendar_raw: DataFrame, warehouse: str, city: str, snapshot_date=None
+) -> DataFrame:
+    """Store the cleaned calendar partitioned, then read back one city and
+    snapshot only (default: the city's earliest snapshot)."""
+    cleaned = clean_calendar(calendar_raw)
+    location = table_location(warehouse, "calendar")
+    tables.write_partitioned(cleaned, location)
+    if snapshot_date is None:
+        snapshot_date = (
+            cleaned.filter(F.col("city") == city).agg(F.min("snapshot_date")).first()[0]
+        )
+    stored = spark.read.schema(cleaned.schema).parquet(location)
+    from rentscope.operators.cleaning import CLEAN_CALENDAR_COLUMNS
+
+    if snapshot_date is None:
+        return stored.select(*CLEAN_CALENDAR_COLUMNS).limit(0)
+    return tables.partition_scan(stored, city, snapshot_date).select(*CLEAN_CALENDAR_COLUMNS)
+
+
+def quoted_csv_export(spark: SparkSession, reviews_raw: DataFrame, location: str) -> DataFrame:
+    """Write cleaned reviews as quoted CSV and return the rows read back."""
+    cleaned = clean_reviews(reviews_raw).select(
+        "listing_id", "id", "review_date", "reviewer_id", "reviewer_name", "comments"
+    )
+    tables.write_quoted_csv(cleaned, location)
+    return tables.read_quoted_csv(spark, location, cleaned.schema)
+
+
+def _missing_files(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """Required files of each city's newest manifest snapshot with no landed
+    file of that city, snapshot and dataset."""
+    listed = manifest.filter(F.col("city").isNotNull())
+    newest = listed.groupBy("city").agg(F.max("snapshot").alias("snapshot"))
+    required = F.array(*[F.lit(f) for f in ingest.REQUIRED_FILES])
+    expected = newest.select(
+        "city",
+        F.to_date("snapshot", "yyyy-MM-dd").alias("snapshot_date"),
+        F.explode(required).alias("file"),
+    ).withColumn("dataset", route_dataset(F.col("file")))
+    present = landed.select("city", "snapshot_date", "dataset").distinct()
+    return expected.join(present, ["city", "snapshot_date", "dataset"], "left_anti").select(
+        F.lit(None).cast("string").alias("path"),
+        "dataset",
+        "city",
+        "snapshot_date",
+        F.lit("missing").alias("status"),
+        F.lit(0).cast("bigint").alias("rows"),
+    )
+
+
+def _landed_raw(current: DataFrame, dataset: str, spread: int | None) -> DataFrame:
+    """Raw text rows of the loaded files of one dataset, bound by header
+    name, with ``source_file`` set to the landed file name."""
+    files = current.filter(route_dataset(F.col("file_name")) == dataset)
+    records = lf.repaired_records(lf.landed_records(files, spread), rejoin=dataset == "listings")
+    columns = schemas.EXPECTED_HEADERS[dataset]
+    return records.select(*lf.bind_columns(records, columns), F.col("file_name").alias("source_file"))
+
+
+def curate_batch(
+    spark: SparkSession,
+    landing: DataFrame,
+    manifest: DataFrame,
+    warehouse: str,
+    *,
+    spread: int | None = None,
+) -> DataFrame:
+    """Load every landed file of the newest snapshot into the cleaned tables
+    and report each file (and each expected file that never landed).
+
+    Broken, foreign and superseded files write nothing.  Each loaded file is
+    decompressed and tokenized once per pass, in parallel across files; the
+    cleaned rows are written with dynamic partition overwrite, so only the
+    partitions of this batch are replaced.  The report is stored as a table
+    under ``{warehouse}/curate_report`` and returned from there.
+    """
+    status_location = f"{warehouse.rstrip('/')}/_landed_files"
+    ingest.file_status(landing).drop("content").write.mode("overwrite").parquet(status_location)
+    status = spark.read.parquet(status_location)
+    loaded = status.filter(F.col("status") == "loaded").select("path")
+    current = landing.join(loaded, "path", "left_semi")
+    for dataset in TABLES:
+        raw = _landed_raw(current, dataset, spread)
+        tables.write_partitioned(_CLEANERS[dataset](raw), table_location(warehouse, dataset))
+    counts = None
+    for dataset in TABLES:
+        stored = spark.read.parquet(table_location(warehouse, dataset)).groupBy(
+            F.col("source_file").alias("file_name")
+        ).agg(F.count(F.lit(1)).alias("written"))
+        counts = stored if counts is None else counts.unionByName(stored)
+    per_file = status.join(counts, "file_name", "left").select(
+        "path",
+        "dataset",
+        "city",
+        "snapshot_date",
+        "status",
+        F.when(F.col("status") == "loaded", F.coalesce("written", F.lit(0)))
+        .otherwise(F.lit(0))
+        .cast("bigint")
+        .alias("rows"),
+    )
+    report = per_file.unionByName(_missing_files(manifest, status))
+    report_location = f"{warehouse.rstrip('/')}/curate_report"
+    report.write.mode("overwrite").parquet(report_location)
+    return spark.read.parquet(report_location)
