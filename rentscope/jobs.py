@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import cleaning as clean_ops
-from rentscope.plans import cleaning, history, ingest, market, pipeline
+from rentscope.plans import approx, cleaning, history, ingest, market, pipeline, prices
 from rentscope.sources.raw import read_table
 from rentscope.sources.storage import fresh_location
 
@@ -298,3 +298,25 @@ def quoted_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.quoted_csv_export(
         spark, read_table(spark, data_dir, "reviews_raw"), fresh_location(spark, "reviews_csv")
     )
+
+
+# Approximate variants and price quality.
+
+def approx_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_market_overview(listings(spark, data_dir), calendar(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles(listings(spark, data_dir), calendar(spark, data_dir))
+
+
+def approx_reviewers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_reviewers_by_month(reviews(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.price_outliers(calendar(spark, data_dir))
+
+
+def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.price_forecast(listings(spark, data_dir), calendar(spark, data_dir))

@@ -155,3 +155,15 @@ def manifest_scan(manifest: DataFrame, landing: DataFrame) -> DataFrame:
         best_path.alias("path"),
         F.coalesce("copies", F.lit(0)).cast("int").alias("copies"),
     )
+
+
+MANIFEST_SCAN_SQL = """
+WITH m AS (SELECT * FROM scrape_manifest WHERE city IS NOT NULL AND base_url IS NOT NULL AND base_url <> ''),
+n AS (SELECT city, max(snapshot) AS snapshot FROM m GROUP BY city),
+e AS (SELECT DISTINCT m.snapshot, m.city, unnest(m.files) AS file FROM m JOIN n ON m.city = n.city AND m.snapshot = n.snapshot)
+SELECT e.snapshot, e.city, e.file,
+       CASE WHEN count(l.path) > 0 THEN 'landed' ELSE 'missing' END AS status,
+       first(l.path ORDER BY l.modification_time DESC, l.path) AS path,
+       CAST(count(l.path) AS INTEGER) AS copies
+FROM e LEFT JOIN landing_files l ON l.file_name = e.city || '_' || e.snapshot || '_' || e.file
+GROUP BY e.snapshot, e.city, e.file"""

@@ -249,3 +249,33 @@ def curate_batch(
     report_location = f"{warehouse.rstrip('/')}/curate_report"
     report.write.mode("overwrite").parquet(report_location)
     return spark.read.parquet(report_location)
+
+
+# DuckDB statements of the results the flows must read back.
+
+from rentscope import sql as _sql  # noqa: E402
+
+_PARTITION_ROWS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {_sql.city('source_file')} AS city, "
+    f"{_sql.snapshot('source_file')} AS snapshot_date, count(*) AS rows FROM {name}_raw GROUP BY ALL"
+    for name in TABLES
+)
+
+PUBLISH_PARTITIONED_TABLES_SQL = _PARTITION_ROWS
+RERUN_SNAPSHOT_SQL = _PARTITION_ROWS
+
+RECOVER_PARTITIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(0 AS BIGINT) AS rows_before, count(*) AS rows_after, "
+    f"count(DISTINCT source_file) AS partitions FROM {name}_raw"
+    for name in TABLES
+)
+
+SNAPSHOT_FILTERED_SCAN_SQL = f"""
+WITH c AS ({_sql.CLEAN_CALENDAR})
+SELECT listing_id, calendar_date, available, price, adjusted_price, minimum_nights, maximum_nights,
+       city, snapshot_date
+FROM c WHERE city = 'vila_marisol'
+  AND snapshot_date = (SELECT min(snapshot_date) FROM c WHERE city = 'vila_marisol')"""
+
+QUOTED_CSV_EXPORT_SQL = f"""
+SELECT listing_id, id, review_date, reviewer_id, reviewer_name, comments FROM ({_sql.CLEAN_REVIEWS})"""
