@@ -320,3 +320,15 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_forecast(listings(spark, data_dir), calendar(spark, data_dir))
+
+
+def raw_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.raw_to_reports(
+        spark,
+        _raw_tables(spark, data_dir),
+        _landing(spark, data_dir),
+        read_table(spark, data_dir, "scrape_manifest"),
+        fresh_location(spark, "raw_to_reports"),
+        _database(),
+        spread=_spread(spark),
+    )

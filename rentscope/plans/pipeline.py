@@ -225,12 +225,15 @@ def curate_batch(
     status = spark.read.parquet(status_location)
     loaded = status.filter(F.col("status") == "loaded").select("path")
     current = landing.join(loaded, "path", "left_semi")
+    written_schemas = {}
     for dataset in TABLES:
-        raw = _landed_raw(current, dataset, spread)
-        tables.write_partitioned(_CLEANERS[dataset](raw), table_location(warehouse, dataset))
+        cleaned = _CLEANERS[dataset](_landed_raw(current, dataset, spread))
+        tables.write_partitioned(cleaned, table_location(warehouse, dataset))
+        written_schemas[dataset] = cleaned.schema
     counts = None
     for dataset in TABLES:
-        stored = spark.read.parquet(table_location(warehouse, dataset)).groupBy(
+        location = table_location(warehouse, dataset)
+        stored = spark.read.schema(written_schemas[dataset]).parquet(location).groupBy(
             F.col("source_file").alias("file_name")
         ).agg(F.count(F.lit(1)).alias("written"))
         counts = stored if counts is None else counts.unionByName(stored)
@@ -251,6 +254,69 @@ def curate_batch(
     return spark.read.parquet(report_location)
 
 
+def _analyses(listings: DataFrame, calendar: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
+    from rentscope.plans import market
+
+    return {
+        "price_by_room_and_neighbourhood": market.price_by_room_and_neighbourhood(listings, calendar),
+        "daily_availability": market.daily_availability(calendar),
+        "most_reviewed_listings": market.most_reviewed_listings(listings, calendar, reviews),
+        "top_reviewers": market.top_reviewers(reviews),
+        "property_mix": market.property_mix(listings),
+        "price_by_capacity": market.price_by_capacity(listings, calendar),
+        "least_reviewed_listings": market.least_reviewed_listings(listings, calendar),
+        "multi_listing_hosts": market.multi_listing_hosts(listings, calendar),
+        "market_overview": market.market_overview(listings, calendar),
+        "priciest_neighbourhoods": market.priciest_neighbourhoods(listings, calendar),
+        "monthly_reviews": market.monthly_reviews(reviews),
+    }
+
+
+def raw_to_reports(
+    spark: SparkSession,
+    history: dict[str, DataFrame],
+    landing: DataFrame,
+    manifest: DataFrame,
+    warehouse: str,
+    database: str = "rentals",
+    *,
+    spread: int | None = None,
+) -> DataFrame:
+    """The whole flow in one application.
+
+    Past snapshots (raw tables) are cleaned and stored, the newest landed
+    snapshot is curated into the same tables, the tables are declared in the
+    catalog and their partitions discovered, and the eleven market analyses
+    run over the catalog tables.  Each analysis is stored under
+    ``{warehouse}/reports/{name}``; the result lists every report with its
+    row count, followed by the curation report's status counts.
+    """
+    cleaned = write_clean_tables(history, warehouse)
+    files = curate_batch(spark, landing, manifest, warehouse, spread=spread)
+    qualified = declare_tables(spark, warehouse, database, {n: df.schema for n, df in cleaned.items()})
+    for q in qualified.values():
+        tables.recover_partitions(spark, q)
+    stored = {n: spark.table(q) for n, q in qualified.items()}
+    summary = []
+    for name, report in _analyses(stored["listings"], stored["calendar"], stored["reviews"]).items():
+        location = f"{warehouse.rstrip('/')}/reports/{name}"
+        report.write.mode("overwrite").parquet(location)
+        summary.append(
+            spark.read.parquet(location).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit("report").alias("kind"), F.lit(name).alias("name"), "rows"
+            )
+        )
+    summary.append(
+        files.groupBy("status").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("landed_files").alias("kind"), F.col("status").alias("name"), "rows"
+        )
+    )
+    out = summary[0]
+    for part in summary[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # DuckDB statements of the results the flows must read back.
 
 from rentscope import sql as _sql  # noqa: E402
