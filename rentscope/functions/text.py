@@ -38,6 +38,10 @@ NULL_TOKENS = (
 # separators \x1c-\x1f and NEXT LINE (U+0085).
 WHITESPACE = r"[\s\p{Z}\x0B\x1C-\x1F\x85]"
 
+# The same set as a literal string, for the regex-free ``btrim``: every code
+# point a Unicode-aware whitespace test accepts.
+WHITESPACE_CHARS = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
+
 # A web address: http://, https:// or www. plus the non-whitespace run after it.
 URL = r"(?:https?://|www\.)[^\s\p{Z}\x0B\x1C-\x1F\x85]+"
 

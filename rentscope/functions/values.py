@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rentscope.functions.text import WHITESPACE
+from rentscope.functions.text import WHITESPACE_CHARS
 
 # Optional sign, digits with an optional point and fraction (or a point and
 # digits), optional exponent.
@@ -20,7 +20,18 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 def _trim_whitespace(col: Column) -> Column:
-    return F.regexp_replace(col, f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
+
+
+def _plain_number(text: Column) -> Column:
+    """True when ``text`` uses only digits, signs, points and exponent marks.
+
+    For such strings the decimal and double parsers accept exactly the plain
+    numbers of ``NUMBER`` (no hex, type suffix, NaN or Infinity can be
+    spelled), so this character check plus ``try_cast`` equals the regular
+    expression, at a fraction of its cost per row.
+    """
+    return (F.length(text) > 0) & (F.length(F.translate(text, "0123456789+-.eE", "")) == 0)
 
 
 def parse_price(col: Column, precision: int = 18, scale: int = 2) -> Column:
@@ -30,13 +41,13 @@ def parse_price(col: Column, precision: int = 18, scale: int = 2) -> Column:
     plain number.  Rounds half up; values that do not fit become NULL.
     """
     text = _trim_whitespace(F.translate(col, "$,", ""))
-    return F.when(text.rlike(NUMBER), text.try_cast(f"decimal({precision},{scale})"))
+    return F.when(_plain_number(text), text.try_cast(f"decimal({precision},{scale})"))
 
 
 def coerce_double(col: Column) -> Column:
     """Numeric text to double; anything but a plain number is NULL."""
     text = _trim_whitespace(col)
-    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(_plain_number(text), text.try_cast("double"))
 
 
 def coerce_int(col: Column) -> Column:
@@ -50,10 +61,15 @@ def coerce_int(col: Column) -> Column:
 def normalize_availability(col: Column) -> Column:
     """``t``/``true`` to true, ``f``/``false`` to false, in any case; else NULL."""
     low = F.lower(col)
-    return F.when(low.isin("t", "true"), F.lit(True)).when(low.isin("f", "false"), F.lit(False))
+    return (
+        F.when(col == "t", F.lit(True))
+        .when(col == "f", F.lit(False))
+        .when(low.isin("t", "true"), F.lit(True))
+        .when(low.isin("f", "false"), F.lit(False))
+    )
 
 
 def coerce_date(col: Column) -> Column:
     """The first ten characters as ``yyyy-MM-dd`` naming a real day, else NULL."""
     head = F.substring(col, 1, 10)
-    return F.when(head.rlike(ISO_DATE), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(ISO_DATE), head.try_cast("date"))

@@ -18,9 +18,20 @@ from rentscope.sources.raw import read_table
 from rentscope.sources.storage import fresh_location
 
 
-def listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned listings of every snapshot."""
-    return clean_ops.clean_listings(read_table(spark, data_dir, "listings_raw"))
+# Listing columns the market analyses read; cleaning only these (plus the
+# file name) keeps the plans small.
+ANALYSIS_COLUMNS = (
+    "id", "name", "host_id", "host_name", "neighbourhood_cleansed", "property_type", "room_type",
+    "accommodates", "number_of_reviews", "review_scores_rating", "price", "source_file",
+)
+
+
+def listings(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = ANALYSIS_COLUMNS) -> DataFrame:
+    """Cleaned listings of every snapshot (``columns`` of them; all if None)."""
+    raw = read_table(spark, data_dir, "listings_raw")
+    if columns is not None:
+        raw = raw.select(*columns)
+    return clean_ops.clean_listings(raw)
 
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +221,7 @@ def city_snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Landed files of the newest snapshot.
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_files")
+    return read_table(spark, data_dir, "landing_files", spread=False)
 
 
 def _spread(spark: SparkSession) -> int:

@@ -26,6 +26,7 @@ from rentscope.functions import (
     parse_price,
     partition_keys,
 )
+from rentscope.functions.files import file_date_text
 
 
 def _string_columns(df: DataFrame) -> set[str]:
@@ -45,9 +46,21 @@ def _as_bigint(col: Column, is_string: bool) -> Column:
 
 
 def with_partition_keys(df: DataFrame, name_col: str = "source_file") -> DataFrame:
-    """Add ``city`` and ``snapshot_date`` derived from a file-name column."""
-    city, snapshot = partition_keys(F.col(name_col))
-    return df.withColumns({"city": city, "snapshot_date": snapshot})
+    """Add ``city`` and ``snapshot_date`` derived from a file-name column.
+
+    The date found in the name is computed once per row in its own
+    projection (the optimiser keeps expensive shared expressions from being
+    duplicated), then city and snapshot are cut from it.
+    """
+    date_text = file_date_text(F.col(name_col))
+    keyed = df.withColumn("_file_date", date_text)
+    at = F.instr(F.col(name_col), F.concat(F.lit("_"), F.col("_file_date"), F.lit("_")))
+    return keyed.withColumns(
+        {
+            "city": F.when(F.col("_file_date").isNotNull(), F.left(F.col(name_col), at - 1)),
+            "snapshot_date": F.col("_file_date").try_cast("date"),
+        }
+    ).drop("_file_date")
 
 
 def clean_listings(

@@ -30,9 +30,11 @@ def listing_price_rollup(calendar: DataFrame) -> DataFrame:
     """
     price = F.col("price")
     positive = F.when(price > 0, price)
+    # Rows without a price are aggregated too (they add nothing) instead of
+    # being filtered first: a filter on the parsed price would be pushed
+    # below the projection and parse every price twice.
     return (
-        calendar.filter(price.isNotNull())
-        .groupBy("listing_id")
+        calendar.groupBy("listing_id")
         .agg(
             F.count(price).alias("priced_days"),
             F.sum(price).alias("priced_sum"),
@@ -43,6 +45,7 @@ def listing_price_rollup(calendar: DataFrame) -> DataFrame:
             F.min(positive).alias("positive_min"),
             F.max(positive).alias("positive_max"),
         )
+        .filter(F.col("priced_days") > 0)
     )
 
 

@@ -69,13 +69,15 @@ def daily_availability(calendar: DataFrame, *, limit: int | None = 30) -> DataFr
     """Rows, available rows and percent available per calendar date, earliest
     ``limit`` dates (all dates when ``limit`` is None).  Rows of unknown
     availability count in the denominator."""
+    # Grouping first and dropping the NULL date afterwards keeps the date
+    # parse from being evaluated twice (once in a pushed-down filter).
     out = (
-        calendar.filter(F.col("calendar_date").isNotNull())
-        .groupBy("calendar_date")
+        calendar.groupBy("calendar_date")
         .agg(
             F.count(F.lit(1)).alias("total_listings"),
             F.count_if(F.col("available")).alias("available_listings"),
         )
+        .filter(F.col("calendar_date").isNotNull())
         .select(
             "calendar_date",
             "total_listings",
@@ -365,9 +367,9 @@ ORDER BY avg_price DESC, l.neighbourhood_cleansed LIMIT 20"""
 def monthly_reviews(reviews: DataFrame, *, limit: int | None = 24) -> DataFrame:
     """Review rows per month of the review date, latest ``limit`` months."""
     out = (
-        reviews.filter(F.col("review_date").isNotNull())
-        .groupBy(F.date_format("review_date", "yyyy-MM").alias("review_month"))
+        reviews.groupBy(F.date_format("review_date", "yyyy-MM").alias("review_month"))
         .agg(F.count(F.lit(1)).alias("total_reviews"))
+        .filter(F.col("review_month").isNotNull())
         .orderBy(F.col("review_month").desc())
     )
     return out.limit(limit) if limit is not None else out

@@ -14,6 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = ("listings_raw", "calendar_raw", "reviews_raw", "scrape_manifest", "landing_files")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The parquet table ``name`` under ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = True) -> DataFrame:
+    """The parquet table ``name`` under ``data_dir``.
+
+    With ``spread``, a scan that yields fewer splits than the cluster's
+    default parallelism (a small table held in one file or row group) is
+    redistributed round-robin, so the row-wise cleaning that follows uses
+    every core.  Large tables already scan as many splits and are left as
+    they are.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
