@@ -45,13 +45,12 @@ def _as_bigint(col: Column, is_string: bool) -> Column:
     return F.trim(col).try_cast("bigint") if is_string else col.cast("bigint")
 
 
-def with_partition_keys(df: DataFrame, name_col: str = "source_file") -> DataFrame:
-    """Add ``city`` and ``snapshot_date`` derived from a file-name column.
+# Most distinct file names whose keys are broadcast to the rows; beyond it
+# (or on a stream) the keys are cut from each row's file name instead.
+MAX_BROADCAST_FILES = 200_000
 
-    The date found in the name is computed once per row in its own
-    projection (the optimiser keeps expensive shared expressions from being
-    duplicated), then city and snapshot are cut from it.
-    """
+
+def _keys_per_row(df: DataFrame, name_col: str) -> DataFrame:
     date_text = file_date_text(F.col(name_col))
     keyed = df.withColumn("_file_date", date_text)
     at = F.instr(F.col(name_col), F.concat(F.lit("_"), F.col("_file_date"), F.lit("_")))
@@ -63,6 +62,32 @@ def with_partition_keys(df: DataFrame, name_col: str = "source_file") -> DataFra
     ).drop("_file_date")
 
 
+def with_partition_keys(
+    df: DataFrame, name_col: str = "source_file", max_files: int = MAX_BROADCAST_FILES
+) -> DataFrame:
+    """Add ``city`` and ``snapshot_date`` derived from a file-name column.
+
+    A table holds few distinct file names and many rows per name, so the keys
+    are derived once per distinct name and attached with a broadcast hash
+    join (no shuffle of the rows, a hash lookup per row instead of a regular
+    expression).  The broadcast side is bounded: at most ``max_files + 1``
+    distinct names are fetched, and when there are more (or ``df`` is a
+    stream) the keys are cut from each row's name instead.  The names become
+    a small local table, so filters on the keys that the optimiser infers
+    from later joins apply to that table, not to every row of ``df``.
+    """
+    if df.isStreaming:
+        return _keys_per_row(df, name_col)
+    spark = df.sparkSession
+    names = [r[0] for r in df.select(name_col).distinct().limit(max_files + 1).collect()]
+    if len(names) > max_files:
+        return _keys_per_row(df, name_col)
+    field = df.schema[name_col]
+    local = spark.createDataFrame([(n,) for n in names if n is not None], f"`{name_col}` {field.dataType.simpleString()}")
+    keys = _keys_per_row(local, name_col)
+    return df.join(F.broadcast(keys), name_col, "left").select(*df.columns, "city", "snapshot_date")
+
+
 def clean_listings(
     raw: DataFrame,
     run_date: dt.date | None = None,

@@ -70,10 +70,14 @@ def approx_price_quantiles(
     in the neighbourhood, so the join is never expanded; the quantile is the
     first distinct price whose cumulative weight reaches ``ceil(q * rows)``.
     """
+    # The positive-price test is applied to an aggregate of the group (equal
+    # to its price), so it is not pushed below the aggregation, where it would
+    # parse every calendar price a second time.
     prices = (
-        calendar.filter(F.col("price") > 0)
-        .groupBy("listing_id", "price")
-        .agg(F.count(F.lit(1)).alias("days"))
+        calendar.groupBy("listing_id", "price")
+        .agg(F.count(F.lit(1)).alias("days"), F.max("price").alias("group_price"))
+        .filter(F.col("group_price") > 0)
+        .drop("group_price")
     )
     copies = (
         listings.filter(F.col("neighbourhood_cleansed").isNotNull())

@@ -79,8 +79,10 @@ def inferred_bookings(calendar: DataFrame) -> DataFrame:
     """Bookings inferred per listing between consecutive snapshots of a city:
     shared calendar days, days that went from available to unavailable
     (booked) and back (released)."""
-    days = _day_states(calendar)
-    pairs = snapshot_pairs(calendar).filter(F.col("previous_snapshot").isNotNull())
+    # The day states feed four branches; computing them once and keeping them
+    # in the checkpoint folder scans the calendar once instead of four times.
+    days = _day_states(calendar).checkpoint(eager=True)
+    pairs = snapshot_pairs(days).filter(F.col("previous_snapshot").isNotNull())
     listed = days.select("listing_id", "city", "snapshot_date").distinct()
     both = (
         listed.join(pairs, ["city", "snapshot_date"])
@@ -273,10 +275,11 @@ def availability_by_city_month(calendar: DataFrame) -> DataFrame:
 def snapshot_price_change(calendar: DataFrame) -> DataFrame:
     """Mean positive price per listing and snapshot and its change in percent
     from the listing's previous priced snapshot."""
+    positive = F.when(F.col("price") > 0, F.col("price"))
     per_snapshot = (
-        calendar.filter(F.col("price") > 0)
-        .groupBy("listing_id", "snapshot_date")
-        .agg(F.sum("price").alias("total"), F.count("price").alias("days"))
+        calendar.groupBy("listing_id", "snapshot_date")
+        .agg(F.sum(positive).alias("total"), F.count(positive).alias("days"))
+        .filter(F.col("days") > 0)
         .select(
             "listing_id",
             "snapshot_date",
@@ -326,14 +329,14 @@ def snapshot_market_overview(listings: DataFrame, calendar: DataFrame) -> DataFr
     only to its own calendar rows."""
     keys = ["listing_id", "city", "snapshot_date"]
     rollup = (
-        calendar.filter(F.col("price").isNotNull())
-        .groupBy(*keys)
+        calendar.groupBy(*keys)
         .agg(
             F.count("price").alias("days"),
             F.sum("price").alias("price_sum"),
             F.min("price").alias("price_min"),
             F.max("price").alias("price_max"),
         )
+        .filter(F.col("days") > 0)
         .withColumnRenamed("listing_id", "id")
     )
     rows = listings.select(

@@ -21,7 +21,7 @@ from rentscope.sources import landing as lf
 from rentscope.sources import tables
 
 TABLES = ("listings", "calendar", "reviews")
-_CLEANERS = {"listings": clean_listings, "calendar": clean_calendar, "reviews": clean_reviews}
+CLEANERS = {"listings": clean_listings, "calendar": clean_calendar, "reviews": clean_reviews}
 
 
 def table_location(warehouse: str, name: str) -> str:
@@ -33,7 +33,7 @@ def write_clean_tables(raw: dict[str, DataFrame], warehouse: str) -> dict[str, D
     date; returns the cleaned frames that were written."""
     cleaned = {}
     for name, df in raw.items():
-        cleaned[name] = _CLEANERS[name](df)
+        cleaned[name] = CLEANERS[name](df)
         tables.write_partitioned(cleaned[name], table_location(warehouse, name))
     return cleaned
 
@@ -136,7 +136,7 @@ def rerun_snapshot(
     for name, df in raw.items():
         c, s = partition_keys(F.col("source_file"))
         part = df.filter((c == F.lit(city)) & (s == F.lit(snapshot_date).cast("date")))
-        tables.write_partitioned(_CLEANERS[name](part), table_location(warehouse, name))
+        tables.write_partitioned(CLEANERS[name](part), table_location(warehouse, name))
     qualified = {n: f"`{database}`.`{n}`" for n in raw}
     for q in qualified.values():
         tables.recover_partitions(spark, q)
@@ -194,11 +194,13 @@ def _missing_files(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def _landed_raw(current: DataFrame, dataset: str, spread: int | None) -> DataFrame:
+def landed_raw(current: DataFrame, dataset: str, spread: int | None) -> DataFrame:
     """Raw text rows of the loaded files of one dataset, bound by header
     name, with ``source_file`` set to the landed file name."""
     files = current.filter(route_dataset(F.col("file_name")) == dataset)
-    records = lf.repaired_records(lf.landed_records(files, spread), rejoin=dataset == "listings")
+    records = lf.repaired_records(
+        lf.landed_records(files, spread, checked=True), rejoin=dataset == "listings"
+    )
     columns = schemas.EXPECTED_HEADERS[dataset]
     return records.select(*lf.bind_columns(records, columns), F.col("file_name").alias("source_file"))
 
@@ -227,7 +229,7 @@ def curate_batch(
     current = landing.join(loaded, "path", "left_semi")
     written_schemas = {}
     for dataset in TABLES:
-        cleaned = _CLEANERS[dataset](_landed_raw(current, dataset, spread))
+        cleaned = CLEANERS[dataset](landed_raw(current, dataset, spread))
         tables.write_partitioned(cleaned, table_location(warehouse, dataset))
         written_schemas[dataset] = cleaned.schema
     counts = None

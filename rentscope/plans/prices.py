@@ -25,10 +25,11 @@ MEDIAN_FACTOR = 10
 def listing_medians(calendar: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median positive price per listing (placeholders excluded)."""
     plausible = (F.col("price") > 0) & (F.col("price") < PLACEHOLDER_PRICE)
+    value = F.when(plausible, F.col("price").cast("double"))
     return (
-        calendar.filter(plausible)
-        .groupBy("listing_id")
-        .agg(F.percentile_approx(F.col("price").cast("double"), 0.5, accuracy).alias("listing_median"))
+        calendar.groupBy("listing_id")
+        .agg(F.percentile_approx(value, 0.5, accuracy).alias("listing_median"))
+        .filter(F.col("listing_median").isNotNull())
     )
 
 

@@ -50,7 +50,7 @@ LISTINGS_TEXT_COLUMNS = (
 
 # Whole-number listing fields (counts and nights).
 LISTINGS_INT_COLUMNS = (
-    "accommodates", "minimum_nights", "maximum_nights", "minimum_minimum_nights",
+    "host_listings_count", "accommodates", "minimum_nights", "maximum_nights", "minimum_minimum_nights",
     "maximum_minimum_nights", "minimum_maximum_nights", "maximum_maximum_nights",
     "availability_30", "availability_60", "availability_90", "availability_365",
     "number_of_reviews", "number_of_reviews_ltm", "number_of_reviews_l30d",

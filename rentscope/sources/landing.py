@@ -116,11 +116,11 @@ def decode_files(landing: DataFrame) -> DataFrame:
     )
 
 
-def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _tokenize(batches: Iterator[pd.DataFrame], checked: bool = False) -> Iterator[pd.DataFrame]:
     rows: list[tuple] = []
     for pdf in batches:
         for path, name, content in zip(pdf["path"], pdf["file_name"], pdf["content"]):
-            if decoded_size(name, content) is None:
+            if not checked and decoded_size(name, content) is None:
                 continue
             header = None
             number = 0
@@ -140,7 +140,13 @@ def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=RECORD_SCHEMA.fieldNames())
 
 
-def landed_records(landing: DataFrame, spread: int | None = None) -> DataFrame:
+def _tokenize_checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _tokenize(batches, checked=True)
+
+
+def landed_records(
+    landing: DataFrame, spread: int | None = None, *, checked: bool = False
+) -> DataFrame:
     """CSV records of every readable landed file.
 
     One row per record: ``record_no`` 0 is the header, data records are
@@ -149,11 +155,13 @@ def landed_records(landing: DataFrame, spread: int | None = None) -> DataFrame:
     are dropped; blank lines are not records.  Broken archives yield nothing.
     ``spread`` repartitions the file listing first so that files are
     tokenized in parallel (useful when the listing arrives as few partitions).
+    ``checked`` skips the archive check for files already known readable
+    (a broken archive then fails the task instead of being skipped).
     """
     files = landing.select("path", "file_name", "content")
     if spread:
         files = files.repartition(spread, "path")
-    return files.mapInPandas(_tokenize, RECORD_SCHEMA)
+    return files.mapInPandas(_tokenize_checked if checked else _tokenize, RECORD_SCHEMA)
 
 
 def rejoin_split_fields(fields: Column) -> Column:
