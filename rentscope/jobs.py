@@ -26,22 +26,30 @@ ANALYSIS_COLUMNS = (
 )
 
 
-def listings(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = ANALYSIS_COLUMNS) -> DataFrame:
-    """Cleaned listings of every snapshot (``columns`` of them; all if None)."""
+def listings(
+    spark: SparkSession,
+    data_dir: str,
+    columns: tuple[str, ...] | None = ANALYSIS_COLUMNS,
+    *,
+    keyed: bool = False,
+) -> DataFrame:
+    """Cleaned listings of every snapshot (``columns`` of them; all if None).
+    ``keyed`` attaches city and snapshot through the per-file lookup, for
+    reports that group or join on them."""
     raw = read_table(spark, data_dir, "listings_raw")
     if columns is not None:
         raw = raw.select(*columns)
-    return clean_ops.clean_listings(raw)
+    return clean_ops.clean_listings(raw, key_lookup=keyed)
 
 
-def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar(spark: SparkSession, data_dir: str, *, keyed: bool = False) -> DataFrame:
     """Cleaned calendar of every snapshot."""
-    return clean_ops.clean_calendar(read_table(spark, data_dir, "calendar_raw"))
+    return clean_ops.clean_calendar(read_table(spark, data_dir, "calendar_raw"), key_lookup=keyed)
 
 
-def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews(spark: SparkSession, data_dir: str, *, keyed: bool = False) -> DataFrame:
     """Cleaned reviews of every snapshot."""
-    return clean_ops.clean_reviews(read_table(spark, data_dir, "reviews_raw"))
+    return clean_ops.clean_reviews(read_table(spark, data_dir, "reviews_raw"), key_lookup=keyed)
 
 
 def price_by_room_and_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,23 +175,23 @@ def route_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 # Snapshot history.
 
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.listing_churn(listings(spark, data_dir))
+    return history.listing_churn(listings(spark, data_dir, keyed=True))
 
 
 def inferred_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.inferred_bookings(calendar(spark, data_dir))
+    return history.inferred_bookings(calendar(spark, data_dir, keyed=True))
 
 
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.upsert_current_listings(spark, listings(spark, data_dir))
+    return history.upsert_current_listings(spark, listings(spark, data_dir, keyed=True))
 
 
 def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.distinct_reviews(reviews(spark, data_dir)).drop("city")
+    return history.distinct_reviews(reviews(spark, data_dir, keyed=True)).drop("city")
 
 
 def late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.late_reviews(reviews(spark, data_dir), listings(spark, data_dir))
+    return history.late_reviews(reviews(spark, data_dir, keyed=True), listings(spark, data_dir, keyed=True))
 
 
 def calendar_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,23 +199,23 @@ def calendar_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def availability_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.availability_by_city_month(calendar(spark, data_dir))
+    return history.availability_by_city_month(calendar(spark, data_dir, keyed=True))
 
 
 def snapshot_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.snapshot_price_change(calendar(spark, data_dir))
+    return history.snapshot_price_change(calendar(spark, data_dir, keyed=True))
 
 
 def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.host_portfolio(listings(spark, data_dir))
+    return history.host_portfolio(listings(spark, data_dir, keyed=True))
 
 
 def neighbourhood_supply_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.neighbourhood_supply_by_snapshot(listings(spark, data_dir))
+    return history.neighbourhood_supply_by_snapshot(listings(spark, data_dir, keyed=True))
 
 
 def snapshot_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.snapshot_market_overview(listings(spark, data_dir), calendar(spark, data_dir))
+    return history.snapshot_market_overview(listings(spark, data_dir, keyed=True), calendar(spark, data_dir, keyed=True))
 
 
 def city_snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +338,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prices.price_forecast(listings(spark, data_dir), calendar(spark, data_dir))
+    return prices.price_forecast(listings(spark, data_dir, keyed=True), calendar(spark, data_dir, keyed=True))
 
 
 def raw_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:

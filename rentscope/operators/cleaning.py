@@ -63,12 +63,19 @@ def _keys_per_row(df: DataFrame, name_col: str) -> DataFrame:
 
 
 def with_partition_keys(
-    df: DataFrame, name_col: str = "source_file", max_files: int = MAX_BROADCAST_FILES
+    df: DataFrame,
+    name_col: str = "source_file",
+    *,
+    lookup: bool = False,
+    max_files: int = MAX_BROADCAST_FILES,
 ) -> DataFrame:
     """Add ``city`` and ``snapshot_date`` derived from a file-name column.
 
-    A table holds few distinct file names and many rows per name, so the keys
-    are derived once per distinct name and attached with a broadcast hash
+    By default the keys are expressions on each row's name: free when a
+    report never reads them (the optimiser prunes them), a regular expression
+    per row when it does.  With ``lookup``, meant for reports that group or
+    join on the keys, they are instead derived once per distinct name and
+    attached with a broadcast hash
     join (no shuffle of the rows, a hash lookup per row instead of a regular
     expression).  The broadcast side is bounded: at most ``max_files + 1``
     distinct names are fetched, and when there are more (or ``df`` is a
@@ -76,7 +83,7 @@ def with_partition_keys(
     a small local table, so filters on the keys that the optimiser infers
     from later joins apply to that table, not to every row of ``df``.
     """
-    if df.isStreaming:
+    if not lookup or df.isStreaming:
         return _keys_per_row(df, name_col)
     spark = df.sparkSession
     names = [r[0] for r in df.select(name_col).distinct().limit(max_files + 1).collect()]
@@ -94,12 +101,15 @@ def clean_listings(
     *,
     tokens: tuple[str, ...] = NULL_TOKENS,
     quote: bool = False,
+    key_lookup: bool = False,
 ) -> DataFrame:
     """Clean and type raw listings, keeping every row and every column.
 
     Null tokens become NULL, free-text fields are cleaned, ``price`` becomes
     ``decimal(18,2)``, counts become int and measures double, ids bigint.
-    ``processed_date`` is ``run_date`` (default: today).
+    ``processed_date`` is ``run_date`` (default: today).  ``key_lookup``
+    selects how ``city`` and ``snapshot_date`` are derived (see
+    ``with_partition_keys``).
     """
     df = null_tokens_to_null(raw, tokens)
     strings = _string_columns(df)
@@ -123,11 +133,13 @@ def clean_listings(
     changes["processed_date"] = day.cast("date")
     df = df.withColumns(changes)
     if "source_file" in present:
-        df = with_partition_keys(df)
+        df = with_partition_keys(df, lookup=key_lookup)
     return df
 
 
-def clean_calendar(raw: DataFrame, *, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+def clean_calendar(
+    raw: DataFrame, *, tokens: tuple[str, ...] = NULL_TOKENS, key_lookup: bool = False
+) -> DataFrame:
     """Clean and type a raw calendar, keeping every row.
 
     ``date`` becomes ``calendar_date`` (invalid days NULL), ``available`` a
@@ -154,12 +166,16 @@ def clean_calendar(raw: DataFrame, *, tokens: tuple[str, ...] = NULL_TOKENS) ->
             changes[c] = coerce_int(F.col(c))
     df = df.withColumns(changes)
     if "source_file" in present:
-        df = with_partition_keys(df)
+        df = with_partition_keys(df, lookup=key_lookup)
     return df
 
 
 def clean_reviews(
-    raw: DataFrame, *, tokens: tuple[str, ...] = NULL_TOKENS, quote: bool = False
+    raw: DataFrame,
+    *,
+    tokens: tuple[str, ...] = NULL_TOKENS,
+    quote: bool = False,
+    key_lookup: bool = False,
 ) -> DataFrame:
     """Clean and type raw reviews, keeping every row.
 
@@ -183,7 +199,7 @@ def clean_reviews(
             changes[c] = clean_text(F.col(c), quote=quote)
     df = df.withColumns(changes)
     if "source_file" in present:
-        df = with_partition_keys(df)
+        df = with_partition_keys(df, lookup=key_lookup)
     return df
 
 
