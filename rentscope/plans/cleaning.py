@@ -127,7 +127,7 @@ LISTINGS_REPORT_COLUMNS = (
 
 def clean_listings_report(listings_raw: DataFrame, run_date=None) -> DataFrame:
     """Cleaned listings with the analysis-relevant columns."""
-    return clean_listings(listings_raw, run_date).select(*LISTINGS_REPORT_COLUMNS)
+    return clean_listings(listings_raw, run_date, key_lookup=True).select(*LISTINGS_REPORT_COLUMNS)
 
 
 CLEAN_LISTINGS_SQL = f"""
@@ -138,7 +138,7 @@ FROM ({sql.CLEAN_LISTINGS})"""
 
 
 def clean_calendar_report(calendar_raw: DataFrame) -> DataFrame:
-    return clean_calendar(calendar_raw).select(*CLEAN_CALENDAR_COLUMNS)
+    return clean_calendar(calendar_raw, key_lookup=True).select(*CLEAN_CALENDAR_COLUMNS)
 
 
 CLEAN_CALENDAR_SQL = f"""
@@ -146,7 +146,7 @@ SELECT {', '.join(CLEAN_CALENDAR_COLUMNS)} FROM ({sql.CLEAN_CALENDAR})"""
 
 
 def clean_reviews_report(reviews_raw: DataFrame) -> DataFrame:
-    return clean_reviews(reviews_raw).select(*CLEAN_REVIEWS_COLUMNS)
+    return clean_reviews(reviews_raw, key_lookup=True).select(*CLEAN_REVIEWS_COLUMNS)
 
 
 CLEAN_REVIEWS_SQL = f"""

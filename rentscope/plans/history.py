@@ -79,9 +79,13 @@ def inferred_bookings(calendar: DataFrame) -> DataFrame:
     """Bookings inferred per listing between consecutive snapshots of a city:
     shared calendar days, days that went from available to unavailable
     (booked) and back (released)."""
-    # The day states feed four branches; computing them once and keeping them
-    # in the checkpoint folder scans the calendar once instead of four times.
-    days = _day_states(calendar).checkpoint(eager=True)
+    # The day states feed four branches; writing them once to the shared
+    # folder scans the calendar once instead of four times and cuts lineage.
+    from rentscope.sources.storage import fresh_location
+
+    location = fresh_location(calendar.sparkSession, "day_states")
+    _day_states(calendar).write.parquet(location)
+    days = calendar.sparkSession.read.parquet(location)
     pairs = snapshot_pairs(days).filter(F.col("previous_snapshot").isNotNull())
     listed = days.select("listing_id", "city", "snapshot_date").distinct()
     both = (
