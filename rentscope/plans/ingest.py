@@ -32,14 +32,29 @@ def _routed(records: DataFrame, dataset: str) -> DataFrame:
 
 
 def header_check(landing: DataFrame, spread: int | None = None) -> DataFrame:
-    """Header of each readable dataset file against its expected columns."""
-    headers = lf.landed_records(landing, spread).filter(F.col("record_no") == 0)
-    dataset = route_dataset(F.col("file_name"))
+    """Header of each readable dataset file against its expected columns.
+
+    An empty file has no header: every expected column is missing."""
+    files = (
+        lf.file_facts(landing.repartition(spread, "path") if spread else landing)
+        .filter(F.col("readable") & (F.col("dataset") != "other"))
+        .select("path", "dataset")
+    )
+    headers = (
+        lf.landed_records(landing, spread)
+        .filter(F.col("record_no") == 0)
+        .select("path", "header")
+    )
     expected = F.lit(None).cast("array<string>")
     for name, cols in schemas.EXPECTED_HEADERS.items():
-        expected = F.when(dataset == name, F.array(*[F.lit(c) for c in cols])).otherwise(expected)
-    checked = headers.select("path", dataset.alias("dataset"), "header", expected.alias("expected"))
-    return checked.filter(F.col("expected").isNotNull()).select(
+        expected = F.when(F.col("dataset") == name, F.array(*[F.lit(c) for c in cols])).otherwise(expected)
+    checked = files.join(headers, "path", "left").select(
+        "path",
+        "dataset",
+        F.coalesce("header", F.array().cast("array<string>")).alias("header"),
+        expected.alias("expected"),
+    )
+    return checked.select(
         "path",
         "dataset",
         F.array_sort(F.array_except("expected", "header")).alias("missing"),

@@ -156,3 +156,23 @@ def test_curate_batch_statuses(spark, crafted, tmp_path):
     assert got[(None, "reviews")] == ("missing", 0)
     stored = spark.read.parquet(str(tmp_path / "wh" / "calendar"))
     assert stored.count() == 2
+
+
+def test_header_check_of_an_empty_file(spark):
+    landing = _landing(spark, [("p/q_2025-01-01_reviews.csv", b"")])
+    (row,) = ingest.header_check(landing).collect()
+    assert row.missing == sorted(["listing_id", "id", "date", "reviewer_id", "reviewer_name", "comments"])
+    assert (row.extra, row.same_order) == ([], False)
+
+
+def test_read_landing_folder(spark, tmp_path):
+    folder = tmp_path / "landing" / "2025-06-15"
+    folder.mkdir(parents=True)
+    (folder / "x_2025-06-15_calendar.csv.gz").write_bytes(_gz(GOOD_CAL))
+    (folder / "x_2025-06-15_notes.txt").write_bytes(b"hello")
+    landing = lf.read_landing(spark, str(tmp_path / "landing"))
+    assert sorted(r.file_name for r in landing.collect()) == [
+        "x_2025-06-15_calendar.csv.gz", "x_2025-06-15_notes.txt"
+    ]
+    rows = ingest.csv_scan(landing).collect()
+    assert sorted(r.listing_id for r in rows) == ["1", "2"]
