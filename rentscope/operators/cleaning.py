@@ -33,11 +33,26 @@ def _string_columns(df: DataFrame) -> set[str]:
     return {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_tokens_to_null(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
-    """Turn whole cells spelling a missing value into NULL in every string column."""
+    """Turn whole cells spelling a missing value into NULL in every string column.
+
+    The rule is rendered once as SQL text per column (one call into the JVM
+    per column rather than one per token), which keeps wide tables cheap to
+    plan; it is the same expression as ``normalize_nulls``.
+    """
     strings = _string_columns(df)
+    listed = ", ".join(_sql_literal(t) for t in tokens)
     return df.select(
-        [normalize_nulls(F.col(c), tokens).alias(c) if c in strings else F.col(c) for c in df.columns]
+        [
+            F.expr(f"CASE WHEN `{c}` IN ({listed}) THEN NULL ELSE `{c}` END").alias(c)
+            if c in strings
+            else F.col(c)
+            for c in df.columns
+        ]
     )
 
 
