@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import cleaning as clean_ops
-from rentscope.plans import approx, cleaning, history, ingest, market, pipeline, prices
+from rentscope.plans import approx, cleaning, flows, history, ingest, market, prices
 from rentscope.sources.raw import read_table
 from rentscope.sources.storage import fresh_location
 
@@ -270,7 +270,7 @@ def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.curate_batch(
+    return flows.curate_batch(
         spark,
         _landing(spark, data_dir),
         read_table(spark, data_dir, "scrape_manifest"),
@@ -282,7 +282,7 @@ def curate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stored, partitioned tables.
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, f"{name}_raw") for name in pipeline.TABLES}
+    return {name: read_table(spark, data_dir, f"{name}_raw") for name in flows.TABLES}
 
 
 def _database() -> str:
@@ -290,31 +290,31 @@ def _database() -> str:
 
 
 def publish_partitioned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.publish_partitioned_tables(
+    return flows.publish_partitioned_tables(
         spark, _raw_tables(spark, data_dir), fresh_location(spark, "publish"), _database()
     )
 
 
 def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.recover_partitions_report(
+    return flows.recover_partitions_report(
         spark, _raw_tables(spark, data_dir), fresh_location(spark, "recover"), _database()
     )
 
 
 def rerun_snapshot(spark: SparkSession, data_dir: str, city: str = "vila_marisol") -> DataFrame:
-    return pipeline.rerun_snapshot(
+    return flows.rerun_snapshot(
         spark, _raw_tables(spark, data_dir), fresh_location(spark, "rerun"), city, database=_database()
     )
 
 
 def snapshot_filtered_scan(spark: SparkSession, data_dir: str, city: str = "vila_marisol") -> DataFrame:
-    return pipeline.snapshot_filtered_scan(
+    return flows.snapshot_filtered_scan(
         spark, read_table(spark, data_dir, "calendar_raw"), fresh_location(spark, "scan"), city
     )
 
 
 def quoted_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.quoted_csv_export(
+    return flows.quoted_csv_export(
         spark, read_table(spark, data_dir, "reviews_raw"), fresh_location(spark, "reviews_csv")
     )
 
@@ -342,7 +342,7 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.raw_to_reports(
+    return flows.raw_to_reports(
         spark,
         _raw_tables(spark, data_dir),
         _landing(spark, data_dir),

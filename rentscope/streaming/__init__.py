@@ -1,0 +1 @@
+"""Structured Streaming versions of the ingestion and the incremental reports."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rentscope.plans.pipeline import LANDED_CLEANERS, TABLES, landed_raw
+from rentscope.plans.flows import LANDED_CLEANERS, TABLES, landed_raw
 from rentscope.sources import landing as lf
 from rentscope.sources import tables
 

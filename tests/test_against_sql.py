@@ -11,9 +11,9 @@ import pytest
 
 from conftest import duck, normalized
 from rentscope import jobs
-from rentscope.plans import approx, cleaning, history, ingest, market, pipeline
+from rentscope.plans import approx, cleaning, flows, history, ingest, market
 
-MODULES = (market, cleaning, history, ingest, pipeline, approx)
+MODULES = (market, cleaning, history, ingest, flows, approx)
 ORDERED = {
     "price_by_room_and_neighbourhood", "daily_availability", "most_reviewed_listings",
     "top_reviewers", "property_mix", "price_by_capacity", "least_reviewed_listings",

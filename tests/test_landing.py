@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 import pytest
 
-from rentscope.plans import ingest, pipeline
+from rentscope.plans import flows, ingest
 from rentscope.sources import landing as lf
 
 T0 = dt.datetime(2025, 6, 21, 8, 0, tzinfo=dt.timezone.utc)
@@ -146,7 +146,7 @@ def test_curate_batch_statuses(spark, crafted, tmp_path):
     retry = _landing(spark, [("in/retry/x_2025-06-15_calendar.csv.gz", _gz(GOOD_CAL))]).withColumn(
         "modification_time", F.lit(T0 + dt.timedelta(hours=5))
     )
-    report = pipeline.curate_batch(spark, crafted.unionByName(retry), manifest, str(tmp_path / "wh"))
+    report = flows.curate_batch(spark, crafted.unionByName(retry), manifest, str(tmp_path / "wh"))
     got = {(r.path, r.dataset): (r.status, r.rows) for r in report.collect()}
     assert got[("in/x_2025-06-15_calendar.csv.gz", "calendar")] == ("superseded", 0)
     assert got[("in/retry/x_2025-06-15_calendar.csv.gz", "calendar")] == ("loaded", 2)

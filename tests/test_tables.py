@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from rentscope.plans import pipeline
+from rentscope.plans import flows
 from rentscope.sources import tables
 
 D = dt.date
@@ -66,9 +66,9 @@ def test_quoted_csv_round_trip(spark, tmp_path):
 
 def test_rerun_snapshot_equals_single_load(spark, data_root, tmp_path):
     data = os.path.join(data_root, "sf0.001")
-    raw = {n: spark.read.parquet(f"{data}/{n}_raw.parquet") for n in pipeline.TABLES}
-    once = pipeline.publish_partitioned_tables(spark, raw, str(tmp_path / "a"), f"a_{uuid.uuid4().hex[:8]}")
-    again = pipeline.rerun_snapshot(spark, raw, str(tmp_path / "b"), "vila_marisol", database=f"b_{uuid.uuid4().hex[:8]}")
+    raw = {n: spark.read.parquet(f"{data}/{n}_raw.parquet") for n in flows.TABLES}
+    once = flows.publish_partitioned_tables(spark, raw, str(tmp_path / "a"), f"a_{uuid.uuid4().hex[:8]}")
+    again = flows.rerun_snapshot(spark, raw, str(tmp_path / "b"), "vila_marisol", database=f"b_{uuid.uuid4().hex[:8]}")
     assert sorted(once.collect()) == sorted(again.collect())
     raw_rows = sum(df.count() for df in raw.values())
     assert once.agg(F.sum("rows")).first()[0] == raw_rows
