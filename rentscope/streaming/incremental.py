@@ -35,14 +35,33 @@ def _reader(spark: SparkSession, source: str, schema: StructType, files_per_batc
     return reader.parquet(source)
 
 
-def _start(stream: DataFrame, write, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
+def _start(
+    stream: DataFrame,
+    write,
+    checkpoint: str,
+    mode: str,
+    available_now: bool,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start ``stream`` into ``write``.  ``state_partitions`` sets the number of
+    state-store partitions of a new query (a restarted query keeps the
+    number recorded in its checkpoint); the session setting is restored."""
     writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 # Daily availability.
@@ -56,6 +75,7 @@ def start_daily_availability(
     *,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep calendar rows and available rows per calendar date up to date.
 
@@ -75,7 +95,7 @@ def start_daily_availability(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
 
-    return _start(counts, write, checkpoint, "complete", available_now)
+    return _start(counts, write, checkpoint, "complete", available_now, state_partitions)
 
 
 def read_daily_availability(spark: SparkSession, sink: str) -> DataFrame:
@@ -131,6 +151,7 @@ def start_monthly_reviews(
     *,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep distinct reviews per month of their review date, each review
     counted once with the date of its copy in the earliest snapshot, in any
@@ -150,7 +171,7 @@ def start_monthly_reviews(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    return _start(deltas, write, checkpoint, "append", available_now)
+    return _start(deltas, write, checkpoint, "append", available_now, state_partitions)
 
 
 def read_monthly_reviews(spark: SparkSession, sink: str) -> DataFrame:
