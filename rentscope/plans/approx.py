@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions import mean_half_up, round_half_up
+from rentscope import sql as _sql
+from rentscope.plans.market import MARKET_OVERVIEW_SQL
 from rentscope.operators.rollup import join_priced_days, listing_price_rollup
 
 LG_CONFIG_K = 14
@@ -114,8 +116,6 @@ def approx_price_quantiles(
 
 # DuckDB statements giving the exact values the estimates approximate.
 
-from rentscope import sql as _sql  # noqa: E402
-from rentscope.plans.market import MARKET_OVERVIEW_SQL  # noqa: E402
 
 APPROX_MARKET_OVERVIEW_SQL = MARKET_OVERVIEW_SQL
 

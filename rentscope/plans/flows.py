@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope import schemas
+from rentscope import sql as _sql
 from rentscope.operators.cleaning import clean_calendar, clean_listings, clean_reviews
 from rentscope.plans import ingest
 from rentscope.functions import partition_keys, route_dataset
@@ -332,7 +333,6 @@ def raw_to_reports(
 
 # DuckDB statements of the results the flows must read back.
 
-from rentscope import sql as _sql  # noqa: E402
 
 _PARTITION_ROWS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, {_sql.city('source_file')} AS city, "

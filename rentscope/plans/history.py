@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions import mean_half_up
+from rentscope import sql as _sql
 
 ENTIRE_HOME = "Entire home/apt"
 
@@ -410,7 +411,6 @@ def upsert_current_listings(
 
 # DuckDB statements of the same reports over the raw tables.
 
-from rentscope import sql as _sql  # noqa: E402
 
 _L = f"l AS ({_sql.CLEAN_LISTINGS})"
 _C = f"c AS ({_sql.CLEAN_CALENDAR})"
