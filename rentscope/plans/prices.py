@@ -106,7 +106,7 @@ def neighbourhood_history(listings: DataFrame, calendar: DataFrame) -> DataFrame
             "neighbourhood_cleansed",
             "snapshot_date",
             mean_half_up(F.col("price_sum"), F.col("priced_days")).alias("avg_price"),
-            (F.col("taken_days") / F.col("known_days")).alias("occupancy"),
+            F.try_divide(F.col("taken_days"), F.col("known_days")).alias("occupancy"),
         )
     )
 

@@ -69,3 +69,17 @@ def test_price_forecast_matches_least_squares(spark, data_root):
             assert abs(round(intercept + slope * target, 2) - row.forecast_avg_price) < 0.02
         elif len(x) == 1:
             assert abs(row.forecast_avg_price - h.avg_price.iloc[0]) < 0.01
+
+
+def test_forecast_with_unknown_availability(spark):
+    # Made-up rows: one listing whose availability is never known.
+    listings = spark.createDataFrame(
+        [(1, "c", D(2025, 1, 1), "N"), (1, "c", D(2025, 4, 1), "N")],
+        "id long, city string, snapshot_date date, neighbourhood_cleansed string",
+    )
+    calendar = spark.createDataFrame(
+        [(1, "c", D(2025, 1, 1), None, Decimal("100")), (1, "c", D(2025, 4, 1), None, Decimal("110"))],
+        "listing_id long, city string, snapshot_date date, available boolean, price decimal(18,2)",
+    )
+    (row,) = prices.price_forecast(listings, calendar).collect()
+    assert row.last_occupancy is None and row.forecast_avg_price == 120.0
