@@ -176,3 +176,14 @@ def test_read_landing_folder(spark, tmp_path):
     ]
     rows = ingest.csv_scan(landing).collect()
     assert sorted(r.listing_id for r in rows) == ["1", "2"]
+
+
+def test_values_bind_by_header_name(spark):
+    first = CAL_HEADER + "1,2025-06-15,t,$10.00,,1,2\n"
+    second = "price,available,date,listing_id\n$20.00,f,2025-06-16,2\n"
+    landing = _landing(
+        spark,
+        [("a/p_2025-06-15_calendar.csv", first.encode()), ("a/q_2025-06-15_calendar.csv", second.encode())],
+    )
+    rows = sorted(tuple(r)[1:5] for r in ingest.csv_scan(landing).collect())
+    assert rows == [("1", "2025-06-15", "t", "$10.00"), ("2", "2025-06-16", "f", "$20.00")]
