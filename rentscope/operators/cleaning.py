@@ -22,9 +22,7 @@ from rentscope.functions import (
     coerce_double,
     coerce_int,
     normalize_availability,
-    normalize_nulls,
     parse_price,
-    partition_keys,
 )
 from rentscope.functions.files import file_date_text
 
