@@ -52,8 +52,13 @@ def normalize_nulls(col: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Colum
 
 
 def strip_urls(col: Column) -> Column:
-    """Delete every web address; surrounding text and spaces stay."""
-    return F.regexp_replace(col, URL, "")
+    """Delete every web address; surrounding text and spaces stay.
+
+    Most values hold no address, so the regular expression only runs on
+    values containing ``://`` or ``www.`` (a plain substring search).
+    """
+    maybe = col.contains("://") | col.contains("www.")
+    return F.when(maybe, F.regexp_replace(col, URL, "")).otherwise(col)
 
 
 def normalize_whitespace(col: Column) -> Column:
