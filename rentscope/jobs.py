@@ -237,7 +237,7 @@ def _spread(spark: SparkSession) -> int:
 
 
 def landing_file_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.landing_file_decode(_landing(spark, data_dir))
+    return ingest.landing_file_decode(_landing(spark, data_dir), _spread(spark))
 
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,10 @@ from rentscope.sources import landing as lf
 REQUIRED_FILES = ("listings.csv.gz", "calendar.csv.gz", "reviews.csv.gz")
 
 
-def landing_file_decode(landing: DataFrame) -> DataFrame:
-    """Readability and decompressed size of every landed file."""
-    return lf.decode_files(landing)
+def landing_file_decode(landing: DataFrame, spread: int | None = None) -> DataFrame:
+    """Readability and decompressed size of every landed file; ``spread``
+    repartitions the listing first so files decode in parallel."""
+    return lf.decode_files(landing.repartition(spread, "path") if spread else landing)
 
 
 def _routed(records: DataFrame, dataset: str) -> DataFrame:
