@@ -43,3 +43,27 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         lambda l, c, r: market.top_reviewers(r),
     ):
         assert report(*one).collect() == report(*many).collect()
+
+
+def test_approximate_counts_within_bounds(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from rentscope import jobs
+    from rentscope.plans import approx
+
+    data = os.path.join(data_root, "sf0.1")
+    reviews = jobs.reviews(spark, data)
+    estimated = {r.review_month: r.reviewers for r in approx.approx_reviewers_by_month(reviews).collect()}
+    exact = {
+        r.m: r.n
+        for r in reviews.filter(F.col("review_date").isNotNull())
+        .groupBy(F.date_format("review_date", "yyyy-MM").alias("m"))
+        .agg(F.count_distinct("reviewer_id").alias("n"))
+        .collect()
+    }
+    assert estimated.keys() == exact.keys()
+    for month, n in exact.items():
+        if n < 100:
+            assert estimated[month] == n
+        else:
+            assert abs(estimated[month] - n) <= 0.05 * n
