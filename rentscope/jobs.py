@@ -39,17 +39,30 @@ def listings(
     raw = read_table(spark, data_dir, "listings_raw")
     if columns is not None:
         raw = raw.select(*columns)
-    return clean_ops.clean_listings(raw, key_lookup=keyed)
+    return clean_ops.clean_listings(raw, key_lookup=keyed, key_names=_names(spark, data_dir, "listings_raw", keyed))
+
+
+def _names(spark: SparkSession, data_dir: str, table: str, keyed: bool) -> DataFrame | None:
+    """File names of a raw table straight from its scan (not redistributed)."""
+    return read_table(spark, data_dir, table, spread=False) if keyed else None
 
 
 def calendar(spark: SparkSession, data_dir: str, *, keyed: bool = False) -> DataFrame:
     """Cleaned calendar of every snapshot."""
-    return clean_ops.clean_calendar(read_table(spark, data_dir, "calendar_raw"), key_lookup=keyed)
+    return clean_ops.clean_calendar(
+        read_table(spark, data_dir, "calendar_raw"),
+        key_lookup=keyed,
+        key_names=_names(spark, data_dir, "calendar_raw", keyed),
+    )
 
 
 def reviews(spark: SparkSession, data_dir: str, *, keyed: bool = False) -> DataFrame:
     """Cleaned reviews of every snapshot."""
-    return clean_ops.clean_reviews(read_table(spark, data_dir, "reviews_raw"), key_lookup=keyed)
+    return clean_ops.clean_reviews(
+        read_table(spark, data_dir, "reviews_raw"),
+        key_lookup=keyed,
+        key_names=_names(spark, data_dir, "reviews_raw", keyed),
+    )
 
 
 def price_by_room_and_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,7 @@ def with_partition_keys(
     name_col: str = "source_file",
     *,
     lookup: bool = False,
+    names: DataFrame | None = None,
     max_files: int = MAX_BROADCAST_FILES,
 ) -> DataFrame:
     """Add ``city`` and ``snapshot_date`` derived from a file-name column.
@@ -95,15 +96,20 @@ def with_partition_keys(
     stream) the keys are cut from each row's name instead.  The names become
     a small local table, so filters on the keys that the optimiser infers
     from later joins apply to that table, not to every row of ``df``.
+    ``names`` may supply the file names from a cheaper source with the same
+    rows (for instance the scan before it was redistributed).
     """
     if not lookup or df.isStreaming:
         return _keys_per_row(df, name_col)
     spark = df.sparkSession
-    names = [r[0] for r in df.select(name_col).distinct().limit(max_files + 1).collect()]
-    if len(names) > max_files:
+    source = names if names is not None else df
+    found = [r[0] for r in source.select(name_col).distinct().limit(max_files + 1).collect()]
+    if len(found) > max_files:
         return _keys_per_row(df, name_col)
     field = df.schema[name_col]
-    local = spark.createDataFrame([(n,) for n in names if n is not None], f"`{name_col}` {field.dataType.simpleString()}")
+    local = spark.createDataFrame(
+        [(n,) for n in found if n is not None], f"`{name_col}` {field.dataType.simpleString()}"
+    )
     keys = _keys_per_row(local, name_col)
     return df.join(F.broadcast(keys), name_col, "left").select(*df.columns, "city", "snapshot_date")
 
@@ -115,6 +121,7 @@ def clean_listings(
     tokens: tuple[str, ...] = NULL_TOKENS,
     quote: bool = False,
     key_lookup: bool = False,
+    key_names: DataFrame | None = None,
 ) -> DataFrame:
     """Clean and type raw listings, keeping every row and every column.
 
@@ -146,12 +153,16 @@ def clean_listings(
     changes["processed_date"] = day.cast("date")
     df = df.withColumns(changes)
     if "source_file" in present:
-        df = with_partition_keys(df, lookup=key_lookup)
+        df = with_partition_keys(df, lookup=key_lookup, names=key_names)
     return df
 
 
 def clean_calendar(
-    raw: DataFrame, *, tokens: tuple[str, ...] = NULL_TOKENS, key_lookup: bool = False
+    raw: DataFrame,
+    *,
+    tokens: tuple[str, ...] = NULL_TOKENS,
+    key_lookup: bool = False,
+    key_names: DataFrame | None = None,
 ) -> DataFrame:
     """Clean and type a raw calendar, keeping every row.
 
@@ -179,7 +190,7 @@ def clean_calendar(
             changes[c] = coerce_int(F.col(c))
     df = df.withColumns(changes)
     if "source_file" in present:
-        df = with_partition_keys(df, lookup=key_lookup)
+        df = with_partition_keys(df, lookup=key_lookup, names=key_names)
     return df
 
 
@@ -189,6 +200,7 @@ def clean_reviews(
     tokens: tuple[str, ...] = NULL_TOKENS,
     quote: bool = False,
     key_lookup: bool = False,
+    key_names: DataFrame | None = None,
 ) -> DataFrame:
     """Clean and type raw reviews, keeping every row.
 
@@ -212,7 +224,7 @@ def clean_reviews(
             changes[c] = clean_text(F.col(c), quote=quote)
     df = df.withColumns(changes)
     if "source_file" in present:
-        df = with_partition_keys(df, lookup=key_lookup)
+        df = with_partition_keys(df, lookup=key_lookup, names=key_names)
     return df
 
 
