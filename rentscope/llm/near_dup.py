@@ -32,6 +32,8 @@ _LETTERS = alphabet(SPACED, lower=True)
 # Star members compared by one task call; larger stars are cut into blocks.
 _BLOCK = 512
 _COLUMNS = 4096
+# Sets sketched together.
+_SETS = 1024
 _EMPTY = np.uint64((1 << 64) - 1)
 
 
@@ -76,15 +78,19 @@ def _densified(bins: np.ndarray) -> np.ndarray:
 
 def band_keys(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One bucket key for each non-empty set and band."""
-    h = mix(sets)
-    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    bins = np.full((len(first) - 1) * _BINS, _EMPTY, dtype=np.uint64)
-    np.minimum.at(bins, owner * _BINS + (h % np.uint64(_BINS)).astype(np.int64), h)
-    bins = _densified(bins.reshape(-1, _BINS)).reshape(-1, BANDS, ROWS)
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bins), 1))
-    for i in range(ROWS):
-        keys = mix(keys * np.uint64(0x2545F4914F6CDD1D) + bins[:, :, i])
-    return keys.view(np.int64)
+    out = np.empty((len(first) - 1, BANDS), dtype=np.int64)
+    for low in range(0, len(out), _SETS):
+        bounds = first[low : low + _SETS + 1]
+        h = mix(sets[bounds[0] : bounds[-1]])
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        bins = np.full((len(bounds) - 1) * _BINS, _EMPTY, dtype=np.uint64)
+        np.minimum.at(bins, owner * _BINS + (h % np.uint64(_BINS)).astype(np.int64), h)
+        bins = _densified(bins.reshape(-1, _BINS)).reshape(-1, BANDS, ROWS)
+        keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bins), 1))
+        for i in range(ROWS):
+            keys = mix(keys * np.uint64(0x2545F4914F6CDD1D) + bins[:, :, i])
+        out[low : low + _SETS] = keys.view(np.int64)
+    return out
 
 
 def _sketches(documents: DataFrame, k: int, percent: int) -> DataFrame:

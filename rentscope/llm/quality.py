@@ -168,7 +168,7 @@ def judge_quality(
     most_repeated_percent: int = 50,
     share: float = 0.75,
     steps: int = 4,
-    most_distance: float = 60.0,
+    most_distance: float = 150.0,
     least_group: int = 100,
 ) -> DataFrame:
     """The statistics of every document, ``base_failed``, ``distance`` and ``kept``.
@@ -178,7 +178,8 @@ def judge_quality(
     are compared within their group of equal ``by`` columns (a null is a value of
     its own).  ``distance`` is the squared Mahalanobis distance to the center of
     the most concentrated ``share`` of the group, scaled so that its median is that
-    of normal data; documents beyond ``most_distance`` are not kept.  Groups of
+    of normal data; documents beyond ``most_distance`` are not kept.  The limit is
+    wide because lengths and repetitions of ordinary texts have heavy tails.  Groups of
     fewer than ``least_group`` documents say too little about what is usual: their
     distance is null and they are kept.  Repeated rows are repeated.
     """

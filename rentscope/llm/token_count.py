@@ -30,7 +30,10 @@ from rentscope.llm.runtime import ship_package
 
 _CHUNK = 48
 _MAX_STATES = 1 << 17
+_MAX_PAIRS = 500_000
 _UNKNOWN = -1
+_NO_CHANGE = -(1 << 15)
+_NOWHERE = (0, None, False)
 
 
 class Transducer:
@@ -39,18 +42,20 @@ class Transducer:
     def __init__(self, path: str) -> None:
         self.tokens, merges, self.specials = vocabulary(path)
         self.rank = {pair: i for i, pair in enumerate(merges)}
-        # Places in the tree of all token spellings: (place, byte) to (place, token or None).
-        self.tree: dict[tuple[int, int], int] = {}
-        self.token_at: dict[int, bytes] = {}
-        self.grows: set[int] = set()
+        # The tree of all token spellings: from a place and a byte to the next
+        # place, the token that ends there, and whether longer ones go on.
+        places: dict[int, int] = {}
+        ends: dict[int, bytes] = {}
+        grows: set[int] = set()
         for token in self.tokens:
             if self.merged(token) != [token]:
                 continue
             place = 0
             for byte in token:
-                self.grows.add(place)
-                place = self.tree.setdefault((place, byte), len(self.tree) + 1)
-            self.token_at[place] = token
+                grows.add(place)
+                place = places.setdefault(place << 8 | byte, len(places) + 1)
+            ends[place] = token
+        self.tree = {key: (to, ends.get(to), to in grows) for key, to in places.items()}
         self.apart: dict[tuple[bytes, bytes], bool] = {}
         self.reset()
 
@@ -62,7 +67,7 @@ class Transducer:
         self.number = {self.states[0]: 0}
         self.column = np.full(256, -1, dtype=np.int64)
         self.target = np.full((1024, 64), _UNKNOWN, dtype=np.int32)
-        self.change = np.zeros((1024, 64), dtype=np.int16)
+        self.change = np.full((1024, 64), _NO_CHANGE, dtype=np.int16)
 
     def merged(self, text: bytes) -> list[bytes]:
         """The tokens of a short byte string, by merging in order of priority."""
@@ -89,58 +94,72 @@ class Transducer:
             self.apart[left, right] = known
         return known
 
-    def compile(self, state: int, byte: int) -> None:
-        """Add the transition that reads ``byte`` in ``state``."""
-        grown, token, change = [], None, 0
+    def _last_token(self, state: int, byte: int) -> tuple[bytes, int]:
+        """The token that ends after reading ``byte`` in ``state``, and the change of the count."""
         for place, last, count in self.states[state]:
-            after = self.tree.get((place, byte))
-            if after is None:
-                continue
-            grown.append((after, last, count))
-            ended = self.token_at.get(after)
-            if token is None and ended is not None and self.stays_apart(last, ended):
-                token, change = ended, count + 1
-        following = tuple(sorted((p, t, c - change) for p, t, c in grown if p in self.grows))
-        following = ((0, token, 0), *following)
+            _, ended, _ = self.tree.get(place << 8 | byte, _NOWHERE)
+            if ended is not None and self.stays_apart(last, ended):
+                return ended, count + 1
+        raise ValueError(f"no token for byte {byte}")
+
+    def _compile_change(self, state: int, byte: int) -> None:
+        self.change[state, self.column[byte]] = self._last_token(state, byte)[1]
+
+    def _compile_target(self, state: int, byte: int) -> None:
+        token, change = self._last_token(state, byte)
+        following = [(0, token, 0)]
+        for place, last, count in self.states[state]:
+            after, _, grows = self.tree.get(place << 8 | byte, _NOWHERE)
+            if grows:
+                following.append((after, last, count - change))
+        following = tuple(following)
         number = self.number.setdefault(following, len(self.states))
         if number == len(self.states):
             self.states.append(following)
             if number >= len(self.target):
                 self.target = np.concatenate((self.target, np.full_like(self.target, _UNKNOWN)))
-                self.change = np.concatenate((self.change, np.zeros_like(self.change)))
+                self.change = np.concatenate((self.change, np.full_like(self.change, _NO_CHANGE)))
         self.target[state, self.column[byte]] = number
-        self.change[state, self.column[byte]] = change
 
     def _columns(self, data: np.ndarray) -> np.ndarray:
         fresh = np.setdiff1d(np.unique(data), np.flatnonzero(self.column >= 0))
         self.column[fresh] = self.column.max() + 1 + np.arange(len(fresh))
         while self.column.max() >= self.target.shape[1]:
             self.target = np.concatenate((self.target, np.full_like(self.target, _UNKNOWN)), axis=1)
-            self.change = np.concatenate((self.change, np.zeros_like(self.change)), axis=1)
+            self.change = np.concatenate((self.change, np.full_like(self.change, _NO_CHANGE)), axis=1)
         return self.column[data]
 
+    def _looked_up(self, table, unknown, compile_one, now, column, data, at) -> np.ndarray:
+        found = getattr(self, table)[now, column]
+        missing = np.flatnonzero(found == unknown)
+        if len(missing):
+            for pair in np.unique(now[missing] << 8 | data[at[missing]]).tolist():
+                compile_one(pair >> 8, pair & 255)
+            found = getattr(self, table)[now, column]
+        return found
+
     def _run(self, data, columns, start, length, state) -> tuple[np.ndarray, np.ndarray]:
         """Exit states and counts of byte ranges, all advancing together; longest first."""
         state, count = state.copy(), np.zeros(len(start), dtype=np.int64)
         active = len(start)
         for step in range(int(length[0]) if len(length) else 0):
             active = int(np.searchsorted(-length, -step, side="left"))
+            # A range that ends a piece needs no state after its last byte.
+            going = int(np.searchsorted(-length, -(step + 1), side="left")) if step + 1 < _CHUNK else active
             now, at = state[:active], start[:active] + step
             column = columns[at]
-            target = self.target[now, column]
-            missing = np.flatnonzero(target == _UNKNOWN)
-            if len(missing):
-                for pair in np.unique(now[missing].astype(np.int64) << 8 | data[at[missing]]):
-                    self.compile(int(pair) >> 8, int(pair) & 255)
-                target = self.target[now, column]
-            count[:active] += self.change[now, column]
-            state[:active] = target
+            change = self._looked_up("change", _NO_CHANGE, self._compile_change, now, column, data, at)
+            count[:active] += change
+            now, column, at = now[:going], column[:going], at[:going]
+            state[:going] = self._looked_up("target", _UNKNOWN, self._compile_target, now, column, data, at)
         return state, count
 
     def count(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The number of tokens of each piece ``data[start[i]:end[i]]``."""
         if len(self.states) > _MAX_STATES:
             self.reset()
+        if len(self.apart) > _MAX_PAIRS:
+            self.apart.clear()
         columns = self._columns(data)
         chunks = np.maximum(1, -(-(end - start) // _CHUNK))
         piece = np.repeat(np.arange(len(start)), chunks)
