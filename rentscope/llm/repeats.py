@@ -3,9 +3,11 @@
 A window is ``window`` consecutive words.  Its minimiser is the smallest of the
 hashes of its short word runs, so equal windows share it.  Neighbouring windows
 with the same minimiser travel together, as one packed string of their words,
-to the minimiser's bucket.  A window can only recur if its minimiser does:
-minimisers are counted first, and only those seen twice send strings.  In a
-bucket equal strings are merged, then unpacked and their windows counted.
+to the minimiser's bucket, where they are unpacked and counted.
+
+Equal strings are merged first, by a hash, so a passage travels once however
+many copies it has.  If a minimiser has one string only, nothing travels: its
+windows recur exactly if the string does.
 """
 
 from __future__ import annotations
@@ -14,25 +16,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.runtime import ship_package, stored
-from rentscope.llm.words import SPACED, Slice, alphabet, gram_hashes, runs, slices
+from rentscope.llm.words import SPACED, Slice, alphabet, gram_hashes, mix, runs, slices
 
 _LETTERS = alphabet(SPACED, lower=False)
 _RUN = 8
 _PLACE = np.uint64((1 << 24) - 1)
 
 
-def super_kmers(words: Slice, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Minimiser, text, first window and number of windows of each group of
-    neighbouring windows that share the place of their minimiser."""
+def super_kmers(words: Slice, window: int) -> tuple[np.ndarray, ...]:
+    """Minimiser, hash of all words, text, first window and number of windows of
+    each group of neighbouring windows that share the place of their minimiser."""
     run = min(_RUN, window)
     grams = gram_hashes(words.hash, run)
     n = len(words.hash) - window + 1
     if n <= 0:
-        return (np.zeros(0, dtype=np.int64),) * 4
+        return (np.zeros(0, dtype=np.int64),) * 5
     # The place in the low bits makes the leftmost of equal hashes win.
     least = grams & ~_PLACE | np.arange(len(grams), dtype=np.uint64) & _PLACE
     width, target = 1, window - run + 1
@@ -44,8 +46,11 @@ def super_kmers(words: Slice, window: int) -> tuple[np.ndarray, np.ndarray, np.n
     place = at + (((least[at] & _PLACE).astype(np.int64) - at) & int(_PLACE))
     begin = runs(place)
     count = np.diff(np.concatenate((begin, [len(place)])))
-    text = words.text[at[begin]]
-    return grams[place[begin]].view(np.int64), text, at[begin] - words.bounds[text], count
+    text, first = words.text[at[begin]], at[begin]
+    # Its first and last window, which overlap or meet, and its length tell a string from all others.
+    windows = gram_hashes(words.hash, window)
+    string = mix(windows[first] + mix(windows[first + count - 1] + count.astype(np.uint64)))
+    return grams[place[begin]].view(np.int64), string.view(np.int64), text, first - words.bounds[text], count
 
 
 def _spaced(words: Slice, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,26 +68,25 @@ def _spaced(words: Slice, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, at
 
 
-def _index(documents: DataFrame, window: int) -> DataFrame:
-    """One row per super-k-mer: its minimiser and where it lies."""
+def _index(texts: DataFrame, window: int) -> DataFrame:
+    """One row per super-k-mer: its minimiser, its string's hash and where it lies."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own in slices(batch.column("text"), _LETTERS):
-                minimiser, text, first, count = super_kmers(own, window)
-                row = pa.array(text + own.first)
+                minimiser, string, text, first, count = super_kmers(own, window)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(minimiser),
-                        batch.column("doc_id").take(row),
-                        batch.column("text_id").take(row),
+                        pa.array(string),
+                        batch.column("row").take(pa.array(text + own.first)),
                         pa.array(first.astype(np.int32)),
                         pa.array(count.astype(np.int32)),
                     ],
-                    names=["minimiser", "doc_id", "text_id", "first", "windows"],
+                    names=["minimiser", "string", "row", "first", "windows"],
                 )
 
-    return documents.mapInArrow(index, "minimiser long, doc_id long, text_id long, first int, windows int")
+    return texts.select("row", "text").mapInArrow(index, "minimiser long, string long, row long, first int, windows int")
 
 
 def _packed(texts: DataFrame, window: int) -> DataFrame:
@@ -95,27 +99,18 @@ def _packed(texts: DataFrame, window: int) -> DataFrame:
             for own in slices(batch.column("text"), _LETTERS):
                 plain, at = _spaced(own, np.ones(len(own.start), dtype=bool))
                 low, high = bounds[own.first], bounds[own.first + own.count]
-                count = np.diff(bounds[own.first : own.first + own.count + 1])
-                row = np.repeat(np.arange(own.count), count)
                 chosen = parts.slice(low, high - low)
-                first = chosen.field("first").to_numpy()
-                begin = own.bounds[row] + first
+                begin = np.repeat(own.bounds[:-1], np.diff(bounds[own.first : own.first + own.count + 1]))
+                begin = begin + chosen.field("first").to_numpy()
                 end = begin + chosen.field("windows").to_numpy() + window - 1
                 content = plain.tobytes()
                 strings = [content[a : b - 1] for a, b in zip(at[begin].tolist(), at[end].tolist(), strict=True)]
-                source = pa.array(row + own.first)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        chosen.field("minimiser"),
-                        pa.array(strings, type=pa.binary()),
-                        batch.column("doc_id").take(source),
-                        batch.column("text_id").take(source),
-                        chosen.field("first"),
-                    ],
-                    names=["minimiser", "packed", "doc_id", "text_id", "first"],
+                    [chosen.field(c) for c in ("minimiser", "string", "copies")] + [pa.array(strings, pa.binary()).cast(pa.string())],
+                    names=["minimiser", "string", "copies", "packed"],
                 )
 
-    return texts.mapInArrow(pack, "minimiser long, packed binary, doc_id long, text_id long, first int")
+    return texts.mapInArrow(pack, "minimiser long, string long, copies long, packed string")
 
 
 def _unpacked(strings: DataFrame, window: int) -> DataFrame:
@@ -123,18 +118,17 @@ def _unpacked(strings: DataFrame, window: int) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own in slices(batch.column("packed").cast(pa.string()), _LETTERS):
+            for own in slices(batch.column("packed"), _LETTERS):
                 windows = gram_hashes(own.hash, window)
-                inside = own.text[: len(windows)] == own.text[window - 1 :] if len(windows) else np.zeros(0, bool)
-                at = np.flatnonzero(inside)
-                row = pa.array(own.text[at] + own.first)
+                at = np.flatnonzero(own.text[: len(windows)] == own.text[len(own.text) - len(windows) :])
+                source = pa.array(own.text[at] + own.first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).take(row) for c in ("minimiser", "string_id", "copies")]
+                    [batch.column(c).take(source) for c in ("minimiser", "string", "copies")]
                     + [pa.array(windows[at].view(np.int64)), pa.array((at - own.bounds[own.text[at]]).astype(np.int32))],
-                    names=["minimiser", "string_id", "copies", "window", "offset"],
+                    names=["minimiser", "string", "copies", "window", "offset"],
                 )
 
-    return strings.mapInArrow(unpack, "minimiser long, string_id long, copies long, window long, offset int")
+    return strings.mapInArrow(unpack, "minimiser long, string long, copies long, window long, offset int")
 
 
 def _stripped(texts: DataFrame, window: int) -> DataFrame:
@@ -168,10 +162,6 @@ def _stripped(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(strip, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
-def _same_text(left: DataFrame, right: DataFrame) -> Column:
-    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_id"] == right["text_id"])
-
-
 def remove_repeats(documents: DataFrame, *, window: int = 35) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text`` for every row of ``documents``.
 
@@ -182,33 +172,30 @@ def remove_repeats(documents: DataFrame, *, window: int = 35) -> DataFrame:
     each other like any two documents.
     """
     ship_package(documents.sparkSession)
-    texts = documents.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text"
-    )
+    # A row's key covers its id and its text, so equal rows share one.
+    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"), "text")
     index = stored(_index(texts, window), "super-kmers")
-    seen = index.groupBy("minimiser").agg(F.count("*").alias("n")).filter("n > 1").select("minimiser")
-    place = F.struct("minimiser", "first", "windows")
-    listed = (
-        index.join(seen, "minimiser").groupBy("doc_id", "text_id").agg(F.collect_set(place).alias("listed"))
+    place = F.struct("row", "first", "windows", "minimiser")
+    strings = stored(
+        index.groupBy("string")
+        .agg(F.count("*").alias("copies"), F.min(place).alias("place"))
+        .select("string", "copies", "place.*"),
+        "strings",
     )
-    chosen = texts.join(listed, _same_text(texts, listed)).select(texts["doc_id"], texts["text_id"], "text", "listed")
-    packed = stored(_packed(chosen, window).withColumn("string_id", F.xxhash64("packed")), "packed")
-    strings = packed.groupBy("minimiser", "string_id").agg(
-        F.min("packed").alias("packed"), F.count("*").alias("copies")
-    )
-    windows = stored(_unpacked(strings, window), "windows")
+    shared = strings.groupBy("minimiser").agg(F.count("*").alias("n")).filter("n > 1").select("minimiser")
+    part = F.struct("minimiser", "string", "copies", "first", "windows")
+    travelling = strings.join(shared, "minimiser").groupBy("row").agg(F.collect_list(part).alias("listed"))
+    packed = _packed(texts.join(travelling, "row").select("text", "listed"), window)
+    windows = stored(_unpacked(packed.repartition("minimiser"), window), "windows")
     repeated = windows.groupBy("minimiser", "window").agg(F.sum("copies").alias("n")).filter("n > 1").drop("n")
-    offsets = (
-        windows.join(repeated, ["minimiser", "window"])
-        .groupBy("minimiser", "string_id")
-        .agg(F.collect_list("offset").alias("offsets"))
-    )
+    found = windows.join(repeated, ["minimiser", "window"]).select("string", "offset")
+    every = F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("offset")
+    copied = strings.filter("copies > 1").select("string", every)
+    offsets = found.union(copied).groupBy("string").agg(F.collect_set("offset").alias("offsets"))
     starts = (
-        packed.drop("packed")
-        .join(offsets, ["minimiser", "string_id"])
-        .select("doc_id", "text_id", F.explode("offsets").alias("offset"), "first")
-        .groupBy("doc_id", "text_id")
-        .agg(F.collect_set(F.col("first") + F.col("offset")).alias("repeated"))
+        index.join(offsets, "string")
+        .select("row", F.transform("offsets", lambda at: at + F.col("first")).alias("starts"))
+        .groupBy("row")
+        .agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("repeated"))
     )
-    marked = texts.join(starts, _same_text(texts, starts), "left").select(texts["doc_id"], "text", "repeated")
-    return _stripped(marked, window)
+    return _stripped(texts.join(starts, "row", "left").select("doc_id", "text", "repeated"), window)
