@@ -179,7 +179,8 @@ def _links(stars: DataFrame, documents: DataFrame, k: int, percent: int) -> Data
             "doc_id",
         )
     )
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    # Stars grow with the texts, so both are dealt by id, whatever their size.
+    texts = documents.select(F.col("doc_id").cast("long"), "text").hint("merge")
     rows = dealt.join(texts, "doc_id").repartition("block").sortWithinPartitions("block")
 
     def confirm(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
