@@ -58,12 +58,12 @@ def _as_bigint(col: Column, is_string: bool) -> Column:
     return F.trim(col).try_cast("bigint") if is_string else col.cast("bigint")
 
 
-# Most distinct file names whose keys are broadcast to the rows; beyond it
-# (or on a stream) the keys are cut from each row's file name instead.
-MAX_BROADCAST_FILES = 200_000
-
+def with_partition_keys(df: DataFrame, name_col: str = "source_file") -> DataFrame:
+    """Add ``city`` and ``snapshot_date`` derived from a file-name column.
 
-def _keys_per_row(df: DataFrame, name_col: str) -> DataFrame:
+    Both are expressions on each row's name, so a report that never reads them
+    doesn't compute them, and the plan is the same for any number of files.
+    """
     date_text = file_date_text(F.col(name_col))
     keyed = df.withColumn("_file_date", date_text)
     at = F.instr(F.col(name_col), F.concat(F.lit("_"), F.col("_file_date"), F.lit("_")))
@@ -75,61 +75,18 @@ def _keys_per_row(df: DataFrame, name_col: str) -> DataFrame:
     ).drop("_file_date")
 
 
-def with_partition_keys(
-    df: DataFrame,
-    name_col: str = "source_file",
-    *,
-    lookup: bool = False,
-    names: DataFrame | None = None,
-    max_files: int = MAX_BROADCAST_FILES,
-) -> DataFrame:
-    """Add ``city`` and ``snapshot_date`` derived from a file-name column.
-
-    By default the keys are expressions on each row's name: free when a
-    report never reads them (the optimiser prunes them), a regular expression
-    per row when it does.  With ``lookup``, meant for reports that group or
-    join on the keys, they are instead derived once per distinct name and
-    attached with a broadcast hash
-    join (no shuffle of the rows, a hash lookup per row instead of a regular
-    expression).  The broadcast side is bounded: at most ``max_files + 1``
-    distinct names are fetched, and when there are more (or ``df`` is a
-    stream) the keys are cut from each row's name instead.  The names become
-    a small local table, so filters on the keys that the optimiser infers
-    from later joins apply to that table, not to every row of ``df``.
-    ``names`` may supply the file names from a cheaper source with the same
-    rows (for instance the scan before it was redistributed).
-    """
-    if not lookup or df.isStreaming:
-        return _keys_per_row(df, name_col)
-    spark = df.sparkSession
-    source = names if names is not None else df
-    found = [r[0] for r in source.select(name_col).distinct().limit(max_files + 1).collect()]
-    if len(found) > max_files:
-        return _keys_per_row(df, name_col)
-    field = df.schema[name_col]
-    local = spark.createDataFrame(
-        [(n,) for n in found if n is not None], f"`{name_col}` {field.dataType.simpleString()}"
-    )
-    keys = _keys_per_row(local, name_col)
-    return df.join(F.broadcast(keys), name_col, "left").select(*df.columns, "city", "snapshot_date")
-
-
 def clean_listings(
     raw: DataFrame,
     run_date: dt.date | None = None,
     *,
     tokens: tuple[str, ...] = NULL_TOKENS,
     quote: bool = False,
-    key_lookup: bool = False,
-    key_names: DataFrame | None = None,
 ) -> DataFrame:
     """Clean and type raw listings, keeping every row and every column.
 
     Null tokens become NULL, free-text fields are cleaned, ``price`` becomes
     ``decimal(18,2)``, counts become int and measures double, ids bigint.
-    ``processed_date`` is ``run_date`` (default: today).  ``key_lookup``
-    selects how ``city`` and ``snapshot_date`` are derived (see
-    ``with_partition_keys``).
+    ``processed_date`` is ``run_date`` (default: today).
     """
     df = null_tokens_to_null(raw, tokens)
     strings = _string_columns(df)
@@ -153,7 +110,7 @@ def clean_listings(
     changes["processed_date"] = day.cast("date")
     df = df.withColumns(changes)
     if "source_file" in present:
-        df = with_partition_keys(df, lookup=key_lookup, names=key_names)
+        df = with_partition_keys(df)
     return df
 
 
@@ -161,8 +118,6 @@ def clean_calendar(
     raw: DataFrame,
     *,
     tokens: tuple[str, ...] = NULL_TOKENS,
-    key_lookup: bool = False,
-    key_names: DataFrame | None = None,
 ) -> DataFrame:
     """Clean and type a raw calendar, keeping every row.
 
@@ -190,7 +145,7 @@ def clean_calendar(
             changes[c] = coerce_int(F.col(c))
     df = df.withColumns(changes)
     if "source_file" in present:
-        df = with_partition_keys(df, lookup=key_lookup, names=key_names)
+        df = with_partition_keys(df)
     return df
 
 
@@ -199,8 +154,6 @@ def clean_reviews(
     *,
     tokens: tuple[str, ...] = NULL_TOKENS,
     quote: bool = False,
-    key_lookup: bool = False,
-    key_names: DataFrame | None = None,
 ) -> DataFrame:
     """Clean and type raw reviews, keeping every row.
 
@@ -224,7 +177,7 @@ def clean_reviews(
             changes[c] = clean_text(F.col(c), quote=quote)
     df = df.withColumns(changes)
     if "source_file" in present:
-        df = with_partition_keys(df, lookup=key_lookup, names=key_names)
+        df = with_partition_keys(df)
     return df
 
 

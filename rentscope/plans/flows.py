@@ -10,7 +10,6 @@ in the catalog as external tables over those folders.
 
 from __future__ import annotations
 
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +23,11 @@ from rentscope.sources import landing as lf
 from rentscope.sources import tables
 
 TABLES = ("listings", "calendar", "reviews")
-# Cleaners for tables written partitioned by city and snapshot date: every
-# row needs its keys, so they come from the per-file lookup.
 CLEANERS = {
-    "listings": partial(clean_listings, key_lookup=True),
-    "calendar": partial(clean_calendar, key_lookup=True),
-    "reviews": partial(clean_reviews, key_lookup=True),
+    "listings": clean_listings,
+    "calendar": clean_calendar,
+    "reviews": clean_reviews,
 }
-# Cleaners for rows tokenized from landed files: listing the distinct names
-# would tokenize every file a second time, so keys are cut per row.
-LANDED_CLEANERS = {"listings": clean_listings, "calendar": clean_calendar, "reviews": clean_reviews}
 
 
 def table_location(warehouse: str, name: str) -> str:
@@ -241,7 +235,7 @@ def curate_batch(
     current = landing.join(loaded, "path", "left_semi")
     written_schemas = {}
     for dataset in TABLES:
-        cleaned = LANDED_CLEANERS[dataset](landed_raw(current, dataset, spread))
+        cleaned = CLEANERS[dataset](landed_raw(current, dataset, spread))
         tables.write_partitioned(cleaned, table_location(warehouse, dataset))
         written_schemas[dataset] = cleaned.schema
     counts = None

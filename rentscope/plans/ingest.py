@@ -26,8 +26,9 @@ def landing_file_decode(landing: DataFrame, spread: int | None = None) -> DataFr
     return lf.decode_files(landing.repartition(spread, "path") if spread else landing)
 
 
-def _routed(records: DataFrame, dataset: str) -> DataFrame:
-    return records.filter(route_dataset(F.col("file_name")) == dataset)
+def _routed(landing: DataFrame, dataset: str) -> DataFrame:
+    """The landed files of one dataset, chosen by name before any is read."""
+    return landing.filter(route_dataset(F.col("file_name")) == dataset)
 
 
 def header_check(landing: DataFrame, spread: int | None = None) -> DataFrame:
@@ -39,11 +40,8 @@ def header_check(landing: DataFrame, spread: int | None = None) -> DataFrame:
         .filter(F.col("readable") & (F.col("dataset") != "other"))
         .select("path", "dataset")
     )
-    headers = (
-        lf.landed_records(landing, spread)
-        .filter(F.col("record_no") == 0)
-        .select("path", "header")
-    )
+    named = landing.filter(route_dataset(F.col("file_name")) != "other")
+    headers = lf.landed_headers(named, spread).select("path", "header")
     expected = F.lit(None).cast("array<string>")
     for name, cols in schemas.EXPECTED_HEADERS.items():
         expected = F.when(F.col("dataset") == name, F.array(*[F.lit(c) for c in cols])).otherwise(expected)
@@ -63,7 +61,7 @@ def header_check(landing: DataFrame, spread: int | None = None) -> DataFrame:
 
 
 def _scan(landing: DataFrame, dataset: str, spread: int | None, *, rejoin: bool) -> DataFrame:
-    records = _routed(lf.landed_records(landing, spread), dataset)
+    records = lf.landed_records(_routed(landing, dataset), spread)
     return lf.repaired_records(records, rejoin=rejoin)
 
 

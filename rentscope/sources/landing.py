@@ -38,8 +38,6 @@ from pyspark.sql.types import (
 
 from rentscope.functions import partition_keys, route_dataset
 
-csv.field_size_limit(sys.maxsize)
-
 # The per-file helpers below run in Python workers; shipping this module by
 # value means executors need only pandas, not this package, installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,9 +77,11 @@ def _is_gzip_name(name: str) -> bool:
 def decoded_size(name: str, content: bytes) -> int | None:
     """Decompressed byte count of a ``.gz`` that is one complete gzip stream
     (every member with a valid trailer), the plain length of any other file,
-    or None for a broken archive."""
+    or None for a broken archive; a ``.gz`` without bytes is one."""
     if not _is_gzip_name(name):
         return len(content)
+    if not content:
+        return None
     total = 0
     try:
         with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
@@ -116,7 +116,11 @@ def decode_files(landing: DataFrame) -> DataFrame:
     )
 
 
-def _tokenize(batches: Iterator[pd.DataFrame], checked: bool = False) -> Iterator[pd.DataFrame]:
+def _tokenize(
+    batches: Iterator[pd.DataFrame], checked: bool = False, header_only: bool = False
+) -> Iterator[pd.DataFrame]:
+    # The limit belongs to the process that reads: here, a Python worker.
+    csv.field_size_limit(sys.maxsize)
     rows: list[tuple] = []
     for pdf in batches:
         for path, name, content in zip(pdf["path"], pdf["file_name"], pdf["content"]):
@@ -130,6 +134,8 @@ def _tokenize(batches: Iterator[pd.DataFrame], checked: bool = False) -> Iterato
                 if header is None:
                     header = fields
                     rows.append((path, name, 0, fields, header))
+                    if header_only:
+                        break
                 else:
                     number += 1
                     rows.append((path, name, number, fields, header))
@@ -144,6 +150,18 @@ def _tokenize_checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     return _tokenize(batches, checked=True)
 
 
+def _tokenize_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _tokenize(batches, header_only=True)
+
+
+def landed_headers(landing: DataFrame, spread: int | None = None) -> DataFrame:
+    """The first record of every readable landed file, as ``landed_records`` gives it."""
+    files = landing.select("path", "file_name", "content")
+    if spread:
+        files = files.repartition(spread, "path")
+    return files.mapInPandas(_tokenize_headers, RECORD_SCHEMA)
+
+
 def landed_records(
     landing: DataFrame, spread: int | None = None, *, checked: bool = False
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("listings_raw", "calendar_raw", "reviews_raw", "scrape_manifest", "landing_files")
 
-# Well-spread columns to hash small scans on.  Hash partitioning needs no
+# Well-spread columns to redistribute a table on.  Hash partitioning needs no
 # sort, unlike round-robin (which sorts each partition to stay deterministic
 # on retry), and these keys spread even the hottest listing's rows.
 SPREAD_KEYS = {
@@ -23,19 +23,14 @@ SPREAD_KEYS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: int | None = None) -> DataFrame:
     """The parquet table ``name`` under ``data_dir``.
 
-    With ``spread``, a scan that yields fewer splits than the cluster's
-    default parallelism (a small table held in one file or row group) is
-    hash-redistributed on ``SPREAD_KEYS``, so the row-wise cleaning that
-    follows uses every core.  Large tables already scan as many splits and are left as
-    they are.
+    ``spread`` redistributes the rows over that many partitions on
+    ``SPREAD_KEYS``, for tables that lie in a few large row groups.  By default
+    the scan's own splits are kept.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            keys = [k for k in SPREAD_KEYS.get(name, ()) if k in df.columns]
-            df = df.repartition(cores, *keys) if keys else df.repartition(cores)
+        return df.repartition(spread, *(k for k in SPREAD_KEYS.get(name, ()) if k in df.columns))
     return df

@@ -187,3 +187,38 @@ def test_values_bind_by_header_name(spark):
     )
     rows = sorted(tuple(r)[1:5] for r in ingest.csv_scan(landing).collect())
     assert rows == [("1", "2025-06-15", "t", "$10.00"), ("2", "2025-06-16", "f", "$20.00")]
+
+
+def test_long_fields_are_read_whole(spark):
+    comment = "x" * 200_000
+    files = _landing(spark, [("l/a_2025-01-01_reviews.csv", f"listing_id,comments\n1,{comment}\n".encode())])
+    records = lf.landed_records(files).filter("record_no = 1").collect()
+    assert [r["fields"] for r in records] == [["1", comment]]
+
+
+def test_archive_without_bytes_is_broken():
+    assert lf.decoded_size("a_2025-01-01_reviews.csv.gz", b"") is None
+    assert lf.decoded_size("a_2025-01-01_reviews.csv", b"") == 0
+
+
+def test_empty_retry_does_not_replace_a_good_file(spark):
+    good = _gz("listing_id,date\n7,2025-01-01\n")
+    name = "a_2025-01-01_calendar.csv.gz"
+    files = _landing(spark, [(f"l/first/{name}", good), (f"l/retry/{name}", b"")])
+    status = {r["path"]: r["status"] for r in ingest.file_status(files).collect()}
+    assert status[f"l/first/{name}"] == "loaded"
+
+
+def test_files_are_chosen_before_they_are_read(spark, tmp_path):
+    good = b"listing_id,date\n7,2025-01-01\n"
+    rows = _landing(spark, [("l/a_2025-01-01_calendar.csv", good), ("l/a_2025-01-01_listings.csv", b"id\n1\n")])
+    rows.write.parquet(str(tmp_path / "landing"))
+    scan = ingest.csv_scan(spark.read.parquet(str(tmp_path / "landing")))
+    plan = scan._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan[plan.index("MapInPandas") :]
+    assert [r["listing_id"] for r in scan.collect()] == ["7"]
+
+
+def test_header_check_reads_one_record_per_file(spark):
+    files = _landing(spark, [("l/a_2025-01-01_calendar.csv", b"listing_id,date\n" + b"7,2025-01-01\n" * 3)])
+    assert [r["record_no"] for r in lf.landed_headers(files).collect()] == [0]
