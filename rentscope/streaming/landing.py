@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rentscope.plans.flows import LANDED_CLEANERS, TABLES, landed_raw
+from rentscope.plans.flows import CLEANERS, TABLES, landed_raw
 from rentscope.sources import landing as lf
 from rentscope.sources import tables
 
@@ -65,7 +65,7 @@ def start_landing_ingest(
         current = batch.join(loaded, "path", "left_semi")
         counts = []
         for dataset in TABLES:
-            cleaned = LANDED_CLEANERS[dataset](landed_raw(current, dataset, None))
+            cleaned = CLEANERS[dataset](landed_raw(current, dataset, None))
             location = f"{base}/{dataset}"
             tables.write_partitioned(cleaned, location, STREAM_PARTITIONS)
             counts.append(
