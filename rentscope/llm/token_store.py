@@ -26,7 +26,9 @@ from rentscope.llm.runtime import ship_package, stored
 from rentscope.llm.words import spread
 
 # Distinct pieces whose ids a worker remembers.
-_REMEMBERED = 2_000_000
+_REMEMBERED = 1_000_000
+# Pieces given to the tokenizer at once; its results take far more memory than ids.
+_AT_ONCE = 8192
 
 # For each control byte, which of the 4 x 4 bytes of its four numbers are stored.
 _MASKS = np.arange(4) <= (np.arange(256)[:, None, None] >> np.array([0, 2, 4, 6])[None, :, None] & 3)
@@ -68,13 +70,16 @@ class Encoder:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths, ids = [], []
+        for low in range(0, len(texts), _AT_ONCE):
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts[low : low + _AT_ONCE], add_special_tokens=False)]
+            lengths.extend(map(len, encoded))
+            ids.append(np.fromiter((i for e in encoded for i in e), dtype=np.uint32))
         at = np.searchsorted(self.hash, hashes)
         self.hash = np.insert(self.hash, at, hashes)
         self.entry = np.insert(self.entry, at, len(self.first) - 1 + np.arange(len(hashes)))
-        lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
         self.first = np.concatenate((self.first, self.first[-1] + np.cumsum(lengths)))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for e in encoded for i in e), np.uint32, int(lengths.sum()))))
+        self.ids = np.concatenate((self.ids, *ids))
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The first text of each slice, all its ids, and how many each text has."""
