@@ -179,7 +179,9 @@ def inferred_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.upsert_current_listings(spark, listings(spark, data_dir))
+    return history.upsert_current_listings(
+        spark, listings(spark, data_dir), fresh_location(spark, "current_listings")
+    )
 
 
 def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +192,14 @@ def late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.late_reviews(reviews(spark, data_dir), listings(spark, data_dir))
 
 
+def host_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.host_churn(listings(spark, data_dir))
+
+
+def occupancy_by_neighbourhood_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.occupancy_by_neighbourhood_month(listings(spark, data_dir), calendar(spark, data_dir))
+
+
 def calendar_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.calendar_duplicates(read_table(spark, data_dir, "calendar_raw"))
 

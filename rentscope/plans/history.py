@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope.functions import mean_half_up
+from rentscope.operators.spread import join_in_parts
 from rentscope import sql as _sql
 
 ENTIRE_HOME = "Entire home/apt"
@@ -80,93 +81,81 @@ def inferred_bookings(calendar: DataFrame) -> DataFrame:
     """Bookings inferred per listing between consecutive snapshots of a city:
     shared calendar days, days that went from available to unavailable
     (booked) and back (released)."""
-    # The day states feed four branches; writing them once to the shared
-    # folder scans the calendar once instead of four times and cuts lineage.
-    from rentscope.sources.storage import fresh_location
-
-    location = fresh_location(calendar.sparkSession, "day_states")
-    _day_states(calendar).write.parquet(location)
-    days = calendar.sparkSession.read.parquet(location)
-    pairs = snapshot_pairs(days).filter(F.col("previous_snapshot").isNotNull())
-    listed = days.select("listing_id", "city", "snapshot_date").distinct()
-    both = (
-        listed.join(pairs, ["city", "snapshot_date"])
-        .join(
-            listed.select(
-                "listing_id", "city", F.col("snapshot_date").alias("previous_snapshot")
-            ),
-            ["listing_id", "city", "previous_snapshot"],
-        )
+    dated = calendar.filter(
+        F.col("listing_id").isNotNull() & F.col("calendar_date").isNotNull() & F.col("snapshot_date").isNotNull()
     )
-    now = days.join(pairs, ["city", "snapshot_date"])
-    before = days.select(
-        "listing_id",
-        "city",
-        F.col("snapshot_date").alias("previous_snapshot"),
-        "calendar_date",
-        F.col("state").alias("state_before"),
+    # One shuffle serves the day states and the step from snapshot to snapshot.
+    day = ["listing_id", "city", "calendar_date"]
+    days = _day_states(dated.select(*day, "snapshot_date", "available").repartition(*day))
+    by_day = Window.partitionBy(*day).orderBy("snapshot_date")
+    steps = days.select(
+        "*",
+        F.lag("snapshot_date").over(by_day).alias("shared_with"),
+        F.lag("state").over(by_day).alias("state_before"),
     )
-    shared = (
-        now.join(before, ["listing_id", "city", "previous_snapshot", "calendar_date"])
-        .groupBy("listing_id", "city", "snapshot_date")
-        .agg(
-            F.count(F.lit(1)).alias("shared_days"),
-            F.count_if((F.col("state_before") == "A") & (F.col("state") == "U")).alias("booked"),
-            F.count_if((F.col("state_before") == "U") & (F.col("state") == "A")).alias("released"),
-        )
+    tallies = steps.groupBy("listing_id", "city", "snapshot_date", "shared_with").agg(
+        F.count("shared_with").alias("shared_days"),
+        F.count_if((F.col("state_before") == "A") & (F.col("state") == "U")).alias("booked"),
+        F.count_if((F.col("state_before") == "U") & (F.col("state") == "A")).alias("released"),
     )
-    return both.join(shared, ["listing_id", "city", "snapshot_date"], "left").select(
+    # No snapshot lies between two consecutive ones, so days shared with the
+    # previous snapshot are those shared with the latest earlier one.
+    by_listing = Window.partitionBy("listing_id", "city").orderBy("snapshot_date")
+    latest = F.max(F.struct("shared_with", "shared_days", "booked", "released")).alias("latest")
+    listed = (
+        tallies.groupBy("listing_id", "city", "snapshot_date")
+        .agg(latest)
+        .withColumn("previous_snapshot", F.lag("snapshot_date").over(by_listing))
+    )
+    shared = F.col("latest.shared_with") == F.col("previous_snapshot")
+
+    def count(name: str) -> Column:
+        return F.when(shared, F.col(f"latest.{name}")).otherwise(0).cast("bigint").alias(name)
+
+    return listed.join(snapshot_pairs(dated), ["city", "snapshot_date", "previous_snapshot"]).select(
         "listing_id",
         "city",
         "snapshot_date",
         "previous_snapshot",
-        F.coalesce("shared_days", F.lit(0)).cast("bigint").alias("shared_days"),
-        F.coalesce("booked", F.lit(0)).cast("bigint").alias("booked"),
-        F.coalesce("released", F.lit(0)).cast("bigint").alias("released"),
+        count("shared_days"),
+        count("booked"),
+        count("released"),
     )
 
 
 CURRENT_FIELDS = ("city", "name", "host_id", "room_type", "neighbourhood_cleansed", "price")
 
 
+def listing_states(listings: DataFrame) -> DataFrame:
+    """Cleaned listing rows in the shape of the current-state table."""
+    seen = F.col("snapshot_date")
+    return listings.filter(F.col("id").isNotNull()).select(
+        "id", *CURRENT_FIELDS, "source_file", seen.alias("first_seen"), seen.alias("last_seen")
+    )
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """One row per id: the fields of its latest snapshot (ties: greatest
+    ``source_file``), and when it was first and last seen."""
+    merged = states.groupBy("id").agg(
+        F.max(F.struct("last_seen", "source_file", *CURRENT_FIELDS)).alias("latest"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    fields = [F.col(f"latest.{c}").alias(c) for c in (*CURRENT_FIELDS, "source_file")]
+    return merged.select("id", *fields, "first_seen", "last_seen")
+
+
 def merge_current_listings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge cleaned listing rows into a current-state table keyed by ``id``.
 
     ``current`` has the shape this function returns (or is None for an empty
-    table).  New ids are inserted; an existing id takes the fields of its
-    latest snapshot row (ties: greatest ``source_file``) and widens its
-    ``first_seen``/``last_seen``.  The merge is associative and commutative,
-    so merging snapshots one at a time in any order equals merging them all
-    at once; rows are never deleted.  ``active`` is derived on read.
+    table).  New ids are inserted, existing ones updated and widened, and rows
+    are never deleted.  Merging snapshots one at a time in any order equals
+    merging them all at once.  ``active`` is derived on read.
     """
-    ordering = ["snapshot_date", "source_file", *CURRENT_FIELDS]
-    rows = batch.filter(F.col("id").isNotNull()).select(
-        "id",
-        F.struct(*ordering).alias("latest"),
-        F.col("snapshot_date").alias("first_seen"),
-        F.col("snapshot_date").alias("last_seen"),
-    )
-    if current is not None:
-        rows = current.select(
-            "id",
-            F.struct(
-                F.col("last_seen").alias("snapshot_date"), "source_file", *CURRENT_FIELDS
-            ).alias("latest"),
-            "first_seen",
-            "last_seen",
-        ).unionByName(rows)
-    merged = rows.groupBy("id").agg(
-        F.max("latest").alias("latest"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
-    return merged.select(
-        "id",
-        *[F.col(f"latest.{c}").alias(c) for c in CURRENT_FIELDS],
-        F.col("latest.source_file").alias("source_file"),
-        "first_seen",
-        "last_seen",
-    )
+    states = listing_states(batch)
+    return latest_states(states if current is None else current.unionByName(states))
 
 
 def with_active_flag(current: DataFrame) -> DataFrame:
@@ -221,18 +210,13 @@ def late_reviews(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Reviews missing from an earlier snapshot of their city that was taken
     after the review date and already listed their listing."""
     firsts = distinct_reviews(reviews).filter(F.col("review_date").isNotNull())
-    seen = (
-        listings.select("city", "snapshot_date", F.col("id").alias("listing_id"))
-        .filter(F.col("snapshot_date").isNotNull())
-        .distinct()
-    )
-    expected = (
-        firsts.select("id", "listing_id", "city", "review_date", "first_snapshot")
-        .join(seen, ["city", "listing_id"])
-        .filter(F.col("snapshot_date") > F.col("review_date"))
-        .groupBy("id", "listing_id", "city", "review_date", "first_snapshot")
-        .agg(F.min("snapshot_date").alias("expected_snapshot"))
+    seen = listings.groupBy("city", F.col("id").alias("listing_id")).agg(
+        F.collect_set("snapshot_date").alias("snapshots")
     )
+    after_review = F.filter("snapshots", lambda s: s > F.col("review_date"))
+    expected = join_in_parts(
+        firsts.select("id", "listing_id", "city", "review_date", "first_snapshot"), seen, ["city", "listing_id"]
+    ).withColumn("expected_snapshot", F.array_min(after_review))
     return expected.filter(F.col("expected_snapshot") < F.col("first_snapshot")).select(
         "id",
         "listing_id",
@@ -244,12 +228,74 @@ def late_reviews(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def host_churn(listings: DataFrame) -> DataFrame:
+    """Hosts entering and leaving each city between consecutive snapshots,
+    with the number of listings they brought or took."""
+    hosts = (
+        listings.filter(F.col("host_id").isNotNull())
+        .groupBy("city", "snapshot_date", "host_id")
+        .agg(F.count_distinct("id").alias("listings"))
+    )
+    by_host = Window.partitionBy("city", "host_id").orderBy("snapshot_date")
+    by_city = Window.partitionBy("city").orderBy("snapshot_date")
+    taken = snapshot_pairs(listings).withColumn("next_snapshot", F.lead("snapshot_date").over(by_city))
+    seen = hosts.select(
+        "*",
+        F.lag("snapshot_date").over(by_host).alias("seen_before"),
+        F.lead("snapshot_date").over(by_host).alias("seen_after"),
+    ).join(taken, ["city", "snapshot_date"])
+
+    def change(name: str, at: str, before: str, other: str, present: str) -> Column:
+        """One change if the host is absent from the neighbouring snapshot ``other``."""
+        row = F.struct(F.col(at).alias("at"), F.col(before).alias("before"), F.lit(name).alias("change"))
+        return F.when(F.col(other).isNotNull() & ~F.col(other).eqNullSafe(F.col(present)), row)
+
+    changes = F.array_compact(
+        F.array(
+            change("entered", "snapshot_date", "previous_snapshot", "previous_snapshot", "seen_before"),
+            change("left", "next_snapshot", "snapshot_date", "next_snapshot", "seen_after"),
+        )
+    )
+    return seen.select("city", "host_id", "listings", F.explode(changes).alias("c")).select(
+        "city",
+        F.col("c.at").alias("snapshot_date"),
+        "host_id",
+        F.col("c.before").alias("previous_snapshot"),
+        F.col("c.change").alias("change"),
+        "listings",
+    )
+
+
+def occupancy_by_neighbourhood_month(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Share of unavailable calendar days per neighbourhood and month, as each
+    snapshot shows it.  Days are counted per listing before they meet its
+    neighbourhood."""
+    home = ["listing_id", "city", "snapshot_date"]
+    days = (
+        calendar.filter(F.col("calendar_date").isNotNull())
+        .groupBy(*home, F.date_format("calendar_date", "yyyy-MM").alias("month"))
+        .agg(F.count("*").alias("days"), F.count_if(~F.col("available")).alias("unavailable_days"))
+    )
+    homes = (
+        listings.filter(F.col("neighbourhood_cleansed").isNotNull())
+        .groupBy(F.col("id").alias("listing_id"), "city", "snapshot_date")
+        .agg(F.max("neighbourhood_cleansed").alias("neighbourhood_cleansed"))
+    )
+    return (
+        days.join(homes, home)
+        .groupBy("city", "snapshot_date", "neighbourhood_cleansed", "month")
+        .agg(F.sum("days").alias("days"), F.sum("unavailable_days").alias("unavailable_days"))
+        .withColumn("pct_unavailable", mean_half_up(F.col("unavailable_days") * 100, F.col("days"), scale=0))
+    )
+
+
 def calendar_duplicates(calendar_raw: DataFrame) -> DataFrame:
     """Listing days published more than once in the same calendar file, on
     raw values: copies, exact repeats and distinct non-null prices."""
     key = ["listing_id", "date", "source_file"]
     rest = [c for c in calendar_raw.columns if c not in key]
-    distinct_rows = calendar_raw.groupBy(*key, *rest).agg(F.count(F.lit(1)).alias("n"))
+    # All three aggregates keep to this one distribution.
+    distinct_rows = calendar_raw.repartition(*key).groupBy(*key, *rest).agg(F.count(F.lit(1)).alias("n"))
     return (
         distinct_rows.groupBy(*key)
         .agg(
@@ -380,33 +426,17 @@ def city_snapshot_counts(
 
 
 def upsert_current_listings(
-    spark: SparkSession, listings: DataFrame, location: str | None = None
+    spark: SparkSession, listings: DataFrame, location: str, current: DataFrame | None = None
 ) -> DataFrame:
-    """Build the current-state listings table by merging snapshots in date order.
+    """Merge all snapshots in ``listings`` into the ``current`` table at once.
 
-    Each snapshot is merged into the stored table (new ids inserted, existing
-    ids updated) and the result written as the next version under
-    ``location`` (default: a fresh folder under the shared checkpoint
-    folder), which also cuts the lineage between merges.  Returns the final
-    version with its ``active`` flag.
+    New ids are inserted and existing ids updated.  The merged table is
+    written to ``location``, which must not be where ``current`` is stored,
+    and returned with its ``active`` flag.
     """
-    from rentscope.sources.storage import fresh_location
-
-    base = location or fresh_location(spark, "current_listings")
-    dates = [
-        r[0]
-        for r in listings.select("snapshot_date").filter(F.col("snapshot_date").isNotNull())
-        .distinct().orderBy("snapshot_date").collect()
-    ]
-    current = None
-    for i, day in enumerate(dates):
-        merged = merge_current_listings(current, listings.filter(F.col("snapshot_date") == F.lit(day)))
-        path = f"{base}/version={i:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
-        current = merge_current_listings(None, listings.limit(0))
-    return with_active_flag(current)
+    merged = merge_current_listings(current, listings.filter(F.col("snapshot_date").isNotNull()))
+    merged.write.mode("overwrite").parquet(location)
+    return with_active_flag(spark.read.schema(merged.schema).parquet(location))
 
 
 # DuckDB statements of the same reports over the raw tables.
@@ -450,6 +480,29 @@ SELECT cur.listing_id, cur.city, cur.snapshot_date, s.prev AS previous_snapshot,
 FROM p cur JOIN s ON cur.city = s.city AND cur.snapshot_date = s.snapshot_date
 JOIN p old ON old.listing_id = cur.listing_id AND old.city = cur.city AND old.snapshot_date = s.prev"""
 
+HOST_CHURN_SQL = f"""
+WITH {_L},
+s AS (SELECT city, snapshot_date, lag(snapshot_date) OVER (PARTITION BY city ORDER BY snapshot_date) AS prev
+      FROM (SELECT DISTINCT city, snapshot_date FROM l WHERE snapshot_date IS NOT NULL)),
+h AS (SELECT city, snapshot_date, host_id, count(DISTINCT id) AS listings FROM l WHERE host_id IS NOT NULL GROUP BY ALL)
+SELECT h.city, h.snapshot_date, h.host_id, s.prev AS previous_snapshot, 'entered' AS change, h.listings
+FROM h JOIN s ON h.city = s.city AND h.snapshot_date = s.snapshot_date AND s.prev IS NOT NULL
+WHERE NOT EXISTS (SELECT 1 FROM h o WHERE o.city = h.city AND o.host_id = h.host_id AND o.snapshot_date = s.prev)
+UNION ALL
+SELECT h.city, s.snapshot_date, h.host_id, s.prev, 'left', h.listings
+FROM h JOIN s ON h.city = s.city AND h.snapshot_date = s.prev
+WHERE NOT EXISTS (SELECT 1 FROM h o WHERE o.city = h.city AND o.host_id = h.host_id AND o.snapshot_date = s.snapshot_date)"""
+
+OCCUPANCY_BY_NEIGHBOURHOOD_MONTH_SQL = f"""
+WITH {_L}, {_C},
+h AS (SELECT id, city, snapshot_date, max(neighbourhood_cleansed) AS neighbourhood_cleansed FROM l
+      WHERE neighbourhood_cleansed IS NOT NULL GROUP BY ALL)
+SELECT c.city, c.snapshot_date, h.neighbourhood_cleansed, strftime(c.calendar_date, '%Y-%m') AS month, count(*) AS days,
+       count(*) FILTER (WHERE NOT c.available) AS unavailable_days,
+       {_sql.half_up('(count(*) FILTER (WHERE NOT c.available)) * 100', 'count(*)')} AS pct_unavailable
+FROM c JOIN h ON h.id = c.listing_id AND h.city = c.city AND h.snapshot_date = c.snapshot_date
+WHERE c.calendar_date IS NOT NULL GROUP BY ALL"""
+
 UPSERT_CURRENT_LISTINGS_SQL = f"""
 WITH {_L},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC, source_file DESC,

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.functions import mean_half_up
+from rentscope.operators.spread import join_in_parts
 
 # Scrapers publish $500,000.00 and above as a placeholder for "no price".
 PLACEHOLDER_PRICE = 500000
@@ -33,16 +34,12 @@ def listing_medians(calendar: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def flag_prices(
-    calendar: DataFrame, *, placeholder: float = PLACEHOLDER_PRICE, factor: float = MEDIAN_FACTOR
-) -> DataFrame:
-    """The calendar with ``price_flag``: ``placeholder``, ``non_positive``,
-    ``far_from_median`` or NULL for a plausible (or missing) price, and the
-    listing's median positive price."""
-    priced = calendar.join(listing_medians(calendar), "listing_id", "left")
+def price_flag(*, placeholder: float = PLACEHOLDER_PRICE, factor: float = MEDIAN_FACTOR) -> Column:
+    """``placeholder``, ``non_positive``, ``far_from_median`` or NULL for a
+    plausible (or missing) ``price``, given its ``listing_median``."""
     price = F.col("price")
     median = F.col("listing_median")
-    flag = (
+    return (
         F.when(price.isNull(), F.lit(None).cast("string"))
         .when(price >= placeholder, F.lit("placeholder"))
         .when(price <= 0, F.lit("non_positive"))
@@ -51,7 +48,13 @@ def flag_prices(
             F.lit("far_from_median"),
         )
     )
-    return priced.withColumn("price_flag", flag)
+
+
+def flag_prices(calendar: DataFrame, **kwargs) -> DataFrame:
+    """The calendar with each price's ``price_flag`` and its listing's median
+    positive price."""
+    priced = join_in_parts(calendar, listing_medians(calendar), ["listing_id"], "left")
+    return priced.withColumn("price_flag", price_flag(**kwargs))
 
 
 def drop_implausible_prices(calendar: DataFrame, **kwargs) -> DataFrame:
@@ -78,14 +81,18 @@ def neighbourhood_history(listings: DataFrame, calendar: DataFrame) -> DataFrame
     """Per city, neighbourhood and snapshot: mean plausible asking price over
     the snapshot's own calendar days and the share of days not available."""
     keys = ["listing_id", "city", "snapshot_date"]
-    clean = drop_implausible_prices(calendar)
+    # A listing repeats few prices over its days, so days are counted per
+    # price first and only these counts meet the medians.
+    alike = calendar.groupBy(*keys, "price", "available").agg(F.count("*").alias("days"))
+    plausible = price_flag().isNull() & F.col("price").isNotNull()
     days = (
-        clean.groupBy(*keys)
+        alike.join(listing_medians(calendar), "listing_id", "left")
+        .groupBy(*keys)
         .agg(
-            F.sum(F.when(F.col("price") > 0, F.col("price"))).alias("price_sum"),
-            F.count(F.when(F.col("price") > 0, F.lit(1))).alias("priced_days"),
-            F.count(F.col("available")).alias("known_days"),
-            F.count_if(~F.col("available")).alias("taken_days"),
+            F.sum(F.when(plausible, (F.col("price") * F.col("days")).cast("decimal(28,2)"))).alias("price_sum"),
+            F.coalesce(F.sum(F.when(plausible, F.col("days"))), F.lit(0)).alias("priced_days"),
+            F.coalesce(F.sum(F.when(F.col("available").isNotNull(), F.col("days"))), F.lit(0)).alias("known_days"),
+            F.coalesce(F.sum(F.when(~F.col("available"), F.col("days"))), F.lit(0)).alias("taken_days"),
         )
         .withColumnRenamed("listing_id", "id")
     )

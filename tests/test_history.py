@@ -43,6 +43,32 @@ def test_inferred_bookings_small_case(spark):
     assert got == [(1, "c", D(2025, 4, 1), D(2025, 1, 1), 2, 1, 1)]
 
 
+def test_hosts_entering_and_leaving(spark):
+    # Made-up hosts of one city: 8 stays, 9 leaves and returns, 7 enters last.
+    first, second, third = D(2025, 1, 1), D(2025, 4, 1), D(2025, 7, 1)
+    rows = [(1, 8, first), (1, 8, second), (1, 8, third), (2, 9, first), (3, 9, first), (2, 9, third), (4, 7, third)]
+    listings = spark.createDataFrame([("c", *r) for r in rows], "city string, id long, host_id long, snapshot_date date")
+    got = sorted(tuple(r)[1:] for r in history.host_churn(listings).collect())
+    assert got == [
+        (second, 9, first, "left", 2),
+        (third, 7, second, "entered", 1),
+        (third, 9, second, "entered", 1),
+    ]
+
+
+def test_late_review_small_case(spark):
+    # Made-up rows: review 1 is missing from the snapshot of April, review 2 is not.
+    reviews = spark.createDataFrame(
+        [(1, 5, D(2025, 3, 1), 0, "c", D(2025, 7, 1), "b"), (2, 5, D(2025, 3, 1), 0, "c", D(2025, 4, 1), "a")],
+        "id long, listing_id long, review_date date, reviewer_id long, city string, snapshot_date date, source_file string",
+    )
+    listings = spark.createDataFrame(
+        [("c", d, 5) for d in (D(2025, 1, 1), D(2025, 4, 1), D(2025, 7, 1))], "city string, snapshot_date date, id long"
+    )
+    got = [tuple(r) for r in history.late_reviews(reviews, listings).collect()]
+    assert got == [(1, 5, "c", D(2025, 3, 1), D(2025, 4, 1), D(2025, 7, 1), 122)]
+
+
 def test_price_outliers_flags(spark):
     rows = [(1, D(2025, 1, d), Decimal(p), "c", D(2025, 1, 1)) for d, p in
             [(1, "100"), (2, "110"), (3, "90"), (4, "500000"), (5, "0"), (6, "5000"), (7, "105")]]

@@ -15,6 +15,7 @@ ANALYSES = [
     "property_mix", "price_by_capacity", "least_reviewed_listings", "multi_listing_hosts",
     "market_overview", "priciest_neighbourhoods", "monthly_reviews", "most_reviewed_listings_true_count",
     "listing_churn", "inferred_bookings", "snapshot_market_overview", "late_reviews",
+    "price_forecast", "price_outliers", "host_churn", "occupancy_by_neighbourhood_month",
 ]
 
 
@@ -47,5 +48,4 @@ def test_roll_up_happens_before_the_join(spark, data_root):
 def test_filtered_scan_prunes_partitions(spark, data_root):
     df = jobs.snapshot_filtered_scan(spark, os.path.join(data_root, "sf0.001"))
     plan = physical(df)
-    assert "PartitionFilters: [isnotnull(city" in plan or "PartitionFilters: [" in plan
     assert "city#" in plan.split("PartitionFilters:")[1].split("]")[0]
