@@ -120,10 +120,12 @@ def recover_partitions_report(
     )
 
 
-def newest_snapshot(raw: DataFrame, city: str) -> object:
-    """The newest snapshot date of ``city`` among the raw rows' file names."""
+def newest_snapshot(raw: dict[str, DataFrame], city: str) -> object:
+    """The newest snapshot date of ``city`` among the file names of all raw tables."""
     c, s = partition_keys(F.col("source_file"))
-    return raw.select(c.alias("city"), s.alias("s")).filter(F.col("city") == city).agg(F.max("s")).first()[0]
+    listings, calendar, reviews = (raw[name].select("source_file") for name in TABLES)
+    files = listings.unionByName(calendar).unionByName(reviews)
+    return files.filter(c == city).agg(F.max(s)).first()[0]
 
 
 def rerun_snapshot(
@@ -137,7 +139,7 @@ def rerun_snapshot(
     """Publish all tables, then load one city snapshot again from its raw
     rows, replacing only that partition; report rows per partition."""
     if snapshot_date is None:
-        snapshot_date = newest_snapshot(raw["listings"], city)
+        snapshot_date = newest_snapshot(raw, city)
     publish_partitioned_tables(spark, raw, warehouse, database)
     for name, df in raw.items():
         c, s = partition_keys(F.col("source_file"))
@@ -200,6 +202,14 @@ def _missing_files(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def report_files(status: DataFrame, counts: DataFrame) -> DataFrame:
+    """Landed files with their status and the rows loaded from each (0 unless loaded)."""
+    rows = F.when(F.col("status") == "loaded", F.col("rows"))
+    return status.join(counts, "file_name", "left").select(
+        "path", "dataset", "city", "snapshot_date", "status", F.coalesce(rows, F.lit(0)).cast("bigint").alias("rows")
+    )
+
+
 def landed_raw(current: DataFrame, dataset: str, spread: int | None) -> DataFrame:
     """Raw text rows of the loaded files of one dataset, bound by header
     name, with ``source_file`` set to the landed file name."""
@@ -211,6 +221,40 @@ def landed_raw(current: DataFrame, dataset: str, spread: int | None) -> DataFram
     return records.select(*lf.bind_columns(records, columns), F.col("file_name").alias("source_file"))
 
 
+def load_files(
+    landing: DataFrame,
+    loaded: DataFrame,
+    dataset: str,
+    location: str,
+    parsed: str,
+    partitions: tuple[str, ...] = tables.PARTITIONS,
+    spread: int | None = None,
+) -> DataFrame:
+    """Replace one dataset's partitions at ``location`` by the rows of the
+    ``loaded`` files (of ``landing``); returns ``file_name, rows`` for each.
+
+    Records are tokenized once and kept at ``parsed``, where they are counted
+    and cleaned from.  A file with only its header empties its partition.
+    """
+    spark = landing.sparkSession
+    raw = landed_raw(landing.join(loaded.select("path"), "path", "left_semi"), dataset, spread)
+    raw.write.mode("overwrite").parquet(parsed)
+    records = spark.read.schema(raw.schema).parquet(parsed)
+    cleaned = CLEANERS[dataset](records)
+    tables.write_partitioned(cleaned, location, partitions)
+    files = loaded.filter(F.col("dataset") == dataset).select(
+        F.col("file_name").alias("source_file"), "city", "snapshot_date"
+    )
+    counts = (
+        files.distinct()
+        .join(records.groupBy("source_file").agg(F.count("*").alias("rows")), "source_file", "left")
+        .fillna(0, "rows")
+    )
+    without_rows = counts.groupBy(*partitions).agg(F.sum("rows").alias("rows")).filter("rows = 0")
+    tables.write_empty_partitions(without_rows, cleaned.schema, location, partitions)
+    return counts.select(F.col("source_file").alias("file_name"), "rows")
+
+
 def curate_batch(
     spark: SparkSession,
     landing: DataFrame,
@@ -223,41 +267,23 @@ def curate_batch(
     and report each file (and each expected file that never landed).
 
     Broken, foreign and superseded files write nothing.  Each loaded file is
-    decompressed and tokenized once per pass, in parallel across files; the
-    cleaned rows are written with dynamic partition overwrite, so only the
-    partitions of this batch are replaced.  The report is stored as a table
-    under ``{warehouse}/curate_report`` and returned from there.
+    tokenized once, in parallel across files, and only the partitions of this
+    batch are replaced.  The report is stored as a table under
+    ``{warehouse}/curate_report`` and returned from there.
     """
-    status_location = f"{warehouse.rstrip('/')}/_landed_files"
-    ingest.file_status(landing, spread).write.mode("overwrite").parquet(status_location)
-    status = spark.read.parquet(status_location)
-    loaded = status.filter(F.col("status") == "loaded").select("path")
-    current = landing.join(loaded, "path", "left_semi")
-    written_schemas = {}
-    for dataset in TABLES:
-        cleaned = CLEANERS[dataset](landed_raw(current, dataset, spread))
-        tables.write_partitioned(cleaned, table_location(warehouse, dataset))
-        written_schemas[dataset] = cleaned.schema
-    counts = None
-    for dataset in TABLES:
-        location = table_location(warehouse, dataset)
-        stored = spark.read.schema(written_schemas[dataset]).parquet(location).groupBy(
-            F.col("source_file").alias("file_name")
-        ).agg(F.count(F.lit(1)).alias("written"))
-        counts = stored if counts is None else counts.unionByName(stored)
-    per_file = status.join(counts, "file_name", "left").select(
-        "path",
-        "dataset",
-        "city",
-        "snapshot_date",
-        "status",
-        F.when(F.col("status") == "loaded", F.coalesce("written", F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-        .alias("rows"),
+    base = warehouse.rstrip("/")
+    ingest.file_status(landing, spread).write.mode("overwrite").parquet(f"{base}/_landed_files")
+    status = spark.read.parquet(f"{base}/_landed_files")
+    loaded = status.filter(F.col("status") == "loaded")
+    listings, calendar, reviews = (
+        load_files(
+            landing, loaded, name, table_location(warehouse, name), f"{base}/_landed_records/{name}", spread=spread
+        )
+        for name in TABLES
     )
-    report = per_file.unionByName(_missing_files(manifest, status))
-    report_location = f"{warehouse.rstrip('/')}/curate_report"
+    counts = listings.unionByName(calendar).unionByName(reviews)
+    report = report_files(status, counts).unionByName(_missing_files(manifest, status))
+    report_location = f"{base}/curate_report"
     report.write.mode("overwrite").parquet(report_location)
     return spark.read.parquet(report_location)
 

@@ -107,10 +107,15 @@ def fit_row_width(landing: DataFrame, spread: int | None = None) -> DataFrame:
 
 def file_status(landing: DataFrame, spread: int | None = None) -> DataFrame:
     """Per landed file: dataset, city, snapshot date, readability and status
-    (``ignored``, ``unreadable``, ``superseded`` or ``loaded``).  Among
-    readable copies of one file name the latest modification loads.
-    ``spread`` repartitions the listing first so files decode in parallel."""
-    facts = lf.file_facts(landing.repartition(spread, "path") if spread else landing)
+    (see ``with_status``).  ``spread`` repartitions the listing first so
+    files decode in parallel."""
+    return with_status(lf.file_facts(landing.repartition(spread, "path") if spread else landing))
+
+
+def with_status(facts: DataFrame) -> DataFrame:
+    """Add each file's ``status``: ``ignored``, ``unreadable``, ``superseded``
+    or ``loaded``.  Among readable copies of one file name the latest
+    modification loads."""
     latest = Window.partitionBy("file_name")
     newest_readable = F.max(
         F.when(F.col("readable"), F.struct("modification_time", F.col("path")))

@@ -10,6 +10,8 @@ the catalog become visible after discovery.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,15 +21,39 @@ PARTITIONS = ("city", "snapshot_date")
 
 def write_partitioned(df: DataFrame, location: str, partitions: tuple[str, ...] = PARTITIONS) -> None:
     """Write ``df`` as Parquet partitioned by ``partitions``, replacing only
-    the partitions present in ``df`` and leaving all others intact."""
+    the partitions present in ``df`` and leaving all others intact.
+
+    Rows are gathered by partition first: a small partition becomes one file,
+    and a large one is split over several tasks."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partitions)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(location)
     )
 
 
+def _folder_value(value: object) -> str:
+    """A partition value as Spark spells it in folder names."""
+    if value is None:
+        return "__HIVE_DEFAULT_PARTITION__"
+    return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(value))
+
+
+def write_empty_partitions(
+    keys: DataFrame, schema: StructType, location: str, partitions: tuple[str, ...] = PARTITIONS
+) -> None:
+    """Replace the partitions listed in ``keys`` by partitions without rows.
+
+    A dynamic overwrite leaves a partition alone when there are no new rows
+    for it; this is for the few loads that bring none."""
+    data = StructType([f for f in schema.fields if f.name not in partitions])
+    for row in keys.select(*partitions).collect():
+        folder = "/".join(f"{p}={_folder_value(row[p])}" for p in partitions)
+        keys.sparkSession.createDataFrame([], data).write.mode("overwrite").parquet(f"{location}/{folder}")
+
+
 def _ddl_columns(schema: StructType, partitions: tuple[str, ...]) -> str:
     data = [f for f in schema.fields if f.name not in partitions]
     parts = [schema[p] for p in partitions]

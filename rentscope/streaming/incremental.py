@@ -6,26 +6,26 @@ it stopped) and maintains a result under ``sink``; the matching ``read_*``
 function returns the result.  Sinks are written from ``foreachBatch`` keyed
 by the micro-batch id, so a batch replayed after a failure rewrites exactly
 what it wrote before: nothing is counted twice or lost across restarts.
+
+Reviews and current listings keep one row per id and batch, and a reader merges
+them.  A batch therefore costs what it brings, however large the table is.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from rentscope.functions import mean_half_up
 from rentscope.operators.cleaning import clean_calendar, clean_listings, clean_reviews
 from rentscope.plans import history
 
-# The per-review state function runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# One batch in so many also takes in all earlier ones, to keep reads short.
+COMPACT_EVERY = 50
 
 
 def _reader(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None):
@@ -111,35 +111,70 @@ def read_daily_availability(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+# One row per id, merged over batches.
+
+def _batches(spark: SparkSession, base: str) -> list[int]:
+    """The batches stored completely under ``base``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("batch_id=") and fs.exists(done):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _compacts(batch_id: int) -> bool:
+    return (batch_id + 1) % COMPACT_EVERY == 0
+
+
+def _rows(spark: SparkSession, base: str, batches: list[int]) -> DataFrame:
+    """The rows of ``batches`` from the last one on that takes in all before it."""
+    first = max((b for b in batches if _compacts(b)), default=0)
+    return spark.read.parquet(*(f"{base}/batch_id={b}" for b in batches if b >= first))
+
+
+def _merging_writer(
+    spark: SparkSession, base: str, prepare: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """Write each batch as one row per id.  ``merge`` gives the same result
+    in whatever order and however often it meets a row."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = prepare(batch)
+        if _compacts(batch_id) and (earlier := [b for b in _batches(spark, base) if b < batch_id]):
+            rows = _rows(spark, base, earlier).unionByName(rows)
+        merge(rows).write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+
+    return write
+
+
+def _merged(spark: SparkSession, base: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    batches = _batches(spark, base)
+    if not batches:
+        raise ValueError(f"no complete batch under {base}")
+    return merge(_rows(spark, base, batches))
+
+
 # Monthly distinct reviews.
 
-_NO_SNAPSHOT = -(10**9)
-_DELTA_SCHEMA = "review_month string, delta long"
-_STATE_SCHEMA = "snapshot long, source_file string, review_month string"
-
-
-def _earliest_copy(key, frames, state):
-    """Keep the copy of one review from the earliest snapshot (ties: the
-    smallest source file) and emit -1/+1 month deltas when it changes."""
-    best = state.get if state.exists else None
-    candidate = best
-    for frame in frames:
-        for snap, source, month in zip(frame["snapshot"], frame["source_file"], frame["review_month"]):
-            snap = _NO_SNAPSHOT if pd.isna(snap) else int(snap)
-            month = None if pd.isna(month) else month
-            row = (snap, source, month)
-            if candidate is None or row[:2] < tuple(candidate[:2]):
-                candidate = row
-    if candidate is None or (best is not None and tuple(candidate) == tuple(best)):
-        return
-    state.update(candidate)
-    deltas = []
-    if best is not None and best[2] is not None:
-        deltas.append((best[2], -1))
-    if candidate[2] is not None:
-        deltas.append((candidate[2], 1))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=["review_month", "delta"])
+def _earliest_copies(copies: DataFrame) -> DataFrame:
+    """One row per review id: its copy in the earliest snapshot (ties: smallest source file)."""
+    first = F.min(F.struct("snapshot_date", "source_file", "listing_id", "review_date")).alias("first")
+    return copies.groupBy("id").agg(first).select("id", "first.*")
+
+
+def _review_copies(raw: DataFrame) -> DataFrame:
+    return (
+        clean_reviews(raw)
+        .filter(F.col("id").isNotNull())
+        .select("id", "snapshot_date", "source_file", "listing_id", "review_date")
+    )
 
 
 def start_monthly_reviews(
@@ -151,56 +186,25 @@ def start_monthly_reviews(
     *,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep distinct reviews per month of their review date, each review
-    counted once with the date of its copy in the earliest snapshot, in any
-    arrival order.  The copy chosen per review id is streaming state; month
-    count changes are appended to ``sink`` per batch id."""
-    reviews = clean_reviews(_reader(spark, source, schema, files_per_batch))
-    keyed = reviews.filter(F.col("id").isNotNull()).select(
-        "id",
-        F.unix_date("snapshot_date").cast("long").alias("snapshot"),
-        "source_file",
-        F.date_format("review_date", "yyyy-MM").alias("review_month"),
-    )
-    deltas = keyed.groupBy("id").applyInPandasWithState(
-        _earliest_copy, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    return _start(deltas, write, checkpoint, "append", available_now, state_partitions)
+    """Keep the earliest copy of every review that arrives, in any order."""
+    write = _merging_writer(spark, sink, _review_copies, _earliest_copies)
+    return _start(_reader(spark, source, schema, files_per_batch), write, checkpoint, "append", available_now)
 
 
 def read_monthly_reviews(spark: SparkSession, sink: str) -> DataFrame:
-    """Distinct reviews per month, every month with at least one."""
-    deltas = spark.read.schema(_DELTA_SCHEMA + ", batch_id long").parquet(sink)
+    """Distinct reviews per month of their review date, each counted once with
+    the date of its copy in the earliest snapshot."""
     return (
-        deltas.groupBy("review_month")
-        .agg(F.sum("delta").alias("total_reviews"))
-        .filter(F.col("total_reviews") > 0)
+        _merged(spark, sink, _earliest_copies)
+        .filter(F.col("review_date").isNotNull())
+        .groupBy(F.date_format("review_date", "yyyy-MM").alias("review_month"))
+        .agg(F.count("*").alias("total_reviews"))
     )
 
 
 # Current listings.
 
-def _versions(spark: SparkSession, base: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("version=") and fs.exists(done):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def start_listing_upsert(
     spark: SparkSession,
     source: str,
@@ -211,24 +215,16 @@ def start_listing_upsert(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge arriving listing rows into the current-state table: each batch
-    merges into the newest committed version before it and commits version
-    ``batch_id``.  The merge is order-independent, so an older snapshot
-    arriving late only lowers ``first_seen``."""
+    """Merge arriving listing rows into the current-state table.  An older
+    snapshot that arrives late only lowers ``first_seen``."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, table) if v < batch_id]
-        current = spark.read.parquet(f"{table}/version={earlier[-1]}") if earlier else None
-        merged = history.merge_current_listings(current, clean_listings(batch))
-        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+    def prepare(raw: DataFrame) -> DataFrame:
+        return history.listing_states(clean_listings(raw))
 
-    raw = _reader(spark, source, schema, files_per_batch)
-    return _start(raw, write, checkpoint, "append", available_now)
+    write = _merging_writer(spark, table, prepare, history.latest_states)
+    return _start(_reader(spark, source, schema, files_per_batch), write, checkpoint, "append", available_now)
 
 
 def read_listing_upsert(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed current-state listings table with ``active``."""
-    versions = _versions(spark, table)
-    if not versions:
-        raise ValueError(f"no committed version under {table}")
-    return history.with_active_flag(spark.read.parquet(f"{table}/version={versions[-1]}"))
+    """The current-state listings table with ``active``."""
+    return history.with_active_flag(_merged(spark, table, history.latest_states))

@@ -12,33 +12,18 @@ replayed batch rewrites the same partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rentscope.plans.flows import CLEANERS, TABLES, landed_raw
+from rentscope.plans.flows import TABLES, load_files, report_files
+from rentscope.plans.ingest import with_status
 from rentscope.sources import landing as lf
-from rentscope.sources import tables
 
 STREAM_PARTITIONS = ("city", "snapshot_date", "source_file")
 
 
-def _statuses(registry: DataFrame) -> DataFrame:
-    """Status of every registered file; among readable copies of one file
-    name the latest modification loads."""
-    newest = F.max(
-        F.when(F.col("readable"), F.struct("modification_time", "path"))
-    ).over(Window.partitionBy("file_name"))
-    status = (
-        F.when(F.col("dataset") == "other", F.lit("ignored"))
-        .when(~F.col("readable"), F.lit("unreadable"))
-        .when(newest != F.struct("modification_time", "path"), F.lit("superseded"))
-        .otherwise(F.lit("loaded"))
-    )
-    return registry.withColumn("status", status)
-
-
 def start_landing_ingest(
     spark: SparkSession,
     source: str,
@@ -54,32 +39,16 @@ def start_landing_ingest(
     base = warehouse.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        facts = lf.file_facts(batch)
-        facts.write.mode("overwrite").parquet(f"{base}/_registry/batch_id={batch_id}")
+        lf.file_facts(batch).write.mode("overwrite").parquet(f"{base}/_registry/batch_id={batch_id}")
         registry = spark.read.parquet(f"{base}/_registry").filter(F.col("batch_id") <= batch_id)
-        loaded = (
-            _statuses(registry)
-            .filter((F.col("status") == "loaded") & (F.col("batch_id") == batch_id))
-            .select("path")
-        )
-        current = batch.join(loaded, "path", "left_semi")
-        counts = []
-        for dataset in TABLES:
-            cleaned = CLEANERS[dataset](landed_raw(current, dataset, None))
-            location = f"{base}/{dataset}"
-            tables.write_partitioned(cleaned, location, STREAM_PARTITIONS)
-            counts.append(
-                spark.read.schema(cleaned.schema).parquet(location)
-                .join(
-                    facts.select(F.col("file_name").alias("source_file")).distinct(),
-                    "source_file",
-                    "left_semi",
-                )
-                .groupBy("source_file")
-                .agg(F.count(F.lit(1)).alias("rows"))
+        loaded = with_status(registry).filter((F.col("status") == "loaded") & (F.col("batch_id") == batch_id))
+        listings, calendar, reviews = (
+            load_files(
+                batch, loaded, name, f"{base}/{name}", f"{base}/_landed_records/{name}-{batch_id}", STREAM_PARTITIONS
             )
-        written = counts[0].unionByName(counts[1]).unionByName(counts[2])
-        written.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            for name in TABLES
+        )
+        listings.unionByName(calendar).unionByName(reviews).write.mode("overwrite").parquet(
             f"{base}/_rows/batch_id={batch_id}"
         )
 
@@ -96,23 +65,7 @@ def read_landing_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per landed path: dataset, city, snapshot date, status and the rows
     loaded from it (0 unless loaded)."""
     base = warehouse.rstrip("/")
-    registry = _statuses(spark.read.parquet(f"{base}/_registry"))
-    rows = (
-        spark.read.parquet(f"{base}/_rows")
-        .withColumn("newest", F.max("batch_id").over(Window.partitionBy("source_file")))
-        .filter(F.col("batch_id") == F.col("newest"))
-        .select(F.col("source_file").alias("file_name"), F.col("rows").alias("written"))
-    )
-    return registry.join(rows, "file_name", "left").select(
-        "path",
-        "dataset",
-        "city",
-        "snapshot_date",
-        "status",
-        F.when(F.col("status") == "loaded", F.coalesce("written", F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-        .alias("rows"),
-    )
-
-
+    status = with_status(spark.read.parquet(f"{base}/_registry"))
+    # The batch that loaded a file name last holds the copy that counts.
+    rows = spark.read.parquet(f"{base}/_rows").groupBy("file_name").agg(F.max_by("rows", "batch_id").alias("rows"))
+    return report_files(status, rows)

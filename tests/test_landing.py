@@ -222,3 +222,23 @@ def test_files_are_chosen_before_they_are_read(spark, tmp_path):
 def test_header_check_reads_one_record_per_file(spark):
     files = _landing(spark, [("l/a_2025-01-01_calendar.csv", b"listing_id,date\n" + b"7,2025-01-01\n" * 3)])
     assert [r["record_no"] for r in lf.landed_headers(files).collect()] == [0]
+
+
+def test_file_without_records_replaces_its_old_rows(spark, tmp_path):
+    manifest = spark.createDataFrame([], "snapshot string, city string, base_url string, files array<string>")
+    warehouse = str(tmp_path / "wh")
+    for text, rows in ((GOOD_CAL, 2), (CAL_HEADER, 0)):
+        landing = _landing(spark, [("l/a b_2025-06-15_calendar.csv.gz", _gz(text)), ("l/c_2025-06-15_calendar.csv", GOOD_CAL.encode())])
+        report = {r.path: r["rows"] for r in flows.curate_batch(spark, landing, manifest, warehouse).collect()}
+        assert report == {"l/a b_2025-06-15_calendar.csv.gz": rows, "l/c_2025-06-15_calendar.csv": 2}
+        assert spark.read.parquet(f"{warehouse}/calendar").filter("city = 'a b'").count() == rows
+
+
+def test_raw_to_reports_counts_files_and_reports(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    raw = {n: spark.read.parquet(f"{data}/{n}_raw.parquet") for n in flows.TABLES}
+    landing, manifest = (spark.read.parquet(f"{data}/{n}.parquet") for n in ("landing_files", "scrape_manifest"))
+    out = flows.raw_to_reports(spark, raw, landing, manifest, str(tmp_path / "wh"), f"r_{os.getpid()}").collect()
+    assert sum(r.kind == "report" for r in out) == 11
+    landed = sum(r["rows"] for r in out if r.kind == "landed_files" and r.name != "missing")
+    assert landed == landing.count()

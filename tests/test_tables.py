@@ -27,6 +27,13 @@ def test_rewrite_replaces_only_its_partitions(spark, tmp_path):
     assert got == [(2, "B"), (3, "A")]
 
 
+def test_small_partitions_get_one_file_each(spark, tmp_path):
+    loc = tmp_path / "t"
+    rows = _rows(spark, [(i, "v", "AB"[i % 2], D(2025, 1, 1)) for i in range(64)]).repartition(8)
+    tables.write_partitioned(rows, str(loc))
+    assert [len(list(loc.glob(f"city={c}/*/*.parquet"))) for c in "AB"] == [1, 1]
+
+
 def test_declare_discover_and_reset_keep_files(spark, tmp_path):
     loc = str(tmp_path / "t")
     df = _rows(spark, [(1, "a", "A", D(2025, 1, 1)), (2, "b", "B", D(2025, 2, 1))])
@@ -39,7 +46,7 @@ def test_declare_discover_and_reset_keep_files(spark, tmp_path):
     assert spark.table(name).count() == 2
     pruned = tables.partition_scan(spark.table(name), "B", D(2025, 2, 1))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partition" in plan.lower()
+    assert "city" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert [r.id for r in pruned.collect()] == [2]
     tables.reset_database(spark, db)
     assert spark.read.parquet(loc).count() == 2
