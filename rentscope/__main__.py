@@ -5,6 +5,11 @@
 Runs ``rentscope.jobs.REPORT`` over the raw tables in ``DATA_DIR`` with the
 active Spark configuration (``spark-submit`` options or ``spark-defaults``),
 then writes the result as Parquet to ``FOLDER`` or prints its first rows.
+
+Tables can be published once and analysed from there, by city and snapshot:
+
+    python -m rentscope publish_partitioned_tables DATA_DIR --database NAME --location FOLDER
+    python -m rentscope priciest_neighbourhoods --database NAME [--city CITY] [--snapshot DATE]
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from rentscope import jobs
+from rentscope.plans import flows
 
 
 def reports() -> list[str]:
@@ -30,12 +36,27 @@ def reports() -> list[str]:
 def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m rentscope", description=__doc__.splitlines()[0])
     parser.add_argument("report", choices=reports())
-    parser.add_argument("data_dir")
+    parser.add_argument("data_dir", nargs="?", help="folder of raw tables; without it, published tables are read")
+    parser.add_argument("--database", help="database of the published tables")
+    parser.add_argument("--location", help="folder to publish tables to")
+    parser.add_argument("--city", help="read only this city's published partitions")
+    parser.add_argument("--snapshot", help="read only this snapshot's published partitions (yyyy-mm-dd)")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args()
+    if args.data_dir is None and not (args.database and args.report in flows.ANALYSES):
+        parser.error("give DATA_DIR, or --database and a market analysis")
+    if args.data_dir is not None and (args.city or args.snapshot):
+        parser.error("--city and --snapshot choose partitions of published tables; leave out DATA_DIR")
     spark = SparkSession.builder.appName(f"rentscope {args.report}").getOrCreate()
-    result = getattr(jobs, args.report)(spark, args.data_dir)
+    if args.data_dir is None:
+        result = flows.stored_analysis(
+            spark, args.report, args.database, city=args.city, snapshot_date=args.snapshot
+        )
+    elif args.report == "publish_partitioned_tables":
+        result = jobs.publish_partitioned_tables(spark, args.data_dir, args.location, args.database)
+    else:
+        result = getattr(jobs, args.report)(spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

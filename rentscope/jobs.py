@@ -295,9 +295,11 @@ def _database() -> str:
     return f"rentals_{uuid.uuid4().hex[:8]}"
 
 
-def publish_partitioned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_partitioned_tables(
+    spark: SparkSession, data_dir: str, location: str | None = None, database: str | None = None
+) -> DataFrame:
     return flows.publish_partitioned_tables(
-        spark, _raw_tables(spark, data_dir), fresh_location(spark, "publish"), _database()
+        spark, _raw_tables(spark, data_dir), location or fresh_location(spark, "publish"), database or _database()
     )
 
 

@@ -10,14 +10,13 @@ in the catalog as external tables over those folders.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope import schemas
 from rentscope import sql as _sql
 from rentscope.operators.cleaning import clean_calendar, clean_listings, clean_reviews
-from rentscope.plans import ingest
+from rentscope.plans import ingest, market
 from rentscope.functions import partition_keys, route_dataset
 from rentscope.sources import landing as lf
 from rentscope.sources import tables
@@ -288,22 +287,37 @@ def curate_batch(
     return spark.read.parquet(report_location)
 
 
-def _analyses(listings: DataFrame, calendar: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
-    from rentscope.plans import market
+# The market analyses and the stored tables each of them reads.
+ANALYSES = {
+    "price_by_room_and_neighbourhood": (market.price_by_room_and_neighbourhood, ("listings", "calendar")),
+    "daily_availability": (market.daily_availability, ("calendar",)),
+    "most_reviewed_listings": (market.most_reviewed_listings, ("listings", "calendar", "reviews")),
+    "top_reviewers": (market.top_reviewers, ("reviews",)),
+    "property_mix": (market.property_mix, ("listings",)),
+    "price_by_capacity": (market.price_by_capacity, ("listings", "calendar")),
+    "least_reviewed_listings": (market.least_reviewed_listings, ("listings", "calendar")),
+    "multi_listing_hosts": (market.multi_listing_hosts, ("listings", "calendar")),
+    "market_overview": (market.market_overview, ("listings", "calendar")),
+    "priciest_neighbourhoods": (market.priciest_neighbourhoods, ("listings", "calendar")),
+    "monthly_reviews": (market.monthly_reviews, ("reviews",)),
+}
 
-    return {
-        "price_by_room_and_neighbourhood": market.price_by_room_and_neighbourhood(listings, calendar),
-        "daily_availability": market.daily_availability(calendar),
-        "most_reviewed_listings": market.most_reviewed_listings(listings, calendar, reviews),
-        "top_reviewers": market.top_reviewers(reviews),
-        "property_mix": market.property_mix(listings),
-        "price_by_capacity": market.price_by_capacity(listings, calendar),
-        "least_reviewed_listings": market.least_reviewed_listings(listings, calendar),
-        "multi_listing_hosts": market.multi_listing_hosts(listings, calendar),
-        "market_overview": market.market_overview(listings, calendar),
-        "priciest_neighbourhoods": market.priciest_neighbourhoods(listings, calendar),
-        "monthly_reviews": market.monthly_reviews(reviews),
-    }
+
+def stored_analysis(
+    spark: SparkSession, name: str, database: str = "rentals", *, city: str | None = None, snapshot_date=None
+) -> DataFrame:
+    """One of ``ANALYSES`` over the published tables of ``database``; with a
+    city or snapshot date, only their partitions are read."""
+    analysis, needed = ANALYSES[name]
+    stored = []
+    for table in needed:
+        rows = spark.table(f"`{database}`.`{table}`")
+        if city is not None:
+            rows = rows.filter(F.col("city") == city)
+        if snapshot_date is not None:
+            rows = rows.filter(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
+        stored.append(rows)
+    return analysis(*stored)
 
 
 def raw_to_reports(
@@ -330,11 +344,10 @@ def raw_to_reports(
     qualified = declare_tables(spark, warehouse, database, {n: df.schema for n, df in cleaned.items()})
     for q in qualified.values():
         tables.recover_partitions(spark, q)
-    stored = {n: spark.table(q) for n, q in qualified.items()}
     summary = []
-    for name, report in _analyses(stored["listings"], stored["calendar"], stored["reviews"]).items():
+    for name in ANALYSES:
         location = f"{warehouse.rstrip('/')}/reports/{name}"
-        report.write.mode("overwrite").parquet(location)
+        stored_analysis(spark, name, database).write.mode("overwrite").parquet(location)
         summary.append(
             spark.read.parquet(location).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit("report").alias("kind"), F.lit(name).alias("name"), "rows"

@@ -9,7 +9,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from rentscope.plans import flows
+from rentscope import jobs
+from rentscope.plans import flows, market
 from rentscope.sources import tables
 
 D = dt.date
@@ -79,3 +80,14 @@ def test_rerun_snapshot_equals_single_load(spark, data_root, tmp_path):
     assert sorted(once.collect()) == sorted(again.collect())
     raw_rows = sum(df.count() for df in raw.values())
     assert once.agg(F.sum("rows")).first()[0] == raw_rows
+
+
+def test_analysis_of_one_city_reads_its_partitions(spark, data_root, tmp_path):
+    data, database = os.path.join(data_root, "sf0.001"), f"s_{uuid.uuid4().hex[:8]}"
+    jobs.publish_partitioned_tables(spark, data, str(tmp_path / "tables"), database)
+    stored = flows.stored_analysis(spark, "market_overview", database, city="vila_marisol")
+    listings, calendar = (df.filter("city = 'vila_marisol'") for df in (jobs.listings(spark, data), jobs.calendar(spark, data)))
+    assert stored.collect() == market.market_overview(listings, calendar).collect()
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    filters = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
+    assert filters and all("vila_marisol" in f for f in filters)
