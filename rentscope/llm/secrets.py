@@ -189,12 +189,14 @@ def find_secrets(documents: DataFrame, *, false_share: float = 0.01) -> DataFram
 
 def with_secrets(documents: DataFrame, *, false_share: float = 0.01) -> DataFrame:
     """The rows of ``documents`` with the column ``spans`` of ``find_secrets``, empty if nothing was found."""
-    found = find_secrets(documents, false_share=false_share).withColumnsRenamed({"doc_id": "found_id", "spans": "found_spans"})
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("text_id"))
-    none = F.array().cast(found.schema["found_spans"].dataType)
-    joined = documents.drop("spans").join(found, same, "left")
-    return joined.withColumn("spans", F.coalesce("found_spans", none)).select(
-        *(documents[c] for c in documents.columns if c != "spans"), "spans"
+    found = find_secrets(documents, false_share=false_share)
+    # Hashed before the join, so that texts travel only if the caller reads them. Findings
+    # grow with the documents, so they are never broadcast.
+    keyed = documents.drop("spans").withColumn("_text_hash", F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(found["doc_id"]) & (keyed["_text_hash"] == found["text_id"])
+    none = F.array().cast(found.schema["spans"].dataType)
+    return keyed.join(found.hint("merge"), same, "left").select(
+        *(keyed[c] for c in documents.columns if c != "spans"), F.coalesce(found["spans"], none).alias("spans")
     )
 
 
