@@ -192,6 +192,10 @@ def late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.late_reviews(reviews(spark, data_dir), listings(spark, data_dir))
 
 
+def review_sentiment_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.review_sentiment_keywords(reviews(spark, data_dir), listings(spark, data_dir))
+
+
 def host_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.host_churn(listings(spark, data_dir))
 

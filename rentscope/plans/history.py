@@ -228,6 +228,48 @@ def late_reviews(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+PRAISE = ("clean", "limpo", "quiet", "great", "ótimo", "excelente", "recomendo")
+COMPLAINTS = ("noise", "barulho", "dirty", "sujo", "canceled")
+
+
+def review_sentiment_keywords(
+    reviews: DataFrame, listings: DataFrame, positive: tuple[str, ...] = PRAISE, negative: tuple[str, ...] = COMPLAINTS
+) -> DataFrame:
+    """Reviews per neighbourhood that mention each keyword as a whole word.
+
+    Case is ignored, accents matter. A review counts once, as its earliest
+    snapshot has it, in the latest known neighbourhood of its listing.
+    Comments are reduced to their keywords before anything is shuffled.
+    """
+
+    def mention(word: str, sentiment: str) -> Column:
+        whole_word = rf"(?iu)(?<![\p{{L}}\p{{Nd}}])\Q{word}\E(?![\p{{L}}\p{{Nd}}])"
+        found = F.struct(F.lit(word).alias("keyword"), F.lit(sentiment).alias("sentiment"))
+        return F.when(F.col("comments").rlike(whole_word), found)
+
+    mentions = [mention(w, "positive") for w in positive] + [mention(w, "negative") for w in negative]
+    age = F.struct("snapshot_date", "source_file")
+    per_listing = (
+        reviews.select("id", "listing_id", age.alias("age"), F.array_compact(F.array(*mentions)).alias("mentions"))
+        .groupBy("id")
+        .agg(F.min_by(F.struct("listing_id", "mentions"), "age").alias("first"))
+        .select("first.listing_id", F.explode("first.mentions").alias("mention"))
+        .groupBy("listing_id", "mention.keyword", "mention.sentiment")
+        .agg(F.count("*").alias("reviews"))
+    )
+    homes = (
+        listings.filter(F.col("neighbourhood_cleansed").isNotNull())
+        .groupBy(F.col("id").alias("listing_id"))
+        .agg(F.max_by(F.struct("city", "neighbourhood_cleansed"), age).alias("home"))
+        .select("listing_id", "home.*")
+    )
+    return (
+        per_listing.join(homes, "listing_id")
+        .groupBy("city", "neighbourhood_cleansed", "keyword", "sentiment")
+        .agg(F.sum("reviews").alias("reviews"))
+    )
+
+
 def host_churn(listings: DataFrame) -> DataFrame:
     """Hosts entering and leaving each city between consecutive snapshots,
     with the number of listings they brought or took."""
@@ -480,6 +522,18 @@ SELECT cur.listing_id, cur.city, cur.snapshot_date, s.prev AS previous_snapshot,
 FROM p cur JOIN s ON cur.city = s.city AND cur.snapshot_date = s.snapshot_date
 JOIN p old ON old.listing_id = cur.listing_id AND old.city = cur.city AND old.snapshot_date = s.prev"""
 
+_KEYWORDS = ", ".join([f"('{w}', 'positive')" for w in PRAISE] + [f"('{w}', 'negative')" for w in COMPLAINTS])
+
+REVIEW_SENTIMENT_KEYWORDS_SQL = f"""
+WITH {_R}, {_L}, k(keyword, sentiment) AS (VALUES {_KEYWORDS}),
+f AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_date NULLS FIRST, source_file) AS rn FROM r),
+h AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC NULLS LAST, source_file DESC) AS rn
+      FROM l WHERE neighbourhood_cleansed IS NOT NULL)
+SELECT h.city, h.neighbourhood_cleansed, k.keyword, k.sentiment, count(*) AS reviews
+FROM f JOIN h ON h.id = f.listing_id AND h.rn = 1 AND f.rn = 1
+JOIN k ON regexp_matches(lower(f.comments), '(^|[^\\pL\\p{{Nd}}])' || k.keyword || '($|[^\\pL\\p{{Nd}}])')
+GROUP BY ALL"""
+
 HOST_CHURN_SQL = f"""
 WITH {_L},
 s AS (SELECT city, snapshot_date, lag(snapshot_date) OVER (PARTITION BY city ORDER BY snapshot_date) AS prev

@@ -56,6 +56,25 @@ def test_hosts_entering_and_leaving(spark):
     ]
 
 
+def test_keywords_are_whole_words_of_first_copies(spark):
+    # Made-up reviews: 1 is edited in a later snapshot, 2 holds words that only look alike.
+    old, new = D(2025, 1, 1), D(2025, 4, 1)
+    rows = [
+        (1, 5, "GREAT, great. Ótimo!", old, "a"),
+        (1, 5, "dirty", new, "b"),
+        (2, 5, "otimo greatest cleané unclean noise2", new, "b"),
+        (3, 5, None, new, "b"),
+        (4, 6, "great", new, "b"),
+    ]
+    reviews = spark.createDataFrame(rows, "id long, listing_id long, comments string, snapshot_date date, source_file string")
+    listings = spark.createDataFrame(
+        [(5, "c", "North", old, "a"), (5, "c", None, new, "b"), (6, "c", None, new, "b")],
+        "id long, city string, neighbourhood_cleansed string, snapshot_date date, source_file string",
+    )
+    got = sorted(tuple(r) for r in history.review_sentiment_keywords(reviews, listings).collect())
+    assert got == [("c", "North", "great", "positive", 1), ("c", "North", "ótimo", "positive", 1)]
+
+
 def test_late_review_small_case(spark):
     # Made-up rows: review 1 is missing from the snapshot of April, review 2 is not.
     reviews = spark.createDataFrame(
