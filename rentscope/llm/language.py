@@ -99,8 +99,8 @@ def learn_languages(
 ) -> LanguageModel:
     """A model from ``text`` and ``lang``.
 
-    It is fitted on a sample of at most ``documents_per_language`` rows of each
-    language, in order of a hash of their text, and ``characters_per_document``
+    It is fitted on a sample of at most ``documents_per_language`` distinct texts of
+    each language, in order of their hash, and ``characters_per_document``
     characters of each, taken at a place that the hash decides.
     """
     place = F.xxhash64("text")
@@ -109,6 +109,8 @@ def learn_languages(
     excerpt = usable.filter(F.length("text") > 0).select(
         "lang", "place", F.substring("text", begin, F.lit(characters_per_document)).alias("text")
     )
+    # Copies of a text share its hash and excerpt, and would crowd out other texts.
+    excerpt = excerpt.distinct()
     order = Window.partitionBy("lang").orderBy("place", "text")
     rows = excerpt.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= documents_per_language).collect()
     samples: dict[str, list[str]] = {}
