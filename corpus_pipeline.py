@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm.contamination import drop_contaminated
-from rentscope.llm.language import UNDETERMINED, identify_language, learn_languages
+from rentscope.llm.language import UNDETERMINED, has_letter, identify_language, learn_languages
 from rentscope.llm.near_dup import near_duplicates
 from rentscope.llm.packing import pack_documents
 from rentscope.llm.queries import documents, vocabulary_path
@@ -20,8 +20,10 @@ from rentscope.llm.secrets import redact_secrets
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose text has a language."""
+    """Keep documents whose text has a language; without labels to learn from, those with a letter."""
     model = learn_languages(docs.select("text", "lang"))
+    if not model.languages:
+        return docs.filter(has_letter())
     return identify_language(docs, model).filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

@@ -169,6 +169,11 @@ def phrase_counts(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, n
     return phrases, symbols
 
 
+def has_letter() -> Column:
+    """Whether ``text`` has a letter; false for null."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``documents`` with ``lang_pred`` and ``score`` added.
 
@@ -200,10 +205,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return undetermined(documents)
     schema = documents.drop("lang_pred", "score").schema.add("lang_pred", "string").add("score", "double")
     found = documents.drop("lang_pred", "score").mapInArrow(identify, schema)
-    lettered: Column = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return found.withColumns(
         {
-            "lang_pred": F.when(lettered, F.col("lang_pred")).otherwise(UNDETERMINED),
-            "score": F.when(lettered, F.col("score")).otherwise(0.0),
+            "lang_pred": F.when(has_letter(), F.col("lang_pred")).otherwise(UNDETERMINED),
+            "score": F.when(has_letter(), F.col("score")).otherwise(0.0),
         }
     )
