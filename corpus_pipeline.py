@@ -28,8 +28,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    others = near_duplicates(docs).filter("NOT kept").select("doc_id")
+    """Keep one document of each group of near duplicates, at a similarity of 0.8 or more."""
+    others = near_duplicates(docs, percent=80).filter("NOT kept").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, one_of_each_group
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -12,3 +12,12 @@ def test_texts_stay_if_no_language_is_labelled(spark):
     found = known_language(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert found.columns == ["doc_id", "text", "lang"]
     assert sorted(r["doc_id"] for r in found.collect()) == [1, 4]
+
+
+def test_one_of_two_texts_with_four_fifths_in_common_stays(spark):
+    first = [f"w{i}" for i in range(200)]
+    # 177 of 215 runs of five words are in both.
+    second = first[:-19] + [f"x{i}" for i in range(19)]
+    rows = [(1, " ".join(first), None), (2, " ".join(second), None)]
+    found = one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert [r["doc_id"] for r in found] == [1]
