@@ -28,9 +28,19 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, at a similarity of 0.8 or more."""
-    others = near_duplicates(docs, percent=80).filter("NOT kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, at a similarity of 0.8 or more.
+
+    It is the row with the smallest id.  Ids may repeat or be null, so rows are
+    grouped by numbers of their own, stored to stay the same in every pass.
+    """
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"), percent=80)
+    members = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(
+        rows.select("row_number", "doc_id", F.xxhash64("text").alias("text_hash")), "row_number"
+    )
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "row_number")
+    first = members.groupBy("component_id").agg(F.min_by("row_number", order).alias("row_number"))
+    return rows.join(first.select("row_number"), "row_number", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

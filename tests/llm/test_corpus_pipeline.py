@@ -21,3 +21,11 @@ def test_one_of_two_texts_with_four_fifths_in_common_stays(spark):
     rows = [(1, " ".join(first), None), (2, " ".join(second), None)]
     found = one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert [r["doc_id"] for r in found] == [1]
+
+
+def test_repeated_and_missing_ids_leave_one_row_of_each_group(spark):
+    copied, other, unique = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, copied), (1, copied), (2, copied), (2, unique), (None, other), (None, other), (None, copied), (3, "short text")]
+    found = one_of_each_group(spark, spark.createDataFrame([(i, t, None) for i, t in rows], SCHEMA), "").collect()
+    kept = sorted(((r["doc_id"], r["text"]) for r in found), key=str)
+    assert kept == sorted([(1, copied), (2, unique), (None, other), (3, "short text")], key=str)
