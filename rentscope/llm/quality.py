@@ -29,8 +29,8 @@ _WORD = r"[^\x20\x09-\x0D]"
 _LEAST_DEVIATION = (0.5, 0.1, 0.5, 0.1, 0.2)
 _SIZE = len(_LEAST_DEVIATION)
 _BINS_PER_DOUBLING = 8
-# The median of the squared distance of normal vectors of this size.
-_USUAL_MEDIAN = 4.35
+# Squared distances below which half and three quarters of normal vectors of this size lie.
+_USUAL_MEDIAN, _USUAL_QUARTILE = 4.35, 6.63
 
 
 def _repeat_words() -> Column:
@@ -160,6 +160,26 @@ def _first_estimates(vectors: DataFrame, least_group: int) -> DataFrame:
     return counted.select("group", center.alias("center"), root.alias("root"))
 
 
+def _tails(distances: DataFrame, most_distance: float) -> DataFrame:
+    """Scale and limit of each group's distances, from the median and upper quartile of all its documents.
+
+    Differences below the least deviations do not count, so distances are never
+    scaled up.  A group whose quartile lies further out than that of normal data
+    has a heavier tail, and its limit lies further out in proportion.
+    """
+
+    def reached(share: float) -> Column:
+        last = F.max(F.when(F.col("before") < share * F.col("total"), F.struct("bin", "before", "n", "total")))
+        place = last["bin"] + (share * last["total"] - last["before"]) / last["n"]
+        return F.pow(F.lit(2.0), place / _BINS_PER_DOUBLING)
+
+    out = _binned(distances).groupBy("group").agg(reached(0.5).alias("median"), reached(0.75).alias("quartile"))
+    scale = F.greatest(F.col("median") / _USUAL_MEDIAN, F.lit(1.0))
+    weight = (F.col("quartile") / F.col("scale") - _USUAL_MEDIAN) / (_USUAL_QUARTILE - _USUAL_MEDIAN)
+    limit = _USUAL_MEDIAN + F.greatest(weight, F.lit(1.0)) * (most_distance - _USUAL_MEDIAN)
+    return out.withColumn("scale", scale).select("group", "scale", limit.alias("limit"))
+
+
 def judge_quality(
     documents: DataFrame,
     *,
@@ -168,7 +188,7 @@ def judge_quality(
     most_repeated_percent: int = 50,
     share: float = 0.75,
     steps: int = 4,
-    most_distance: float = 150.0,
+    most_distance: float = 20.5,
     least_group: int = 100,
 ) -> DataFrame:
     """The statistics of every document, ``base_failed``, ``distance`` and ``kept``.
@@ -177,9 +197,10 @@ def judge_quality(
     than ``most_repeated_percent`` per cent of them in repeated runs.  The others
     are compared within their group of equal ``by`` columns (a null is a value of
     its own).  ``distance`` is the squared Mahalanobis distance to the center of
-    the most concentrated ``share`` of the group, scaled so that its median is that
-    of normal data; documents beyond ``most_distance`` are not kept.  The limit is
-    wide because lengths and repetitions of ordinary texts have heavy tails.  Groups of
+    the most concentrated ``share`` of the group, scaled down where its median is
+    above that of normal data.  Documents beyond ``most_distance``, which one in a
+    thousand normal vectors exceeds, are not kept; in groups with heavier tails
+    than normal data the limit is wider in proportion.  Groups of
     fewer than ``least_group`` documents say too little about what is usual: their
     distance is null and they are kept.  Repeated rows are repeated.
     """
@@ -190,14 +211,12 @@ def judge_quality(
     estimates = stored(_first_estimates(vectors, least_group), "estimates")
     for _ in range(steps):
         estimates = stored(_concentrated(vectors, estimates, share), "estimates")
-    distances = _distances(vectors, estimates)
-    middle = _binned(distances).filter("2 * before < total").groupBy("group").agg(F.max("bin").alias("bin"))
-    scale = middle.select("group", (F.pow(F.lit(2.0), (F.col("bin") + 0.5) / _BINS_PER_DOUBLING) / _USUAL_MEDIAN).alias("scale"))
-    known = stored(estimates.join(scale, "group"), "estimates")
-    usual = counted.filter("base_failed OR n_words = 0").withColumn("distance", F.lit(None).cast("double"))
+    known = stored(estimates.join(_tails(_distances(vectors, estimates), most_distance), "group"), "estimates")
+    unjudged = {"distance": F.lit(None).cast("double"), "limit": F.lit(None).cast("double")}
+    usual = counted.filter("base_failed OR n_words = 0").withColumns(unjudged)
     judged = _distances(vectors.join(known.select("group"), "group", "left_semi"), known)
     judged = judged.withColumn("distance", F.col("distance") / F.col("scale")).drop("x", "scale")
-    small = vectors.join(known.select("group"), "group", "left_anti").drop("x").withColumn("distance", F.lit(None).cast("double"))
+    small = vectors.join(known.select("group"), "group", "left_anti").drop("x").withColumns(unjudged)
     whole = usual.unionByName(judged).unionByName(small)
-    near = F.coalesce(F.col("distance") <= most_distance, F.lit(True))
-    return whole.withColumn("kept", ~F.col("base_failed") & near).drop("group")
+    near = F.coalesce(F.col("distance") <= F.col("limit"), F.lit(True))
+    return whole.withColumn("kept", ~F.col("base_failed") & near).drop("group", "limit")
