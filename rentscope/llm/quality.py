@@ -1,10 +1,11 @@
 """Quality rules: plain limits, and robust multivariate outliers.
 
 Every text gets a vector of transformed statistics.  For each language and
-source, the minimum covariance determinant method estimates what is usual there:
-it looks for the part of the documents whose covariance is smallest, by
-repeatedly keeping the nearest ones and estimating again, so that outliers do not
-hide themselves.  Texts at a large Mahalanobis distance are rejected.
+source, or for a wider group where those have few documents, the minimum
+covariance determinant method estimates what is usual there: it looks for the
+part of the documents whose covariance is smallest, by repeatedly keeping the
+nearest ones and estimating again, so that outliers do not hide themselves.
+Texts at a large Mahalanobis distance are rejected.
 
 All steps are column expressions.  Distances are counted in narrow bins together
 with the sums that means and covariances need, so each step is one aggregation
@@ -150,14 +151,21 @@ def _concentrated(vectors: DataFrame, estimates: DataFrame, share: float) -> Dat
     return out.select("group", F.array(*center).alias("center"), F.array(*root).alias("root"))
 
 
-def _first_estimates(vectors: DataFrame, least_group: int) -> DataFrame:
-    """Medians and interquartile ranges, for groups of ``least_group`` documents or more."""
+def _judges(vectors: DataFrame, least_group: int) -> DataFrame:
+    """For each narrowest group ``own`` the first of its ``groups`` with ``least_group`` documents or more."""
+    counts = stored(vectors.groupBy("groups").agg(F.count("*").alias("n")), "group-sizes")
+    levels = counts.select(F.col("groups")[0].alias("own"), "n", F.posexplode("groups").alias("level", "group"))
+    large = levels.groupBy("group").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_group).select("group")
+    return levels.join(large, "group").groupBy("own").agg(F.min_by("group", "level").alias("group"))
+
+
+def _first_estimates(vectors: DataFrame) -> DataFrame:
+    """Medians and interquartile ranges of each group."""
     quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(_SIZE)]
     center = F.array(*(F.col(f"q{i}")[1] for i in range(_SIZE)))
     spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35, F.lit(d)) for i, d in enumerate(_LEAST_DEVIATION)]
     root = F.array(*(spread[i] if i == j else F.lit(0.0) for i in range(_SIZE) for j in range(_SIZE)))
-    counted = vectors.groupBy("group").agg(F.count("*").alias("n"), *quartiles).filter(F.col("n") >= least_group)
-    return counted.select("group", center.alias("center"), root.alias("root"))
+    return vectors.groupBy("group").agg(*quartiles).select("group", center.alias("center"), root.alias("root"))
 
 
 def _tails(distances: DataFrame, most_distance: float) -> DataFrame:
@@ -200,23 +208,30 @@ def judge_quality(
     the most concentrated ``share`` of the group, scaled down where its median is
     above that of normal data.  Documents beyond ``most_distance``, which one in a
     thousand normal vectors exceeds, are not kept; in groups with heavier tails
-    than normal data the limit is wider in proportion.  Groups of
-    fewer than ``least_group`` documents say too little about what is usual: their
-    distance is null and they are kept.  Repeated rows are repeated.
+    than normal data the limit is wider in proportion.  Groups of fewer than
+    ``least_group`` documents say too little about what is usual, so theirs are
+    compared with all documents that agree on all ``by`` columns but the last, and
+    so on up to all documents.  Only if those are too few as well, distances are
+    null and documents are kept.  Repeated rows are repeated.
     """
-    counted = text_statistics(documents.select("doc_id", "text", F.to_json(F.struct(*by)).alias("group")))
+    # From the narrowest group to all documents; the number tells groups of different width apart.
+    groups = [F.concat(F.lit(f"{n} "), F.to_json(F.struct(*by[:n]))) for n in range(len(by), 0, -1)]
+    counted = text_statistics(documents.select("doc_id", "text", F.array(*groups, F.lit("0")).alias("groups")))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     counted = stored(counted.withColumn("base_failed", failed), "text-statistics")
     vectors = counted.filter("NOT base_failed AND n_words > 0").withColumn("x", F.array(*_vector()))
-    estimates = stored(_first_estimates(vectors, least_group), "estimates")
+    judges = stored(_judges(vectors, least_group), "judges")
+    members = vectors.withColumn("group", F.explode("groups")).join(judges.select("group").distinct(), "group", "left_semi")
+    estimates = stored(_first_estimates(members), "estimates")
     for _ in range(steps):
-        estimates = stored(_concentrated(vectors, estimates, share), "estimates")
-    known = stored(estimates.join(_tails(_distances(vectors, estimates), most_distance), "group"), "estimates")
+        estimates = stored(_concentrated(members, estimates, share), "estimates")
+    known = stored(estimates.join(_tails(_distances(members, estimates), most_distance), "group"), "estimates")
     unjudged = {"distance": F.lit(None).cast("double"), "limit": F.lit(None).cast("double")}
     usual = counted.filter("base_failed OR n_words = 0").withColumns(unjudged)
-    judged = _distances(vectors.join(known.select("group"), "group", "left_semi"), known)
-    judged = judged.withColumn("distance", F.col("distance") / F.col("scale")).drop("x", "scale")
-    small = vectors.join(known.select("group"), "group", "left_anti").drop("x").withColumns(unjudged)
-    whole = usual.unionByName(judged).unionByName(small)
+    vectors = vectors.withColumn("own", F.col("groups")[0])
+    judged = _distances(vectors.join(judges, "own"), known)
+    judged = judged.withColumn("distance", F.col("distance") / F.col("scale")).drop("x", "scale", "own", "group")
+    few = vectors.join(judges, "own", "left_anti").drop("x", "own").withColumns(unjudged)
+    whole = usual.unionByName(judged).unionByName(few)
     near = F.coalesce(F.col("distance") <= F.col("limit"), F.lit(True))
-    return whole.withColumn("kept", ~F.col("base_failed") & near).drop("group", "limit")
+    return whole.withColumn("kept", ~F.col("base_failed") & near).drop("groups", "limit")
