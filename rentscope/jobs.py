@@ -7,15 +7,29 @@ with its published columns.  Nothing is collected; the caller triggers it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import cleaning as clean_ops
-from rentscope.plans import approx, cleaning, flows, history, ingest, market, prices
+from rentscope.plans import (
+    activity,
+    approx,
+    audit,
+    cleaning,
+    comparables,
+    flows,
+    history,
+    ingest,
+    market,
+    price_model,
+    prices,
+    stored_reports,
+)
 from rentscope.sources.raw import read_table
-from rentscope.sources.storage import fresh_location
+from rentscope.sources.storage import fresh_location, shared_root
 
 
 # Listing columns the market analyses read; cleaning only these (plus the
@@ -204,6 +218,16 @@ def occupancy_by_neighbourhood_month(spark: SparkSession, data_dir: str) -> Data
     return history.occupancy_by_neighbourhood_month(listings(spark, data_dir), calendar(spark, data_dir))
 
 
+def listing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.listing_activity(
+        listings(spark, data_dir, ("id", "source_file")), calendar(spark, data_dir), reviews(spark, data_dir)
+    )
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.load_audit(_raw_tables(spark, data_dir))
+
+
 def calendar_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.calendar_duplicates(read_table(spark, data_dir, "calendar_raw"))
 
@@ -307,6 +331,26 @@ def publish_partitioned_tables(
     )
 
 
+def stored_market_reports(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    database: str | None = None,
+    city: str | None = None,
+    snapshot_date: str | None = None,
+) -> DataFrame:
+    """Publish the tables, then run all market analyses on them per city and snapshot.
+
+    Without names, a data folder always has the same database and location, so
+    that a further run reuses them.
+    """
+    place = f"market_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    location = location or f"{shared_root(spark)}/rentscope/{place}"
+    database = database or place
+    flows.publish_partitioned_tables(spark, _raw_tables(spark, data_dir), location, database)
+    return stored_reports.market_reports(spark, database, city=city, snapshot_date=snapshot_date)
+
+
 def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.recover_partitions_report(
         spark, _raw_tables(spark, data_dir), fresh_location(spark, "recover"), _database()
@@ -349,6 +393,16 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_outliers(calendar(spark, data_dir))
 
 
+def price_comparables(spark: SparkSession, data_dir: str, radius_km: float = 2.0) -> DataFrame:
+    columns = ("id", "room_type", "accommodates", "latitude", "longitude", "price", "source_file")
+    return comparables.price_comparables(listings(spark, data_dir, columns), radius_km=radius_km)
+
+
+def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("id", "price", "source_file", *price_model.FEATURES)
+    return price_model.listing_price_model(listings(spark, data_dir, columns))
+
+
 def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_forecast(listings(spark, data_dir), calendar(spark, data_dir))
 

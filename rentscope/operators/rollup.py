@@ -21,20 +21,23 @@ ROLLUP_COLUMNS = (
 )
 
 
-def listing_price_rollup(calendar: DataFrame) -> DataFrame:
-    """One row per listing with at least one priced calendar row.
+def listing_price_rollup(calendar: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per listing (within each group ``per``) with at least one priced calendar row.
 
     ``priced_*`` cover rows with a price (zero and negatives included),
     ``positive_*`` rows with a price above zero; ``positive_days`` is 0 and the
-    other positive columns NULL when there are none.
+    other positive columns NULL when there are none.  A table that is a roll-up
+    already is returned as it is.
     """
+    if "priced_days" in calendar.columns:
+        return calendar
     price = F.col("price")
     positive = F.when(price > 0, price)
     # Rows without a price are aggregated too (they add nothing) instead of
     # being filtered first: a filter on the parsed price would be pushed
     # below the projection and parse every price twice.
     return (
-        calendar.groupBy("listing_id")
+        calendar.groupBy(*per, "listing_id")
         .agg(
             F.count(price).alias("priced_days"),
             F.sum(price).alias("priced_sum"),
@@ -49,20 +52,23 @@ def listing_price_rollup(calendar: DataFrame) -> DataFrame:
     )
 
 
-def join_priced_days(listings: DataFrame, rollup: DataFrame, *, positive: bool) -> DataFrame:
+def join_priced_days(
+    listings: DataFrame, rollup: DataFrame, *, positive: bool, per: tuple[str, ...] = ()
+) -> DataFrame:
     """Listing rows joined to their roll-up as ``days``, ``price_sum``,
     ``price_min``, ``price_max``: positive prices only, or every set price.
 
     Listings without a qualifying day drop out, as in the inner join of
-    listings with calendar rows.  The join is on the id only; the optimiser
+    listings with calendar rows.  The join is on the id and the columns ``per`` only; the optimiser
     picks the strategy (a broadcast only when runtime statistics allow it).
     """
     kind = "positive" if positive else "priced"
     side = rollup.filter(F.col(f"{kind}_days") > 0).select(
+        *per,
         F.col("listing_id").alias("id"),
         F.col(f"{kind}_days").alias("days"),
         F.col(f"{kind}_sum").alias("price_sum"),
         F.col(f"{kind}_min").alias("price_min"),
         F.col(f"{kind}_max").alias("price_max"),
     )
-    return listings.join(side, "id")
+    return listings.join(side, [*per, "id"])

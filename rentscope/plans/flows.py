@@ -180,16 +180,20 @@ def quoted_csv_export(spark: SparkSession, reviews_raw: DataFrame, location: str
 
 
 def _missing_files(manifest: DataFrame, landed: DataFrame) -> DataFrame:
-    """Required files of each city's newest manifest snapshot with no landed
-    file of that city, snapshot and dataset."""
-    listed = manifest.filter(F.col("city").isNotNull())
-    newest = listed.groupBy("city").agg(F.max("snapshot").alias("snapshot"))
+    """Required files of each city's newest snapshot with no landed file of that
+    city, snapshot and dataset.
+
+    The newest snapshot is the latest that the manifest or a landed file names;
+    files are expected only if the manifest lists that snapshot for the city."""
+    listed = manifest.select("city", F.col("snapshot").try_cast("date").alias("snapshot_date")).dropna()
+    known = listed.unionByName(landed.select("city", "snapshot_date"))
+    newest = known.groupBy("city").agg(F.max("snapshot_date").alias("snapshot_date"))
     required = F.array(*[F.lit(f) for f in ingest.REQUIRED_FILES])
-    expected = newest.select(
-        "city",
-        F.to_date("snapshot", "yyyy-MM-dd").alias("snapshot_date"),
-        F.explode(required).alias("file"),
-    ).withColumn("dataset", route_dataset(F.col("file")))
+    expected = (
+        newest.join(listed, ["city", "snapshot_date"], "left_semi")
+        .withColumn("file", F.explode(required))
+        .withColumn("dataset", route_dataset(F.col("file")))
+    )
     present = landed.select("city", "snapshot_date", "dataset").distinct()
     return expected.join(present, ["city", "snapshot_date", "dataset"], "left_anti").select(
         F.lit(None).cast("string").alias("path"),

@@ -29,6 +29,14 @@ def snapshot_pairs(df: DataFrame) -> DataFrame:
     return snaps.withColumn("previous_snapshot", F.lag("snapshot_date").over(order))
 
 
+def with_newest(listings: DataFrame) -> DataFrame:
+    """Each listing once per city and snapshot, with ``newest``: whether its
+    snapshot is the city's latest.  Rows outside any snapshot are left out."""
+    latest = listings.groupBy("city").agg(F.max("snapshot_date").alias("_latest"))
+    once = listings.dropDuplicates(["city", "snapshot_date", "id"])
+    return once.join(latest, "city").withColumn("newest", F.col("snapshot_date") == F.col("_latest")).drop("_latest")
+
+
 def listing_churn(listings: DataFrame) -> DataFrame:
     """Listings added, removed and kept between consecutive snapshots of each city."""
     ids = listings.select("city", "snapshot_date", "id").filter(F.col("id").isNotNull()).distinct()

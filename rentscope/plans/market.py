@@ -7,13 +7,19 @@ from decimal sums and rounded half up to two places.  ``total_listings`` is a
 distinct count of listing ids.  Top-k reports break ties on their group keys
 so that results are deterministic.
 
+By default each analysis covers all rows it is given.  With ``per``, columns
+that all its tables have (such as ``city`` and ``snapshot_date``), it runs within
+every group of them in the same pass: tables are joined on these columns too,
+and the result starts with them and ends with each row's ``position`` in its
+group.  ``calendar`` may be a calendar or its ``listing_price_rollup``.
+
 Each function has a DuckDB statement beside it (``*_SQL``) computing the same
 result over the raw tables with a direct join; the test-suite compares both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope import sql
@@ -25,6 +31,16 @@ _C = f"c AS ({sql.CLEAN_CALENDAR})"
 _R = f"r AS ({sql.CLEAN_REVIEWS})"
 
 
+def _first(rows: DataFrame, order: list[Column | str], limit: int | None, per: tuple[str, ...]) -> DataFrame:
+    """The first ``limit`` rows in ``order``, of all rows or of each group ``per``."""
+    if not per:
+        ordered = rows.orderBy(*order)
+        return ordered if limit is None else ordered.limit(limit)
+    position = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+    ranked = rows.withColumn("position", position)
+    return ranked if limit is None else ranked.filter(F.col("position") <= limit)
+
+
 def _day_weighted(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.sum("price_sum").alias("total"),
@@ -34,23 +50,22 @@ def _day_weighted(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def price_by_room_and_neighbourhood(
-    listings: DataFrame, calendar: DataFrame, *, limit: int = 50
+    listings: DataFrame, calendar: DataFrame, *, limit: int = 50, per: tuple[str, ...] = ()
 ) -> DataFrame:
     """Mean positive calendar price and distinct listings per room type and
     neighbourhood, the ``limit`` priciest groups."""
     keyed = listings.filter(
         F.col("room_type").isNotNull() & F.col("neighbourhood_cleansed").isNotNull()
-    ).select("id", "room_type", "neighbourhood_cleansed")
-    rows = join_priced_days(keyed, listing_price_rollup(calendar), positive=True)
-    out = _day_weighted(rows, ["room_type", "neighbourhood_cleansed"]).select(
+    ).select(*per, "id", "room_type", "neighbourhood_cleansed")
+    rows = join_priced_days(keyed, listing_price_rollup(calendar, per), positive=True, per=per)
+    out = _day_weighted(rows, [*per, "room_type", "neighbourhood_cleansed"]).select(
+        *per,
         "room_type",
         "neighbourhood_cleansed",
         mean_half_up(F.col("total"), F.col("days")).alias("avg_price"),
         "total_listings",
     )
-    return out.orderBy(
-        F.col("avg_price").desc(), "room_type", "neighbourhood_cleansed"
-    ).limit(limit)
+    return _first(out, [F.col("avg_price").desc(), "room_type", "neighbourhood_cleansed"], limit, per)
 
 
 PRICE_BY_ROOM_AND_NEIGHBOURHOOD_SQL = f"""
@@ -65,20 +80,23 @@ ORDER BY avg_price DESC, l.room_type, l.neighbourhood_cleansed
 LIMIT 50"""
 
 
-def daily_availability(calendar: DataFrame, *, limit: int | None = 30) -> DataFrame:
+def daily_availability(
+    calendar: DataFrame, *, limit: int | None = 30, per: tuple[str, ...] = ()
+) -> DataFrame:
     """Rows, available rows and percent available per calendar date, earliest
     ``limit`` dates (all dates when ``limit`` is None).  Rows of unknown
     availability count in the denominator."""
     # Grouping first and dropping the NULL date afterwards keeps the date
     # parse from being evaluated twice (once in a pushed-down filter).
     out = (
-        calendar.groupBy("calendar_date")
+        calendar.groupBy(*per, "calendar_date")
         .agg(
             F.count(F.lit(1)).alias("total_listings"),
             F.count_if(F.col("available")).alias("available_listings"),
         )
         .filter(F.col("calendar_date").isNotNull())
         .select(
+            *per,
             "calendar_date",
             "total_listings",
             "available_listings",
@@ -86,9 +104,8 @@ def daily_availability(calendar: DataFrame, *, limit: int | None = 30) -> DataFr
                 "pct_available"
             ),
         )
-        .orderBy("calendar_date")
     )
-    return out.limit(limit) if limit is not None else out
+    return _first(out, ["calendar_date"], limit, per)
 
 
 DAILY_AVAILABILITY_SQL = f"""
@@ -101,7 +118,7 @@ GROUP BY calendar_date ORDER BY calendar_date LIMIT 30"""
 
 
 def most_reviewed_listings(
-    listings: DataFrame, calendar: DataFrame, reviews: DataFrame, *, limit: int = 10
+    listings: DataFrame, calendar: DataFrame, reviews: DataFrame, *, limit: int = 10, per: tuple[str, ...] = ()
 ) -> DataFrame:
     """Top listings by review count as the chained join counts it.
 
@@ -110,25 +127,24 @@ def most_reviewed_listings(
     (id, name) group: deliberately inflated, kept for comparability.  It is
     computed as that product from three roll-ups, never by expanding rows.
     """
-    groups = listings.groupBy("id", "name").agg(F.count(F.lit(1)).alias("listing_rows"))
+    groups = listings.groupBy(*per, "id", "name").agg(F.count(F.lit(1)).alias("listing_rows"))
     per_listing = (
         reviews.filter(F.col("id").isNotNull())
-        .groupBy("listing_id")
+        .groupBy(*per, "listing_id")
         .agg(F.count("id").alias("review_rows"))
         .withColumnRenamed("listing_id", "id")
     )
-    rows = join_priced_days(groups, listing_price_rollup(calendar), positive=False).join(
-        per_listing, "id"
+    rows = join_priced_days(groups, listing_price_rollup(calendar, per), positive=False, per=per).join(
+        per_listing, [*per, "id"]
     )
     out = rows.select(
+        *per,
         "id",
         "name",
         (F.col("listing_rows") * F.col("review_rows") * F.col("days")).alias("num_reviews"),
         mean_half_up(F.col("price_sum"), F.col("days")).alias("avg_price"),
     ).filter(F.col("num_reviews") > 0)
-    return out.orderBy(
-        F.col("num_reviews").desc(), "id", F.col("name").asc_nulls_last()
-    ).limit(limit)
+    return _first(out, [F.col("num_reviews").desc(), "id", F.col("name").asc_nulls_last()], limit, per)
 
 
 MOST_REVIEWED_LISTINGS_SQL = f"""
@@ -141,20 +157,21 @@ GROUP BY l.id, l.name HAVING count(r.id) > 0
 ORDER BY num_reviews DESC, l.id, l.name NULLS LAST LIMIT 10"""
 
 
-def top_reviewers(reviews: DataFrame, *, limit: int = 5) -> DataFrame:
+def top_reviewers(
+    reviews: DataFrame, *, limit: int = 5, per: tuple[str, ...] = ()
+) -> DataFrame:
     """The most active reviewers: review rows, first and last review date."""
     out = (
         reviews.filter(F.col("reviewer_id").isNotNull() & F.col("review_date").isNotNull())
-        .groupBy("reviewer_id", "reviewer_name")
+        .groupBy(*per, "reviewer_id", "reviewer_name")
         .agg(
             F.count(F.lit(1)).alias("num_reviews"),
             F.min("review_date").alias("first_review"),
             F.max("review_date").alias("last_review"),
         )
     )
-    return out.orderBy(
-        F.col("num_reviews").desc(), "reviewer_id", F.col("reviewer_name").asc_nulls_last()
-    ).limit(limit)
+    order = [F.col("num_reviews").desc(), "reviewer_id", F.col("reviewer_name").asc_nulls_last()]
+    return _first(out, order, limit, per)
 
 
 TOP_REVIEWERS_SQL = f"""
@@ -166,18 +183,18 @@ GROUP BY reviewer_id, reviewer_name
 ORDER BY num_reviews DESC, reviewer_id, reviewer_name NULLS LAST LIMIT 5"""
 
 
-def property_mix(listings: DataFrame, *, limit: int = 50) -> DataFrame:
+def property_mix(
+    listings: DataFrame, *, limit: int = 50, per: tuple[str, ...] = ()
+) -> DataFrame:
     """Distinct listings per neighbourhood and property type, top ``limit``."""
     out = (
         listings.filter(
             F.col("neighbourhood_cleansed").isNotNull() & F.col("property_type").isNotNull()
         )
-        .groupBy("neighbourhood_cleansed", "property_type")
+        .groupBy(*per, "neighbourhood_cleansed", "property_type")
         .agg(F.count_distinct("id").alias("total_listings"))
     )
-    return out.orderBy(
-        F.col("total_listings").desc(), "neighbourhood_cleansed", "property_type"
-    ).limit(limit)
+    return _first(out, [F.col("total_listings").desc(), "neighbourhood_cleansed", "property_type"], limit, per)
 
 
 PROPERTY_MIX_SQL = f"""
@@ -188,20 +205,21 @@ GROUP BY neighbourhood_cleansed, property_type
 ORDER BY total_listings DESC, neighbourhood_cleansed, property_type LIMIT 50"""
 
 
-def price_by_capacity(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+def price_by_capacity(listings: DataFrame, calendar: DataFrame, *, per: tuple[str, ...] = ()) -> DataFrame:
     """Mean positive calendar price and distinct listings per guest capacity
     and room type, every group, priciest first."""
     keyed = listings.filter(
         F.col("accommodates").isNotNull() & F.col("room_type").isNotNull()
-    ).select("id", F.col("accommodates").cast("int").alias("accommodates_num"), "room_type")
-    rows = join_priced_days(keyed, listing_price_rollup(calendar), positive=True)
-    out = _day_weighted(rows, ["accommodates_num", "room_type"]).select(
+    ).select(*per, "id", F.col("accommodates").cast("int").alias("accommodates_num"), "room_type")
+    rows = join_priced_days(keyed, listing_price_rollup(calendar, per), positive=True, per=per)
+    out = _day_weighted(rows, [*per, "accommodates_num", "room_type"]).select(
+        *per,
         "accommodates_num",
         "room_type",
         mean_half_up(F.col("total"), F.col("days")).alias("avg_price"),
         "total_listings",
     )
-    return out.orderBy(F.col("avg_price").desc(), "accommodates_num", "room_type")
+    return _first(out, [F.col("avg_price").desc(), "accommodates_num", "room_type"], None, per)
 
 
 PRICE_BY_CAPACITY_SQL = f"""
@@ -215,23 +233,24 @@ GROUP BY 1, 2 ORDER BY avg_price DESC, accommodates_num, room_type"""
 
 
 def least_reviewed_listings(
-    listings: DataFrame, calendar: DataFrame, *, limit: int = 20
+    listings: DataFrame, calendar: DataFrame, *, limit: int = 20, per: tuple[str, ...] = ()
 ) -> DataFrame:
     """Listings with the fewest reported reviews (the listing's own count),
     with their mean calendar price over priced days (zero included)."""
     groups = (
         listings.filter(F.col("number_of_reviews").isNotNull() & F.col("name").isNotNull())
-        .select("id", "name", F.col("number_of_reviews").cast("int").alias("total_reviews"))
+        .select(*per, "id", "name", F.col("number_of_reviews").cast("int").alias("total_reviews"))
         .distinct()
     )
-    rows = join_priced_days(groups, listing_price_rollup(calendar), positive=False)
+    rows = join_priced_days(groups, listing_price_rollup(calendar, per), positive=False, per=per)
     out = rows.select(
+        *per,
         "id",
         "name",
         "total_reviews",
         mean_half_up(F.col("price_sum"), F.col("days")).alias("avg_price"),
     )
-    return out.orderBy("total_reviews", "id", "name").limit(limit)
+    return _first(out, ["total_reviews", "id", "name"], limit, per)
 
 
 LEAST_REVIEWED_LISTINGS_SQL = f"""
@@ -244,19 +263,22 @@ GROUP BY l.id, l.name, l.number_of_reviews
 ORDER BY total_reviews, l.id, l.name LIMIT 20"""
 
 
-def multi_listing_hosts(listings: DataFrame, calendar: DataFrame, *, limit: int = 10) -> DataFrame:
+def multi_listing_hosts(
+    listings: DataFrame, calendar: DataFrame, *, limit: int = 10, per: tuple[str, ...] = ()
+) -> DataFrame:
     """Hosts with more than one listing: mean positive calendar price, listing
     count and mean rating weighted by priced days, best rated first."""
     keyed = listings.filter(F.col("host_id").isNotNull()).select(
+        *per,
         "id",
         "host_id",
         "host_name",
         F.col("review_scores_rating").cast("decimal(16,6)").alias("rating"),
     )
-    rows = join_priced_days(keyed, listing_price_rollup(calendar), positive=True)
+    rows = join_priced_days(keyed, listing_price_rollup(calendar, per), positive=True, per=per)
     rated_days = F.when(F.col("rating").isNotNull(), F.col("days"))
     out = (
-        rows.groupBy("host_id", "host_name")
+        rows.groupBy(*per, "host_id", "host_name")
         .agg(
             F.sum("price_sum").alias("total"),
             F.sum("days").alias("days"),
@@ -266,6 +288,7 @@ def multi_listing_hosts(listings: DataFrame, calendar: DataFrame, *, limit: int
         )
         .filter(F.col("total_listings") > 1)
         .select(
+            *per,
             "host_id",
             "host_name",
             mean_half_up(F.col("total"), F.col("days")).alias("avg_price_per_host"),
@@ -273,9 +296,8 @@ def multi_listing_hosts(listings: DataFrame, calendar: DataFrame, *, limit: int
             mean_half_up(F.col("rating_total"), F.col("rated_days"), scale=6).alias("avg_rating"),
         )
     )
-    return out.orderBy(
-        F.col("avg_rating").desc_nulls_last(), "host_id", F.col("host_name").asc_nulls_last()
-    ).limit(limit)
+    order = [F.col("avg_rating").desc_nulls_last(), "host_id", F.col("host_name").asc_nulls_last()]
+    return _first(out, order, limit, per)
 
 
 MULTI_LISTING_HOSTS_SQL = f"""
@@ -292,16 +314,18 @@ GROUP BY l.host_id, l.host_name HAVING count(DISTINCT l.id) > 1
 ORDER BY avg_rating DESC NULLS LAST, l.host_id, l.host_name NULLS LAST LIMIT 10"""
 
 
-def market_overview(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+def market_overview(listings: DataFrame, calendar: DataFrame, *, per: tuple[str, ...] = ()) -> DataFrame:
     """One-row summary over listings with a priced day: distinct listings,
     mean, minimum and maximum calendar price, distinct room types,
-    neighbourhoods and hosts."""
+    neighbourhoods and hosts.  With ``per``, groups without a priced day have no
+    row."""
     rows = join_priced_days(
-        listings.select("id", "room_type", "neighbourhood_cleansed", "host_id"),
-        listing_price_rollup(calendar),
+        listings.select(*per, "id", "room_type", "neighbourhood_cleansed", "host_id"),
+        listing_price_rollup(calendar, per),
         positive=False,
+        per=per,
     )
-    return rows.agg(
+    return rows.groupBy(*per).agg(
         F.count_distinct("id").alias("total_listings"),
         mean_half_up(F.sum("price_sum"), F.sum("days")).alias("avg_price"),
         round_half_up(F.min("price_min")).alias("min_price"),
@@ -324,16 +348,16 @@ FROM l JOIN c ON l.id = c.listing_id WHERE c.price IS NOT NULL"""
 
 
 def priciest_neighbourhoods(
-    listings: DataFrame, calendar: DataFrame, *, min_listings: int = 5, limit: int = 20
+    listings: DataFrame, calendar: DataFrame, *, min_listings: int = 5, limit: int = 20, per: tuple[str, ...] = ()
 ) -> DataFrame:
     """Neighbourhoods with at least ``min_listings`` listings by mean positive
     calendar price, with the price range."""
     keyed = listings.filter(F.col("neighbourhood_cleansed").isNotNull()).select(
-        "id", "neighbourhood_cleansed"
+        *per, "id", "neighbourhood_cleansed"
     )
-    rows = join_priced_days(keyed, listing_price_rollup(calendar), positive=True)
+    rows = join_priced_days(keyed, listing_price_rollup(calendar, per), positive=True, per=per)
     out = (
-        rows.groupBy("neighbourhood_cleansed")
+        rows.groupBy(*per, "neighbourhood_cleansed")
         .agg(
             F.count_distinct("id").alias("total_listings"),
             F.sum("price_sum").alias("total"),
@@ -343,6 +367,7 @@ def priciest_neighbourhoods(
         )
         .filter(F.col("total_listings") >= min_listings)
         .select(
+            *per,
             "neighbourhood_cleansed",
             "total_listings",
             mean_half_up(F.col("total"), F.col("days")).alias("avg_price"),
@@ -350,7 +375,7 @@ def priciest_neighbourhoods(
             round_half_up(F.col("high")).alias("max_price"),
         )
     )
-    return out.orderBy(F.col("avg_price").desc(), "neighbourhood_cleansed").limit(limit)
+    return _first(out, [F.col("avg_price").desc(), "neighbourhood_cleansed"], limit, per)
 
 
 PRICIEST_NEIGHBOURHOODS_SQL = f"""
@@ -364,15 +389,16 @@ GROUP BY l.neighbourhood_cleansed HAVING count(DISTINCT l.id) >= 5
 ORDER BY avg_price DESC, l.neighbourhood_cleansed LIMIT 20"""
 
 
-def monthly_reviews(reviews: DataFrame, *, limit: int | None = 24) -> DataFrame:
+def monthly_reviews(
+    reviews: DataFrame, *, limit: int | None = 24, per: tuple[str, ...] = ()
+) -> DataFrame:
     """Review rows per month of the review date, latest ``limit`` months."""
     out = (
-        reviews.groupBy(F.date_format("review_date", "yyyy-MM").alias("review_month"))
+        reviews.groupBy(*per, F.date_format("review_date", "yyyy-MM").alias("review_month"))
         .agg(F.count(F.lit(1)).alias("total_reviews"))
         .filter(F.col("review_month").isNotNull())
-        .orderBy(F.col("review_month").desc())
     )
-    return out.limit(limit) if limit is not None else out
+    return _first(out, [F.col("review_month").desc()], limit, per)
 
 
 MONTHLY_REVIEWS_SQL = f"""

@@ -8,6 +8,8 @@ fresh sub-folder so concurrent or repeated runs never overwrite each other.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +27,18 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for table ``name``."""
     return f"{shared_root(spark)}/rentscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder under the shared root that is deleted when the block ends.
+
+    For tables that only the steps inside the block read: whatever the block
+    returns must be stored elsewhere.
+    """
+    location = fresh_location(spark, name)
+    try:
+        yield location
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(location)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -158,6 +158,23 @@ def test_curate_batch_statuses(spark, crafted, tmp_path):
     assert stored.count() == 2
 
 
+def test_missing_files_of_the_newest_snapshot_only(spark):
+    # Made-up cities: the newest snapshot of "a" is listed without a city, that of "b" is listed.
+    manifest = spark.createDataFrame(
+        [("2025-03-15", "a"), ("2025-06-15", None), ("2025-03-15", "b"), ("2025-06-15", "b"), ("2025-06-15", "c")],
+        "snapshot string, city string",
+    )
+    old, new = dt.date(2025, 3, 15), dt.date(2025, 6, 15)
+    landed = spark.createDataFrame(
+        [("a", new, "listings"), ("b", new, "reviews"), ("b", old, "calendar"), (None, None, "other")],
+        "city string, snapshot_date date, dataset string",
+    )
+    missing = {(r.city, r.snapshot_date, r.dataset) for r in flows._missing_files(manifest, landed).collect()}
+    assert missing == {("b", new, "listings"), ("b", new, "calendar")} | {
+        ("c", new, d) for d in ("listings", "calendar", "reviews")
+    }
+
+
 def test_header_check_of_an_empty_file(spark):
     landing = _landing(spark, [("p/q_2025-01-01_reviews.csv", b"")])
     (row,) = ingest.header_check(landing).collect()
