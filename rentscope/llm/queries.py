@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm.contamination import benchmark_overlap, is_contaminated
+from rentscope.llm.infill import fill_in_middle, restored_text
 from rentscope.llm.language import identify_language, learn_languages
 from rentscope.llm.licenses import find_licenses
 from rentscope.llm.near_dup import near_duplicates
@@ -23,6 +24,7 @@ from rentscope.llm.packing import pack_documents
 from rentscope.llm.quality import judge_quality
 from rentscope.llm.repeats import remove_repeats
 from rentscope.llm.secrets import with_secrets
+from rentscope.llm.simhash import simhash_duplicates
 from rentscope.llm.token_count import token_counts
 from rentscope.llm.token_store import read_tokens, write_tokens
 
@@ -134,3 +136,23 @@ def text_token_totals(spark: SparkSession, data_dir: str, path: str | None = Non
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     counted = token_counts(documents(spark, data_dir), vocabulary_path(path))
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of those that nearly agree with it."""
+    found = simhash_duplicates(documents(spark, data_dir))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document was rearranged, with digests of the example and of the text restored from it."""
+    restored = restored_text(F.col("output"), F.col("form"))
+    return fill_in_middle(documents(spark, data_dir)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
