@@ -29,6 +29,12 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/rentscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder that ``fresh_location`` named and this session filled."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(location)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     """A new folder under the shared root that is deleted when the block ends.
@@ -40,5 +46,4 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield location
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(location)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        delete_folder(spark, location)
