@@ -29,6 +29,8 @@ _OTHER, _LETTER, _NUMBER, _SPACE = 0, 1, 2, 3
 _CONTROL_SPACES = "\t\n\v\f\r\x85"
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _VALUE = alphabet(b"", lower=False).value
+# Text cut at a time; for a moment each byte takes some ten times its size.
+_SLICE_BYTES = 1 << 19
 
 
 @lru_cache(maxsize=1)
@@ -110,7 +112,7 @@ def _special_spans(data: bytes, specials: dict[bytes, int]) -> list[tuple[int, i
 def pieces(column: pa.Array | pa.ChunkedArray, specials: dict[bytes, int]) -> Iterator[Pieces]:
     """The pieces of all texts of ``column``, a bounded slice of it at a time."""
     data, offsets = buffers(column)
-    for first, last in parts(offsets):
+    for first, last in parts(offsets, _SLICE_BYTES):
         low, high = offsets[first], offsets[last]
         own, at = data[low:high], offsets[first : last + 1] - low
         edges = np.unique(at)

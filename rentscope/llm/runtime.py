@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.sources.storage import fresh_location
+from rentscope.sources.storage import delete_folder, fresh_location
 
 _shipped: set[str] = set()
+# Tables written inside the innermost open block of ``temporary_tables``.
+_written: list[list[str]] = []
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -36,5 +40,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     several branches share one pass.
     """
     location = fresh_location(df.sparkSession, name)
+    if _written:
+        _written[-1].append(location)
     df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes inside the block when it ends.
+
+    Results that are still needed then must have been written by other means.
+    """
+    _written.append([])
+    try:
+        yield
+    finally:
+        for location in _written.pop():
+            delete_folder(spark, location)

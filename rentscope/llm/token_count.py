@@ -17,7 +17,8 @@ entry states meet after a few bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,11 +30,21 @@ from rentscope.llm.pieces import pieces, vocabulary
 from rentscope.llm.runtime import ship_package
 
 _CHUNK = 48
-_MAX_STATES = 1 << 17
-_MAX_PAIRS = 500_000
-_UNKNOWN = -1
-_NO_CHANGE = -(1 << 15)
-_NOWHERE = (0, None, False)
+# When a text begins with more states or pairs than these, all are forgotten.
+# With the tables, a process keeps about 100 MB.
+_MAX_STATES = 100_000
+_MAX_PAIRS = 200_000
+_CAPACITY = 1 << 17
+# Table entries are shifted, so that fresh memory, which is 0, means not compiled.
+_CHANGE_SHIFT = 1 << 14
+_NOWHERE = (0, 0, False)
+
+
+_PLACE = struct.Struct("=iih")
+
+
+def _packed(places: list[tuple[int, int, int]]) -> bytes:
+    return b"".join(_PLACE.pack(*place) for place in places)
 
 
 class Transducer:
@@ -45,8 +56,10 @@ class Transducer:
         # The tree of all token spellings: from a place and a byte to the next
         # place, the token that ends there, and whether longer ones go on.
         places: dict[int, int] = {}
-        ends: dict[int, bytes] = {}
+        ends: dict[int, int] = {}
         grows: set[int] = set()
+        # Tokens by number; 0 stands for none.
+        self.spelling = [b""]
         for token in self.tokens:
             if self.merged(token) != [token]:
                 continue
@@ -54,20 +67,24 @@ class Transducer:
             for byte in token:
                 grows.add(place)
                 place = places.setdefault(place << 8 | byte, len(places) + 1)
-            ends[place] = token
-        self.tree = {key: (to, ends.get(to), to in grows) for key, to in places.items()}
-        self.apart: dict[tuple[bytes, bytes], bool] = {}
+            ends[place] = len(self.spelling)
+            self.spelling.append(token)
+        self.tree = {key: (to, ends.get(to, 0), to in grows) for key, to in places.items()}
+        self.apart: dict[int, bool] = {}
         self.reset()
 
     def reset(self) -> None:
         """Forget all states but the first."""
         # A state: places where tokens may be growing, as (place in the tree,
-        # last token before it, tokens up to it less the tokens of the prefix).
-        self.states: list[tuple] = [((0, b"", 0),)]
+        # last token before it, tokens up to it less the tokens of the prefix),
+        # packed into bytes.
+        self.states: list[bytes] = [_packed([(0, 0, 0)])]
         self.number = {self.states[0]: 0}
-        self.column = np.full(256, -1, dtype=np.int64)
-        self.target = np.full((1024, 64), _UNKNOWN, dtype=np.int32)
-        self.change = np.full((1024, 64), _NO_CHANGE, dtype=np.int16)
+        # By byte and state.  Bytes get their rows when they first occur, and rows
+        # that are not in use yet take no memory.
+        self.row = np.full(256, -1, dtype=np.int64)
+        self.target = np.zeros((256, _CAPACITY), dtype=np.int32)
+        self.change = np.zeros((256, _CAPACITY), dtype=np.int16)
 
     def merged(self, text: bytes) -> list[bytes]:
         """The tokens of a short byte string, by merging in order of priority."""
@@ -87,58 +104,52 @@ class Transducer:
             parts = out
         return parts
 
-    def stays_apart(self, left: bytes, right: bytes) -> bool:
-        known = self.apart.get((left, right))
+    def stays_apart(self, left: int, right: int) -> bool:
+        pair = left << 32 | right
+        known = self.apart.get(pair)
         if known is None:
-            known = not left or self.merged(left + right) == [left, right]
-            self.apart[left, right] = known
+            a, b = self.spelling[left], self.spelling[right]
+            known = not left or self.merged(a + b) == [a, b]
+            self.apart[pair] = known
         return known
 
-    def _last_token(self, state: int, byte: int) -> tuple[bytes, int]:
+    def _last_token(self, state: int, byte: int) -> tuple[int, int]:
         """The token that ends after reading ``byte`` in ``state``, and the change of the count."""
-        for place, last, count in self.states[state]:
+        for place, last, count in _PLACE.iter_unpack(self.states[state]):
             _, ended, _ = self.tree.get(place << 8 | byte, _NOWHERE)
-            if ended is not None and self.stays_apart(last, ended):
+            if ended and self.stays_apart(last, ended):
                 return ended, count + 1
         raise ValueError(f"no token for byte {byte}")
 
     def _compile_change(self, state: int, byte: int) -> None:
-        self.change[state, self.column[byte]] = self._last_token(state, byte)[1]
+        self.change[self.row[byte], state] = self._last_token(state, byte)[1] + _CHANGE_SHIFT
 
     def _compile_target(self, state: int, byte: int) -> None:
         token, change = self._last_token(state, byte)
         following = [(0, token, 0)]
-        for place, last, count in self.states[state]:
+        for place, last, count in _PLACE.iter_unpack(self.states[state]):
             after, _, grows = self.tree.get(place << 8 | byte, _NOWHERE)
             if grows:
                 following.append((after, last, count - change))
-        following = tuple(following)
-        number = self.number.setdefault(following, len(self.states))
+        packed = _packed(following)
+        number = self.number.setdefault(packed, len(self.states))
         if number == len(self.states):
-            self.states.append(following)
-            if number >= len(self.target):
-                self.target = np.concatenate((self.target, np.full_like(self.target, _UNKNOWN)))
-                self.change = np.concatenate((self.change, np.full_like(self.change, _NO_CHANGE)))
-        self.target[state, self.column[byte]] = number
-
-    def _columns(self, data: np.ndarray) -> np.ndarray:
-        fresh = np.setdiff1d(np.unique(data), np.flatnonzero(self.column >= 0))
-        self.column[fresh] = self.column.max() + 1 + np.arange(len(fresh))
-        while self.column.max() >= self.target.shape[1]:
-            self.target = np.concatenate((self.target, np.full_like(self.target, _UNKNOWN)), axis=1)
-            self.change = np.concatenate((self.change, np.full_like(self.change, _NO_CHANGE)), axis=1)
-        return self.column[data]
-
-    def _looked_up(self, table, unknown, compile_one, now, column, data, at) -> np.ndarray:
-        found = getattr(self, table)[now, column]
-        missing = np.flatnonzero(found == unknown)
+            self.states.append(packed)
+            if number >= self.target.shape[1]:
+                self.target = np.concatenate((self.target, np.zeros_like(self.target)), axis=1)
+                self.change = np.concatenate((self.change, np.zeros_like(self.change)), axis=1)
+        self.target[self.row[byte], state] = number + 1
+
+    def _looked_up(self, table: str, compile_one: Callable[[int, int], None], now: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        found = getattr(self, table)[self.row[byte], now]
+        missing = np.flatnonzero(found == 0)
         if len(missing):
-            for pair in np.unique(now[missing] << 8 | data[at[missing]]).tolist():
+            for pair in np.unique(now[missing] << 8 | byte[missing]).tolist():
                 compile_one(pair >> 8, pair & 255)
-            found = getattr(self, table)[now, column]
+            found = getattr(self, table)[self.row[byte], now]
         return found
 
-    def _run(self, data, columns, start, length, state) -> tuple[np.ndarray, np.ndarray]:
+    def _run(self, data, start, length, state) -> tuple[np.ndarray, np.ndarray]:
         """Exit states and counts of byte ranges, all advancing together; longest first."""
         state, count = state.copy(), np.zeros(len(start), dtype=np.int64)
         active = len(start)
@@ -146,12 +157,9 @@ class Transducer:
             active = int(np.searchsorted(-length, -step, side="left"))
             # A range that ends a piece needs no state after its last byte.
             going = int(np.searchsorted(-length, -(step + 1), side="left")) if step + 1 < _CHUNK else active
-            now, at = state[:active], start[:active] + step
-            column = columns[at]
-            change = self._looked_up("change", _NO_CHANGE, self._compile_change, now, column, data, at)
-            count[:active] += change
-            now, column, at = now[:going], column[:going], at[:going]
-            state[:going] = self._looked_up("target", _UNKNOWN, self._compile_target, now, column, data, at)
+            now, byte = state[:active], data[start[:active] + step]
+            count[:active] += self._looked_up("change", self._compile_change, now, byte).astype(np.int64) - _CHANGE_SHIFT
+            state[:going] = self._looked_up("target", self._compile_target, now[:going], byte[:going]) - 1
         return state, count
 
     def count(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -160,7 +168,8 @@ class Transducer:
             self.reset()
         if len(self.apart) > _MAX_PAIRS:
             self.apart.clear()
-        columns = self._columns(data)
+        fresh = np.flatnonzero((np.bincount(data, minlength=256) > 0) & (self.row < 0))
+        self.row[fresh] = self.row.max() + 1 + np.arange(len(fresh))
         chunks = np.maximum(1, -(-(end - start) // _CHUNK))
         piece = np.repeat(np.arange(len(start)), chunks)
         nth = np.arange(len(piece)) - np.repeat(np.cumsum(chunks) - chunks, chunks)
@@ -171,7 +180,7 @@ class Transducer:
         leaves, counts = np.zeros_like(entry), np.zeros_like(entry)
         todo = order
         while len(todo):
-            leaves[todo], counts[todo] = self._run(data, columns, begin[todo], length[todo], entry[todo])
+            leaves[todo], counts[todo] = self._run(data, begin[todo], length[todo], entry[todo])
             actual = np.where(nth > 0, np.concatenate(([0], leaves[:-1])), 0) if len(piece) else entry
             again = actual != entry
             entry = actual
