@@ -24,24 +24,73 @@ from rentscope.llm.words import buffers, parts
 
 UNDETERMINED = "und"
 _LINE = 256
+# Text read at a time; for a moment each byte takes some thirty times its size.
+_SLICE_BYTES = 1 << 20
 # Symbols: 0 pads lines, 1 is any gap between words, the next few are shared by
 # rare letters, and the most frequent letters have their own.
 _OWN, _SHARED = 120, 8
 _DEAD, _ROOT = 0, 1
 
 
+@dataclass(frozen=True)
+class Automaton:
+    """Transitions from state and symbol to state.
+
+    Most states have few, so all share one table: those of a state lie from its
+    ``base`` on, one place per symbol, between those of others.  ``owner`` tells
+    whose each place is.
+    """
+
+    base: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
+
+    def follow(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The next states, dead where there is no transition; the padding symbol changes nothing."""
+        place = self.base[state] + symbol
+        after = np.where(self.owner[place] == state, self.target[place], _DEAD)
+        return np.where(symbol == 0, state, after)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, the symbol of every character, and one automaton table each."""
+    """Languages, the symbol of every character, and one automaton each."""
 
     languages: list[str]
     symbols: np.ndarray
-    width: int
-    tables: list[np.ndarray]
+    automata: list[Automaton]
+
+
+def _interleaved(follow: list[dict[int, int]], width: int) -> Automaton:
+    """The transitions in one table: states with several first, single ones in the gaps."""
+    taken = bytearray(4 * width)
+    base = np.zeros(len(follow), dtype=np.int32)
+    at, single = width, False
+    for state in sorted(range(len(follow)), key=lambda s: -len(follow[s])):
+        symbols = follow[state]
+        if not symbols:
+            break
+        if len(symbols) == 1 and not single:
+            at, single = width, True
+        lowest = min(symbols)
+        at = taken.find(0, at)
+        while any(taken[at - lowest + s] for s in symbols):
+            at = taken.find(0, at + 1)
+        base[state] = at - lowest
+        for s in symbols:
+            taken[at - lowest + s] = 1
+        if at + 2 * width > len(taken):
+            taken.extend(bytes(len(taken)))
+    owner = np.full(len(taken), -1, dtype=np.int32)
+    target = np.zeros(len(taken), dtype=np.int32)
+    for state, symbols in enumerate(follow):
+        for symbol, to in symbols.items():
+            owner[base[state] + symbol], target[base[state] + symbol] = state, to
+    return Automaton(base, owner, target)
 
 
-def suffix_automaton(text: np.ndarray, width: int) -> np.ndarray:
-    """Transitions of the automaton of all substrings: state times symbol to state."""
+def suffix_automaton(text: np.ndarray, width: int) -> Automaton:
+    """The automaton of all substrings of ``text``, whose symbols are below ``width``."""
     follow: list[dict[int, int]] = [{}, {}]
     link, length = [0, 0], [0, 0]
     last = _ROOT
@@ -68,12 +117,7 @@ def suffix_automaton(text: np.ndarray, width: int) -> np.ndarray:
                     follow[at][symbol] = copy
                     at = link[at]
         last = now
-    table = np.zeros((len(follow), width), dtype=np.int32)
-    for state, targets in enumerate(follow):
-        for symbol, target in targets.items():
-            table[state, symbol] = target
-    table[:, 0] = np.arange(len(follow))
-    return table.ravel()
+    return _interleaved(follow, width)
 
 
 def _points(text: bytes) -> np.ndarray:
@@ -119,11 +163,11 @@ def learn_languages(
     joined = {lang: " ".join(texts) for lang, texts in sorted(samples.items())}
     symbols = _symbol_table(" ".join(joined.values()))
     width = int(symbols.max()) + 1
-    tables = []
+    automata = []
     for text in joined.values():
         line = symbols[_points(text.encode())]
-        tables.append(suffix_automaton(line[_one_gap(line)], width))
-    return LanguageModel(list(joined), symbols, width, tables)
+        automata.append(suffix_automaton(line[_one_gap(line)], width))
+    return LanguageModel(list(joined), symbols, automata)
 
 
 def _one_gap(symbols: np.ndarray) -> np.ndarray:
@@ -136,7 +180,7 @@ def phrase_counts(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, n
     data, offsets = buffers(column)
     phrases = np.zeros((len(column), len(model.languages)), dtype=np.int64)
     symbols = np.zeros(len(column), dtype=np.int64)
-    for first, last in parts(offsets):
+    for first, last in parts(offsets, _SLICE_BYTES):
         own = data[offsets[first] : offsets[last]]
         if not len(own):
             continue
@@ -154,16 +198,16 @@ def phrase_counts(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, n
         length = np.minimum(bounds[text + 1] - begin, _LINE)
         at = begin[:, None] + np.arange(_LINE)
         padded = np.where(np.arange(_LINE) < length[:, None], line[np.minimum(at, len(line) - 1)], 0).T.astype(np.int64)
-        for number, table in enumerate(model.tables):
+        for number, automaton in enumerate(model.automata):
             state = np.full(len(text), _ROOT, dtype=np.int64)
             count = np.ones(len(text), dtype=np.int64)
             for step in padded:
-                after = table[state * model.width + step]
+                after = automaton.follow(state, step)
                 ended = np.flatnonzero(after == _DEAD)
                 count[ended] += 1
-                again = table[_ROOT * model.width + step[ended]]
+                again = automaton.follow(np.full(len(ended), _ROOT), step[ended])
                 after[ended] = np.where(again == _DEAD, _ROOT, again)
-                state = after.astype(np.int64)
+                state = after
             phrases[first:last, number] = np.bincount(text, count, len(sizes))
         symbols[first:last] = sizes
     return phrases, symbols
