@@ -227,6 +227,8 @@ def token_counts(documents: DataFrame, vocabulary_path: str) -> DataFrame:
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(tokens)],
                 names=["doc_id", "n_bytes", "n_tokens"],
             )
+        # The process goes on to other work, and compiles common states again in a second.
+        transducer(vocabulary_path).reset()
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     sized = documents.select(
