@@ -10,6 +10,8 @@ Tables can be published once and analysed from there, by city and snapshot:
 
     python -m rentscope publish_partitioned_tables DATA_DIR --database NAME --location FOLDER
     python -m rentscope priciest_neighbourhoods --database NAME [--city CITY] [--snapshot DATE]
+
+``stored_market_reports`` runs all analyses, separately for every city and snapshot.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from rentscope import jobs
-from rentscope.plans import flows
+from rentscope.plans import flows, stored_reports
 
 
 def reports() -> list[str]:
@@ -44,17 +46,19 @@ def main() -> None:
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args()
-    if args.data_dir is None and not (args.database and args.report in flows.ANALYSES):
+    if args.data_dir is None and not (args.database and args.report in (*flows.ANALYSES, "stored_market_reports")):
         parser.error("give DATA_DIR, or --database and a market analysis")
     if args.data_dir is not None and (args.city or args.snapshot):
         parser.error("--city and --snapshot choose partitions of published tables; leave out DATA_DIR")
     spark = SparkSession.builder.appName(f"rentscope {args.report}").getOrCreate()
-    if args.data_dir is None:
+    if args.data_dir is None and args.report == "stored_market_reports":
+        result = stored_reports.market_reports(spark, args.database, city=args.city, snapshot_date=args.snapshot)
+    elif args.data_dir is None:
         result = flows.stored_analysis(
             spark, args.report, args.database, city=args.city, snapshot_date=args.snapshot
         )
-    elif args.report == "publish_partitioned_tables":
-        result = jobs.publish_partitioned_tables(spark, args.data_dir, args.location, args.database)
+    elif args.report in ("publish_partitioned_tables", "stored_market_reports"):
+        result = getattr(jobs, args.report)(spark, args.data_dir, args.location, args.database)
     else:
         result = getattr(jobs, args.report)(spark, args.data_dir)
     if args.out:
