@@ -164,7 +164,10 @@ def _frequencies(encoded: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TokenFiles:
-    """Where a stored collection lies: its rows, and its ids in order of rank."""
+    """Where a stored collection lies: its rows, and its ids in order of rank.
+
+    Files in order of their names, and rows in each, follow the order of ``doc_id``.
+    """
 
     rows: DataFrame
     ranked: DataFrame
@@ -188,9 +191,9 @@ def write_tokens(documents: DataFrame, vocabulary_path: str, *, end_id: int = 0)
         for batch in batches:
             packed = [pack_numbers(shared.value[np.frombuffer(r.as_buffer(), dtype="<u4")]) for r in batch.column("ids")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("doc_id", "start", "n_tokens")]
+                [batch.column(c) for c in ("task", "doc_id", "start", "n_tokens")]
                 + [pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1)],
-                names=["doc_id", "start", "n_tokens", "control", "data"],
+                names=["task", "doc_id", "start", "n_tokens", "control", "data"],
             )
 
     # One row per task of the encoding step.
@@ -198,9 +201,13 @@ def write_tokens(documents: DataFrame, vocabulary_path: str, *, end_id: int = 0)
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     placed = encoded.join(F.broadcast(starts), "task").withColumn("start", F.col("task_start") + F.col("before"))
-    rows = placed.select("doc_id", "start", "n_tokens", "ids").mapInArrow(
-        pack, "doc_id long, start long, n_tokens long, control binary, data binary"
+    rows = placed.select("task", "doc_id", "start", "n_tokens", "ids").mapInArrow(
+        pack, "task int, doc_id long, start long, n_tokens long, control binary, data binary"
     )
+    # Reading the encoded rows back mixes their files, so each range gets its own file
+    # again, in the order of the ranges.
+    ranges = (encoded.agg(F.max("task")).first()[0] or 0) + 1
+    rows = rows.repartitionById(ranges, "task").sortWithinPartitions("start").drop("task")
     ranked = documents.sparkSession.createDataFrame(
         [(rank, int(token)) for rank, token in enumerate(order)], "rank long, id long"
     )
