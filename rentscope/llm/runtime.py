@@ -33,7 +33,7 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(application)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
     Later steps read the files, so a lost executor costs no recomputation and
@@ -42,7 +42,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     location = fresh_location(df.sparkSession, name)
     if _written:
         _written[-1].append(location)
-    df.write.parquet(location)
+    df.write.parquet(location, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 

@@ -180,7 +180,7 @@ def write_tokens(documents: DataFrame, vocabulary_path: str, *, end_id: int = 0)
     to each other; null ids come first.
     """
     ship_package(documents.sparkSession)
-    encoded = stored(_encoded(documents, vocabulary_path, end_id), "token-ids")
+    encoded = stored(_encoded(documents, vocabulary_path, end_id), "token-ids", compression="zstd")
     # One row per id of the vocabulary at most.
     order = _frequencies(encoded).orderBy(F.desc("n"), "id").toPandas()["id"].to_numpy(dtype=np.int64)
     ranks = np.zeros(int(order.max(initial=-1)) + 1, dtype=np.uint32)
