@@ -27,6 +27,7 @@ from rentscope.plans import (
     price_model,
     prices,
     stored_reports,
+    timelines,
 )
 from rentscope.sources.raw import read_table
 from rentscope.sources.storage import fresh_location, shared_root
@@ -407,6 +408,32 @@ def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_forecast(listings(spark, data_dir), calendar(spark, data_dir))
 
 
+def city_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.city_price_index(calendar(spark, data_dir))
+
+
+def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("id", "source_file", *timelines.TRACKED)
+    return timelines.listing_versions(
+        spark, listings(spark, data_dir, columns), fresh_location(spark, "listing_versions")
+    )
+
+
+def booked_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("listing_id", "city", "snapshot_date", "previous_snapshot", "check_in", "check_out", "nights")
+    return timelines.booked_stays(calendar(spark, data_dir)).select(*columns)
+
+
+def review_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices_only = listings(spark, data_dir, ("id", "price", "source_file"))
+    return timelines.review_price_asof(reviews(spark, data_dir), prices_only)
+
+
+def estimated_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("id", "price", "minimum_nights", "source_file")
+    return timelines.estimated_income(listings(spark, data_dir, columns), reviews(spark, data_dir))
+
+
 def raw_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.raw_to_reports(
         spark,

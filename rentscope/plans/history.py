@@ -85,23 +85,33 @@ def _day_states(calendar: DataFrame) -> DataFrame:
     )
 
 
-def inferred_bookings(calendar: DataFrame) -> DataFrame:
-    """Bookings inferred per listing between consecutive snapshots of a city:
-    shared calendar days, days that went from available to unavailable
-    (booked) and back (released)."""
-    dated = calendar.filter(
+def dated_days(calendar: DataFrame) -> DataFrame:
+    """Calendar rows that name a listing, a day and a snapshot."""
+    return calendar.filter(
         F.col("listing_id").isNotNull() & F.col("calendar_date").isNotNull() & F.col("snapshot_date").isNotNull()
     )
+
+
+def day_steps(dated: DataFrame) -> DataFrame:
+    """Every day state with the latest earlier snapshot that has the day,
+    ``shared_with``, and the state there, ``state_before``."""
     # One shuffle serves the day states and the step from snapshot to snapshot.
     day = ["listing_id", "city", "calendar_date"]
     days = _day_states(dated.select(*day, "snapshot_date", "available").repartition(*day))
     by_day = Window.partitionBy(*day).orderBy("snapshot_date")
-    steps = days.select(
+    return days.select(
         "*",
         F.lag("snapshot_date").over(by_day).alias("shared_with"),
         F.lag("state").over(by_day).alias("state_before"),
     )
-    tallies = steps.groupBy("listing_id", "city", "snapshot_date", "shared_with").agg(
+
+
+def inferred_bookings(calendar: DataFrame) -> DataFrame:
+    """Bookings inferred per listing between consecutive snapshots of a city:
+    shared calendar days, days that went from available to unavailable
+    (booked) and back (released)."""
+    dated = dated_days(calendar)
+    tallies = day_steps(dated).groupBy("listing_id", "city", "snapshot_date", "shared_with").agg(
         F.count("shared_with").alias("shared_days"),
         F.count_if((F.col("state_before") == "A") & (F.col("state") == "U")).alias("booked"),
         F.count_if((F.col("state_before") == "U") & (F.col("state") == "A")).alias("released"),

@@ -5,17 +5,20 @@
 own median) so that analyses can drop them first.  ``price_forecast``
 projects each neighbourhood's asking price and occupancy to the next
 snapshot with a least-squares trend over its snapshot history.
+``city_price_index`` follows a city's prices like for like.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentscope import sql as _sql
 from rentscope.functions import mean_half_up
 from rentscope.operators.spread import join_in_parts
+from rentscope.plans.history import snapshot_pairs
 
 # Scrapers publish $500,000.00 and above as a placeholder for "no price".
 PLACEHOLDER_PRICE = 500000
@@ -163,3 +166,57 @@ def price_forecast(listings: DataFrame, calendar: DataFrame, horizon_days: int |
         F.round(price, 2).alias("forecast_avg_price"),
         F.least(F.greatest(occupancy, F.lit(0.0)), F.lit(1.0)).alias("forecast_occupancy"),
     )
+
+
+def city_price_index(calendar: DataFrame) -> DataFrame:
+    """Each city's price level over its snapshots; its first is 100.
+
+    Only nights that a listing priced in two consecutive snapshots count, so
+    listings that come or go don't move the index.  ``change`` is the geometric
+    mean of their new prices over their old ones.
+    """
+    night = ["city", "listing_id", "calendar_date"]
+    by_night = Window.partitionBy(*night).orderBy("snapshot_date")
+    mean_price = F.sum("price").cast("double") / F.count("price")
+    priced = (
+        calendar.filter((F.col("price") > 0) & F.col("calendar_date").isNotNull() & F.col("snapshot_date").isNotNull())
+        .select(*night, "snapshot_date", "price")
+        # One shuffle serves the mean prices and the step from snapshot to snapshot.
+        .repartition(*night)
+        .groupBy(*night, "snapshot_date")
+        .agg(F.log(mean_price).alias("level"))
+    )
+    steps = priced.select(
+        "city",
+        "snapshot_date",
+        F.lag("snapshot_date").over(by_night).alias("shared_with"),
+        (F.col("level") - F.lag("level").over(by_night)).alias("growth"),
+    )
+    matched = steps.groupBy("city", "snapshot_date", F.col("shared_with").alias("previous_snapshot")).agg(
+        F.count("growth").alias("matched_days"), F.avg("growth").alias("growth")
+    )
+    so_far = Window.partitionBy("city").orderBy("snapshot_date")
+    return (
+        snapshot_pairs(calendar)
+        .join(matched, ["city", "snapshot_date", "previous_snapshot"], "left")
+        .select(
+            "city",
+            "snapshot_date",
+            F.coalesce("matched_days", F.lit(0)).alias("matched_days"),
+            F.exp("growth").alias("change"),
+            (100 * F.exp(F.coalesce(F.sum("growth").over(so_far), F.lit(0.0)))).alias("price_index"),
+        )
+    )
+
+
+CITY_PRICE_INDEX_SQL = f"""
+WITH c AS ({_sql.CLEAN_CALENDAR}),
+d AS (SELECT city, snapshot_date, listing_id, calendar_date, avg(CAST(price AS DOUBLE)) AS price
+      FROM c WHERE price > 0 AND calendar_date IS NOT NULL GROUP BY ALL),
+s AS (SELECT city, snapshot_date, lag(snapshot_date) OVER (PARTITION BY city ORDER BY snapshot_date) AS prev
+      FROM (SELECT DISTINCT city, snapshot_date FROM c WHERE snapshot_date IS NOT NULL)),
+m AS (SELECT s.city, s.snapshot_date, count(o.price) AS matched_days, exp(avg(ln(n.price / o.price))) AS change
+      FROM s LEFT JOIN (d n JOIN d o ON n.city = o.city AND n.listing_id = o.listing_id AND n.calendar_date = o.calendar_date)
+        ON n.city = s.city AND n.snapshot_date = s.snapshot_date AND o.snapshot_date = s.prev
+      GROUP BY ALL)
+SELECT *, 100 * product(coalesce(change, 1)) OVER (PARTITION BY city ORDER BY snapshot_date) AS price_index FROM m"""

@@ -81,7 +81,8 @@ CLEAN_LISTINGS = f"""
 SELECT id, {clean_text('name')} AS name, host_id, {clean_text('host_name')} AS host_name,
        {clean_text('neighbourhood_cleansed')} AS neighbourhood_cleansed,
        {clean_text('property_type')} AS property_type, {clean_text('room_type')} AS room_type,
-       {as_int(nn('accommodates'))} AS accommodates, {price(nn('price'))} AS price,
+       {as_int(nn('accommodates'))} AS accommodates, {as_int(nn('minimum_nights'))} AS minimum_nights,
+       {price(nn('price'))} AS price,
        {as_int(nn('number_of_reviews'))} AS number_of_reviews,
        {as_double(nn('review_scores_rating'))} AS review_scores_rating,
        {clean_text('listing_url')} AS listing_url, source_file,

@@ -11,9 +11,9 @@ import pytest
 
 from conftest import duck, normalized
 from rentscope import jobs
-from rentscope.plans import activity, approx, audit, cleaning, comparables, flows, history, ingest, market
+from rentscope.plans import activity, approx, audit, cleaning, comparables, flows, history, ingest, market, timelines
 
-MODULES = (market, cleaning, history, ingest, flows, approx, comparables, activity, audit)
+MODULES = (market, cleaning, history, ingest, flows, approx, comparables, activity, audit, timelines)
 ORDERED = {
     "price_by_room_and_neighbourhood", "daily_availability", "most_reviewed_listings",
     "top_reviewers", "property_mix", "price_by_capacity", "least_reviewed_listings",
