@@ -12,9 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.llm.runtime import bind
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Benchmarks up to this many windows are broadcast (about 200 bytes each); larger ones are joined by shuffle.
+# Benchmarks up to this many windows are broadcast (about 200 bytes each); for larger ones the keys are shuffled.
 _BROADCAST_WINDOWS = 1_000_000
 
 
@@ -47,6 +49,31 @@ def _key(window: Column) -> Column:
     return F.xxhash64(F.transform(window, lambda w: F.xxhash64(w)))
 
 
+def _window_keys(words: Column, length: int) -> Column:
+    """NULL, then the key of every window of ``length`` words."""
+    keys = bind(
+        F.transform(words, lambda w: F.xxhash64(w)),
+        lambda hashes: F.transform(_starts(hashes, length), lambda at: F.xxhash64(F.slice(hashes, at, length))),
+    )
+    return F.concat(F.array(F.lit(None).cast("long")), keys)
+
+
+def _hits_by_shuffle(keyed: DataFrame, windows: DataFrame, length: int) -> DataFrame:
+    """Verified hits for benchmarks too large to broadcast: only keys travel to the windows,
+    and what they find returns to the words of its text."""
+    text = ["doc_id", "text_id"]
+    candidates = (
+        keyed.select(*text, F.posexplode("keys").alias("at", "key"))
+        .join(windows, "key")
+        .groupBy(F.col("doc_id").alias("found_in"), F.col("text_id").alias("found_text"))
+        .agg(F.collect_list(F.struct("at", "window", "items")).alias("candidates"))
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("found_in")) & (F.col("text_id") == F.col("found_text"))
+    confirmed = F.filter("candidates", lambda c: F.slice(F.col("words"), c["at"], length) == c["window"])
+    confirmed_hits = keyed.select(*text, "words").join(candidates, same).select(*text, F.inline(confirmed))
+    return confirmed_hits.drop("window").withColumn("n_words", F.lit(None).cast("int"))
+
+
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, *, window: int = 13) -> DataFrame:
     """``doc_id, n_words, n_hit, items`` for every document.
 
@@ -58,27 +85,27 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, *, window: int
     windows = benchmark_windows(benchmark, window)
     # One number per window length, at most ``window`` of them.
     lengths = {r["length"]: r["n"] for r in windows.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    if sum(lengths.values()) <= _BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    broadcast = sum(lengths.values()) <= _BROADCAST_WINDOWS
     words = documents.select(
         "doc_id", F.xxhash64("text").alias("text_id"), normalised_words(F.col("text")).alias("words")
     )
-    hashed = words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
 
     def hits(length: int, *, every_text: bool) -> DataFrame:
         """Verified hits by place, from 1; at place 0 each text has a row of its own if asked for."""
-        keys = F.transform(_starts("words", length), lambda at: F.xxhash64(F.slice("hashes", at, length)))
-        keys = F.concat(F.array(F.lit(None).cast("long")), keys)
-        placed = hashed.select("doc_id", "text_id", "words", F.posexplode(keys).alias("at", "key"))
-        looked_up = placed.join(windows.filter(F.col("length") == length), "key", "left" if every_text else "inner")
-        verified = F.slice("words", F.greatest("at", F.lit(1)), length) == F.col("window")
-        return looked_up.filter((F.col("at") == 0) | verified).select(
-            "doc_id",
-            "text_id",
-            F.when(F.col("at") == 0, F.size("words")).alias("n_words"),
-            F.when(F.col("at") > 0, F.struct("at", F.lit(length).alias("length"))).alias("hit"),
-            "items",
-        )
+        own = windows.filter(F.col("length") == length).drop("length")
+        keyed = words.withColumn("keys", _window_keys(F.col("words"), length))
+        if not broadcast:
+            found = _hits_by_shuffle(keyed, own, length)
+            texts = keyed.select("doc_id", "text_id", F.size("words").alias("n_words"), F.lit(0).alias("at"), F.lit(None).alias("items"))
+            found = found.unionByName(texts) if every_text else found
+        else:
+            # The keys are a column of their own, so that exploding them copies no words.
+            placed = keyed.select("doc_id", "text_id", "words", F.posexplode("keys").alias("at", "key"))
+            looked_up = placed.join(F.broadcast(own), "key", "left" if every_text else "inner")
+            verified = F.slice("words", F.greatest("at", F.lit(1)), length) == F.col("window")
+            found = looked_up.filter((F.col("at") == 0) | verified).withColumn("n_words", F.when(F.col("at") == 0, F.size("words")))
+        hit = F.when(F.col("at") > 0, F.struct("at", F.lit(length).alias("length")))
+        return found.select("doc_id", "text_id", "n_words", hit.alias("hit"), "items")
 
     shorter = [hits(n, every_text=False) for n in sorted(lengths) if n != window]
     found = reduce(DataFrame.unionByName, shorter, hits(window, every_text=True))

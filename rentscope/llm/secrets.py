@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentscope.llm.runtime import stored
+from rentscope.llm.runtime import bind, stored
 
 _ASSIGNMENT = (
     r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -54,6 +54,8 @@ _PLAIN = r"^([0-9]+|[a-z]+|[A-Z]+)$"
 _TEXT_REPEAT, _TEXT_CHANGE = 0.065, 0.12
 # Evidence is counted in steps of 1 / _STEPS, up to _MOST.
 _STEPS, _MOST = 4, 60
+# Characters per block when texts are put together again.
+_BLOCK = 512
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:
@@ -200,26 +202,39 @@ def with_secrets(documents: DataFrame, *, false_share: float = 0.01) -> DataFram
     )
 
 
+def _struck_out(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``mark`` for every span, or for several that overlap."""
+    places = F.struct(
+        F.array_sort(F.transform(spans, lambda s: s["start"])).alias("starts"),
+        F.array_sort(F.transform(spans, lambda s: s["end"])).alias("ends"),
+        # Places are looked up from the start of their block, not of the text.
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0)).alias("blocks"),
+    )
+
+    def cuts(p: Column) -> Column:
+        # Both lists ascend: by the n-th start, all earlier spans have ended if n ends lie before it.
+        starts = F.filter(p["starts"], lambda s, n: (n == 0) | (F.get(p["ends"], n - 1) <= s))
+        ends = F.filter(p["ends"], lambda e, n: F.coalesce(F.get(p["starts"], n + 1) >= e, F.lit(True)))
+        return F.struct(starts.alias("starts"), ends.alias("ends"), p["blocks"].alias("blocks"))
+
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / _BLOCK).cast("int")
+        touched = F.slice(blocks, first + 1, F.floor(end / _BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(touched, ""), (start - first * _BLOCK + 1).cast("int"), (end - start).cast("int"))
+
+    def joined(c: Column) -> Column:
+        before = F.transform(
+            c["starts"],
+            lambda s, n: F.concat(between(c["blocks"], F.coalesce(F.get(c["ends"], n - 1), F.lit(0).cast("long")), s), F.lit(mark)),
+        )
+        after = between(c["blocks"], F.element_at(c["ends"], -1), F.size(c["blocks"]).cast("long") * _BLOCK)
+        return F.array_join(F.concat(before, F.array(after)), "")
+
+    return bind(bind(places, cuts), joined)
+
+
 def redact_secrets(documents: DataFrame, *, mark: str = "[secret]", false_share: float = 0.01) -> DataFrame:
     """``documents`` with every found span in ``text`` replaced by ``mark``; no row is dropped."""
     marked = with_secrets(documents, false_share=false_share)
-    cut = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).cast("long").alias("reached"), F.lit("").alias("text")),
-        lambda done, span: F.struct(
-            F.greatest(done["reached"], span["end"]).alias("reached"),
-            F.when(
-                span["start"] >= done["reached"],
-                F.concat(
-                    done["text"],
-                    F.substring(F.col("text"), (done["reached"] + 1).cast("int"), (span["start"] - done["reached"]).cast("int")),
-                    F.lit(mark),
-                ),
-            )
-            .otherwise(done["text"])
-            .alias("text"),
-        ),
-    )
-    rest = F.substring(F.col("text"), (cut["reached"] + 1).cast("int"), F.length("text"))
-    text = F.when(F.size("spans") > 0, F.concat(cut["text"], rest)).otherwise(F.col("text"))
+    text = F.when(F.size("spans") > 0, _struck_out(F.col("text"), F.col("spans"), mark)).otherwise(F.col("text"))
     return marked.withColumn("text", text).select(*documents.columns)
