@@ -4,7 +4,8 @@ Every run of a few consecutive words is hashed, in texts and in known notices.
 A run that both share votes for the offset between its two places: a copied
 notice collects its votes on one diagonal, or on neighbouring ones where words
 were added or left out.  Phrases, which are only a few words long, need all
-their votes on one diagonal; notices need most of them, close together.
+their votes on one diagonal.  Of a notice, most places must be found within a
+narrow band of diagonals, which rules out texts that repeat a few of its words.
 """
 
 from __future__ import annotations
@@ -135,23 +136,28 @@ def find_licenses(
     votes = (
         scanned.select("row", F.inline("hits"))
         .join(F.broadcast(templates), "run")
-        .groupBy("row", "template", "label", "phrase", "runs", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"))
+        .withColumn("diagonal", F.col("at") - F.col("place"))
     )
     whole = (
-        votes.filter("phrase AND votes = runs")
+        votes.filter("phrase")
+        .groupBy("row", "template", "label", "runs", "diagonal")
+        .agg(F.count("*").alias("votes"))
+        .filter("votes = runs")
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("label", F.col("diagonal").alias("first")))).alias("phrases"))
     )
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > _SLACK, F.lit(True))
+    # Each place of a notice counts once in a band of diagonals, however often the text repeats its words.
+    found = F.size(F.collect_set("place").over(along.rangeBetween(0, _SLACK)))
     merged = (
         votes.filter("NOT phrase")
-        .withColumn("apart", apart.cast("int"))
+        .select("row", "template", "label", "runs", "diagonal", apart.cast("int").alias("apart"), found.alias("found"))
+        .filter((F.col("apart") == 1) | (F.col("found") >= least_share * F.col("runs")))
         .withColumn("span", F.sum("apart").over(along))
         .groupBy("row", "template", "label", "runs", "span")
-        .agg(F.greatest(F.min("diagonal"), F.lit(0)).alias("first"), F.sum("votes").alias("votes"))
-        .withColumn("share", F.least(F.col("votes") / F.col("runs"), F.lit(1.0)))
+        .agg(F.max(F.struct("found", (-F.col("diagonal")).alias("before"))).alias("best"))
+        .select("row", "label", F.greatest(-F.col("best.before"), F.lit(0)).alias("first"), (F.col("best.found") / F.col("runs")).alias("share"))
         .filter(F.col("share") >= least_share)
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("label", "first", "share"))).alias("notices"))
