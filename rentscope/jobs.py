@@ -26,6 +26,7 @@ from rentscope.plans import (
     market,
     price_model,
     prices,
+    relisting,
     stored_reports,
     timelines,
 )
@@ -434,6 +435,11 @@ def estimated_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.estimated_income(listings(spark, data_dir, columns), reviews(spark, data_dir))
 
 
+def relisted_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("id", "latitude", "longitude", "source_file", *relisting.FIELDS)
+    return relisting.relisted_homes(listings(spark, data_dir, columns))
+
+
 def raw_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.raw_to_reports(
         spark,

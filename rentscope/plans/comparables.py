@@ -34,7 +34,7 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return F.asin(F.sqrt(F.least(chord, F.lit(1.0)))) * (2 * EARTH_KM)
 
 
-def _cube(radius_km: float) -> tuple[Column, Column, Column]:
+def cube_at(radius_km: float) -> tuple[Column, Column, Column]:
     """The cube that a row's coordinates fall into; slightly wider than the radius."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     per_cube = EARTH_KM / (radius_km * 1.001)
@@ -44,7 +44,7 @@ def _cube(radius_km: float) -> tuple[Column, Column, Column]:
 
 def _nearby_offers(places: DataFrame, offers: DataFrame, radius_km: float) -> DataFrame:
     """For every place the prices offered within the radius, and how often (``n``)."""
-    x, y, z = _cube(radius_km)
+    x, y, z = cube_at(radius_km)
     offers = offers.withColumn("cube", F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
     crowds = offers.groupBy(*KIND, "cube").agg(F.ceil(F.count("*") / _CROWD).cast("int").alias("parts"))
     near = [F.explode(F.sequence(v - 1, v + 1)).alias(name) for name, v in (("x", x), ("y", y), ("z", z))]
