@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rentscope.plans.comparables import cube_at, distance_km
 from rentscope.plans.history import snapshot_pairs
+from rentscope.sources.storage import fresh_location
 
 FIELDS = (
     "name", "description", "host_name", "property_type", "accommodates", "bathrooms_text", "bedrooms", "beds", "amenities",
@@ -92,7 +93,11 @@ def relisted_homes(listings: DataFrame, *, radius_km: float = 0.3, least_evidenc
     once: both must be the other's likeliest partner.  Listings without
     coordinates are never matched.
     """
-    homes = _homes(listings)
+    spark, location = listings.sparkSession, fresh_location(listings.sparkSession, "homes")
+    # Read by several branches below, so the snapshots are compared once and written.
+    compared = _homes(listings)
+    compared.write.parquet(location)
+    homes = spark.read.schema(compared.schema).parquet(location)
     # One row: how often each field stays the same, kept off 0 and 1.
     kept = homes.agg(*(((F.count_if(f"kept_{f}") + 1) / (F.count(f"kept_{f}") + 2)).alias(f"kept_{f}") for f in FIELDS))
     values = F.explode(F.array(*(F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in FIELDS)))
