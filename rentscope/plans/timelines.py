@@ -110,10 +110,9 @@ def booked_stays(calendar: DataFrame) -> DataFrame:
     more.  A stay is a longest run of booked days of one listing; two bookings
     without a free day between them look like one.
     """
-    dated = dated_days(calendar)
-    booked = day_steps(dated).filter((F.col("state_before") == "A") & (F.col("state") == "U"))
+    booked = day_steps(calendar).filter((F.col("state_before") == "A") & (F.col("state") == "U"))
     consecutive = booked.withColumnRenamed("shared_with", "previous_snapshot").join(
-        snapshot_pairs(dated), ["city", "snapshot_date", "previous_snapshot"]
+        snapshot_pairs(dated_days(calendar)), ["city", "snapshot_date", "previous_snapshot"]
     )
     listing = ["listing_id", "city", "snapshot_date"]
     nth = F.row_number().over(Window.partitionBy(*listing).orderBy("calendar_date"))
