@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators import spread
-from rentscope.plans import history
+from rentscope.plans import history, timelines
 
 ROWS = 4000
 
@@ -33,6 +33,6 @@ def tasks(df) -> list[int]:
     return [int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)]
 
 
-@pytest.mark.parametrize("report", [history.inferred_bookings])
+@pytest.mark.parametrize("report", [history.inferred_bookings, timelines.booked_stays])
 def test_calendar_days_are_dealt_by_rows(calendar, report):
     assert tasks(report(calendar)) == [40]
