@@ -24,15 +24,21 @@ def tasks_for(table: DataFrame) -> int:
     return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / ROWS_PER_TASK))
 
 
-def join_in_parts(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def join_in_parts(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one row per key, in ``PARTS`` parts per key.
 
     A serviced block can own a tenth of all calendar rows or reviews.  Rows are
     dealt over the parts of their key by their other columns, and ``lookup`` is
-    repeated once per part, so that no task gets all rows of one key.
+    repeated once per part, so that no task gets all rows of one key.  ``tasks``
+    sets how many tasks join them (see ``tasks_for``); by default Spark decides.
     """
     rest = [c for c in rows.columns if c not in on]
     part = F.pmod(F.xxhash64(*rest), F.lit(PARTS)).cast("int")
     parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
-    joined = rows.withColumn("_part", part).join(lookup.withColumn("_part", parts), [*on, "_part"], how)
-    return joined.drop("_part")
+    key = [*on, "_part"]
+    rows, lookup = rows.withColumn("_part", part), lookup.withColumn("_part", parts)
+    if tasks:
+        rows, lookup = rows.repartition(tasks, *key), lookup.repartition(tasks, *key)
+    return rows.join(lookup, key, how).drop("_part")

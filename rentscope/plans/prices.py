@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rentscope import sql as _sql
 from rentscope.functions import mean_half_up
-from rentscope.operators.spread import join_in_parts
+from rentscope.operators.spread import join_in_parts, tasks_for
 from rentscope.plans.history import snapshot_pairs
 
 # Scrapers publish $500,000.00 and above as a placeholder for "no price".
@@ -26,14 +26,21 @@ PLACEHOLDER_PRICE = 500000
 MEDIAN_FACTOR = 10
 
 
-def listing_medians(calendar: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median positive price per listing (placeholders excluded)."""
+def listing_medians(calendar: DataFrame) -> DataFrame:
+    """Median positive price per listing (placeholders excluded; the lower of two middle prices).
+
+    A listing repeats few prices over its days, so days are counted per price
+    first and only these counts are sorted.
+    """
     plausible = (F.col("price") > 0) & (F.col("price") < PLACEHOLDER_PRICE)
-    value = F.when(plausible, F.col("price").cast("double"))
+    alike = calendar.filter(plausible).groupBy("listing_id", "price").agg(F.count("*").alias("days"))
+    listing = Window.partitionBy("listing_id")
+    up_to = F.sum("days").over(listing.orderBy("price"))
     return (
-        calendar.groupBy("listing_id")
-        .agg(F.percentile_approx(value, 0.5, accuracy).alias("listing_median"))
-        .filter(F.col("listing_median").isNotNull())
+        alike.select("listing_id", "price", up_to.alias("up_to"), F.sum("days").over(listing).alias("total"))
+        .filter(F.col("up_to") * 2 >= F.col("total"))
+        .groupBy("listing_id")
+        .agg(F.min("price").cast("double").alias("listing_median"))
     )
 
 
@@ -56,7 +63,7 @@ def price_flag(*, placeholder: float = PLACEHOLDER_PRICE, factor: float = MEDIAN
 def flag_prices(calendar: DataFrame, **kwargs) -> DataFrame:
     """The calendar with each price's ``price_flag`` and its listing's median
     positive price."""
-    priced = join_in_parts(calendar, listing_medians(calendar), ["listing_id"], "left")
+    priced = join_in_parts(calendar, listing_medians(calendar), ["listing_id"], "left", tasks_for(calendar))
     return priced.withColumn("price_flag", price_flag(**kwargs))
 
 

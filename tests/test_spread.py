@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators import spread
-from rentscope.plans import history, timelines
+from rentscope.plans import history, prices, timelines
 
 ROWS = 4000
 
@@ -36,3 +36,14 @@ def tasks(df) -> list[int]:
 @pytest.mark.parametrize("report", [history.inferred_bookings, timelines.booked_stays])
 def test_calendar_days_are_dealt_by_rows(calendar, report):
     assert tasks(report(calendar)) == [40]
+
+
+def test_prices_meet_their_medians_dealt_by_rows(calendar):
+    assert set(tasks(prices.price_outliers(calendar))) == {40}
+
+
+def test_median_counts_every_day_of_a_price(spark):
+    """Days with made-up prices; without the placeholder and the free night, listing 1 has 10, 10, 10, 40 and 50."""
+    rows = [(1, p) for p in (10, 10, 10, 40, 50, 0, 900_000)] + [(2, 30), (2, 20), (3, None)]
+    calendar = spark.createDataFrame(rows, "listing_id bigint, price int")
+    assert {r["listing_id"]: r["listing_median"] for r in prices.listing_medians(calendar).collect()} == {1: 10.0, 2: 20.0}
