@@ -189,7 +189,7 @@ def city_price_index(calendar: DataFrame) -> DataFrame:
         calendar.filter((F.col("price") > 0) & F.col("calendar_date").isNotNull() & F.col("snapshot_date").isNotNull())
         .select(*night, "snapshot_date", "price")
         # One shuffle serves the mean prices and the step from snapshot to snapshot.
-        .repartition(*night)
+        .repartition(tasks_for(calendar), *night)
         .groupBy(*night, "snapshot_date")
         .agg(F.log(mean_price).alias("level"))
     )

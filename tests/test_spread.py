@@ -33,7 +33,7 @@ def tasks(df) -> list[int]:
     return [int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)]
 
 
-@pytest.mark.parametrize("report", [history.inferred_bookings, timelines.booked_stays])
+@pytest.mark.parametrize("report", [history.inferred_bookings, timelines.booked_stays, prices.city_price_index])
 def test_calendar_days_are_dealt_by_rows(calendar, report):
     assert tasks(report(calendar)) == [40]
 
