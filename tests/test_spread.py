@@ -38,6 +38,11 @@ def test_calendar_days_are_dealt_by_rows(calendar, report):
     assert tasks(report(calendar)) == [40]
 
 
+def test_raw_calendar_days_are_dealt_by_rows(calendar):
+    raw = calendar.select("listing_id", F.col("calendar_date").cast("string").alias("date"), "price", F.lit("f").alias("source_file"))
+    assert tasks(history.calendar_duplicates(raw)) == [40]
+
+
 def test_prices_meet_their_medians_dealt_by_rows(calendar):
     assert set(tasks(prices.price_outliers(calendar))) == {40}
 
