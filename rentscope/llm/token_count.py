@@ -6,8 +6,8 @@ alone.  So every prefix of a piece has one last token, and what follows
 depends only on the last tokens at those earlier places from which a longer
 token may still be growing.  These sets of places are the states of a
 deterministic transducer over bytes; a transition carries by how many tokens
-the count of the prefix changes.  States are compiled when first met and kept
-for later texts.
+the count of the prefix changes.  States are compiled when first met, all that
+one step meets together, and kept for later texts.
 
 Long pieces run in chunks side by side.  A chunk maps its entry state to an
 exit state and a count; chunks whose predecessor exits elsewhere than assumed
@@ -17,7 +17,6 @@ entry states meet after a few bytes.
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -28,23 +27,26 @@ from pyspark.sql import functions as F
 
 from rentscope.llm.pieces import pieces, vocabulary
 from rentscope.llm.runtime import ship_package
+from rentscope.llm.words import runs
 
 _CHUNK = 48
-# When a text begins with more states or pairs than these, all are forgotten.
+# When a text begins with more states than these, all are forgotten.
 # With the tables, a process keeps about 100 MB.
 _MAX_STATES = 100_000
-_MAX_PAIRS = 200_000
 _CAPACITY = 1 << 17
 # Table entries are shifted, so that fresh memory, which is 0, means not compiled.
 _CHANGE_SHIFT = 1 << 14
-_NOWHERE = (0, 0, False)
+# Rank of a pair that never merges.
+_NEVER = 1 << 40
+# A place where a token may be growing: where in the tree, the last token before
+# it, and the tokens up to it less the tokens of the prefix.
+_PLACE = np.dtype([("at", "<i4"), ("last", "<i4"), ("count", "<i2")])
 
 
-_PLACE = struct.Struct("=iih")
-
-
-def _packed(places: list[tuple[int, int, int]]) -> bytes:
-    return b"".join(_PLACE.pack(*place) for place in places)
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` stand in the sorted ``keys``, and which of them do."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 class Transducer:
@@ -60,8 +62,10 @@ class Transducer:
         grows: set[int] = set()
         # Tokens by number; 0 stands for none.
         self.spelling = [b""]
+        halves = [(b"", b"")]
         for token in self.tokens:
-            if self.merged(token) != [token]:
+            parts = self.merged(token, 2)
+            if len(parts) > 1 and tuple(parts) not in self.rank:
                 continue
             place = 0
             for byte in token:
@@ -69,16 +73,25 @@ class Transducer:
                 place = places.setdefault(place << 8 | byte, len(places) + 1)
             ends[place] = len(self.spelling)
             self.spelling.append(token)
-        self.tree = {key: (to, ends.get(to, 0), to in grows) for key, to in places.items()}
-        self.apart: dict[int, bool] = {}
+            halves.append(tuple(parts) if len(parts) > 1 else (b"", b""))
+        self.branch = np.array(sorted(places), dtype=np.int64)
+        to = [places[key] for key in self.branch.tolist()]
+        self.to = np.array(to, dtype=np.int64)
+        self.ended = np.array([ends.get(place, 0) for place in to], dtype=np.int64)
+        self.grows = np.array([place in grows for place in to], dtype=bool)
+        # The merge that completes each token: its rank, -1 for single bytes, and its two parts.
+        number = {token: i for i, token in enumerate(self.spelling)}
+        self.made = np.array([self.rank.get(pair, -1) for pair in halves], dtype=np.int64)
+        self.left, self.right = np.array([[number[half] for half in pair] for pair in halves], dtype=np.int64).T
+        self.in_order = bool((np.maximum(self.made[self.left], self.made[self.right]) <= self.made).all())
+        pairs = sorted((number[a] << 32 | number[b], i) for (a, b), i in self.rank.items() if a in number and b in number)
+        self.pair, self.pair_rank = np.array(pairs or [(-1, _NEVER)], dtype=np.int64).T.copy()
         self.reset()
 
     def reset(self) -> None:
         """Forget all states but the first."""
-        # A state: places where tokens may be growing, as (place in the tree,
-        # last token before it, tokens up to it less the tokens of the prefix),
-        # packed into bytes.
-        self.states: list[bytes] = [_packed([(0, 0, 0)])]
+        # A state: the places where tokens may be growing, as bytes.
+        self.states: list[bytes] = [np.zeros(1, _PLACE).tobytes()]
         self.number = {self.states[0]: 0}
         # By byte and state.  Bytes get their rows when they first occur, and rows
         # that are not in use yet take no memory.
@@ -86,10 +99,10 @@ class Transducer:
         self.target = np.zeros((256, _CAPACITY), dtype=np.int32)
         self.change = np.zeros((256, _CAPACITY), dtype=np.int16)
 
-    def merged(self, text: bytes) -> list[bytes]:
-        """The tokens of a short byte string, by merging in order of priority."""
+    def merged(self, text: bytes, down_to: int = 1) -> list[bytes]:
+        """The tokens of a short byte string, by merging in order of priority until ``down_to`` are left."""
         parts = [text[i : i + 1] for i in range(len(text))]
-        while len(parts) > 1:
+        while len(parts) > down_to:
             best = min(zip(parts, parts[1:], strict=False), key=lambda p: self.rank.get(p, len(self.rank)))
             if best not in self.rank:
                 break
@@ -104,48 +117,78 @@ class Transducer:
             parts = out
         return parts
 
-    def stays_apart(self, left: int, right: int) -> bool:
-        pair = left << 32 | right
-        known = self.apart.get(pair)
-        if known is None:
-            a, b = self.spelling[left], self.spelling[right]
-            known = not left or self.merged(a + b) == [a, b]
-            self.apart[pair] = known
-        return known
-
-    def _last_token(self, state: int, byte: int) -> tuple[int, int]:
-        """The token that ends after reading ``byte`` in ``state``, and the change of the count."""
-        for place, last, count in _PLACE.iter_unpack(self.states[state]):
-            _, ended, _ = self.tree.get(place << 8 | byte, _NOWHERE)
-            if ended and self.stays_apart(last, ended):
-                return ended, count + 1
-        raise ValueError(f"no token for byte {byte}")
-
-    def _compile_change(self, state: int, byte: int) -> None:
-        self.change[self.row[byte], state] = self._last_token(state, byte)[1] + _CHANGE_SHIFT
-
-    def _compile_target(self, state: int, byte: int) -> None:
-        token, change = self._last_token(state, byte)
-        following = [(0, token, 0)]
-        for place, last, count in _PLACE.iter_unpack(self.states[state]):
-            after, _, grows = self.tree.get(place << 8 | byte, _NOWHERE)
-            if grows:
-                following.append((after, last, count - change))
-        packed = _packed(following)
-        number = self.number.setdefault(packed, len(self.states))
-        if number == len(self.states):
-            self.states.append(packed)
-            if number >= self.target.shape[1]:
-                self.target = np.concatenate((self.target, np.zeros_like(self.target)), axis=1)
-                self.change = np.concatenate((self.change, np.zeros_like(self.change)), axis=1)
-        self.target[self.row[byte], state] = number + 1
-
-    def _looked_up(self, table: str, compile_one: Callable[[int, int], None], now: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging each ``left`` followed by ``right`` leaves just these two tokens.
+
+        Takes back the merges that made both, latest first.  The tokens join if the
+        parts that met at their border at some time would have merged before the next
+        merge changed one of them; of equal merges the leftmost comes first.
+        """
+        if not self.in_order:
+            spelled = ((self.spelling[a], self.spelling[b]) for a, b in zip(left.tolist(), right.tolist(), strict=True))
+            return np.array([not a or self.merged(a + b) == [a, b] for a, b in spelled], dtype=bool)
+        apart = np.ones(len(left), dtype=bool)
+        which = np.flatnonzero(left)
+        left, right, before = left[which], right[which], np.full(len(which), _NEVER)
+        while len(which):
+            at, merges = _found(self.pair, left << 32 | right)
+            joined = merges & (self.pair_rank[at] < before)
+            apart[which[joined]] = False
+            a, b = self.made[left], self.made[right]
+            before = np.where(a > b, a, b + 1)
+            left, right = np.where(a > b, self.right[left], left), np.where(a > b, right, self.left[right])
+            going = ~joined & (before > 0)
+            which, left, right, before = which[going], left[going], right[going], before[going]
+        return apart
+
+    def _read(self, state: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each state that reads a byte the token that ends there and the change of the count.
+
+        Then the places of all these states, the state each belongs to, where they lead, and
+        whether tokens still grow there.
+        """
+        own = [self.states[s] for s in state.tolist()]
+        places = np.frombuffer(b"".join(own), dtype=_PLACE)
+        owner = np.repeat(np.arange(len(own)), [len(o) // _PLACE.itemsize for o in own])
+        at, known = _found(self.branch, places["at"].astype(np.int64) << 8 | byte[owner])
+        ends = np.flatnonzero(known & (self.ended[at] > 0))
+        ends = ends[self.stay_apart(places["last"][ends].astype(np.int64), self.ended[at[ends]])]
+        ends = ends[runs(owner[ends])]
+        if len(ends) < len(own):
+            raise ValueError("the vocabulary lacks a token for some byte")
+        return self.ended[at[ends]], places["count"][ends] + 1, places, owner, self.to[at], known & self.grows[at]
+
+    def _compile_change(self, state: np.ndarray, byte: np.ndarray) -> None:
+        self.change[self.row[byte], state] = self._read(state, byte)[1] + _CHANGE_SHIFT
+
+    def _compile_target(self, state: np.ndarray, byte: np.ndarray) -> None:
+        token, change, places, owner, to, grows = self._read(state, byte)
+        owner = owner[grows]
+        following = np.zeros(len(state) + len(owner), dtype=_PLACE)
+        following["last"][: len(state)] = token
+        following["at"][len(state) :] = to[grows]
+        following["last"][len(state) :] = places["last"][grows]
+        following["count"][len(state) :] = places["count"][grows] - change[owner]
+        whose = np.concatenate((np.arange(len(state)), owner))
+        packed = following[np.argsort(whose, kind="stable")].tobytes()
+        ends = (np.cumsum(np.bincount(whose)) * _PLACE.itemsize).tolist()
+        numbers = []
+        for begin, end in zip([0, *ends], ends, strict=False):
+            number = self.number.setdefault(packed[begin:end], len(self.states))
+            if number == len(self.states):
+                self.states.append(packed[begin:end])
+            numbers.append(number)
+        while len(self.states) > self.target.shape[1]:
+            self.target = np.concatenate((self.target, np.zeros_like(self.target)), axis=1)
+            self.change = np.concatenate((self.change, np.zeros_like(self.change)), axis=1)
+        self.target[self.row[byte], state] = np.array(numbers) + 1
+
+    def _looked_up(self, table: str, compile_all: Callable[[np.ndarray, np.ndarray], None], now: np.ndarray, byte: np.ndarray) -> np.ndarray:
         found = getattr(self, table)[self.row[byte], now]
         missing = np.flatnonzero(found == 0)
         if len(missing):
-            for pair in np.unique(now[missing] << 8 | byte[missing]).tolist():
-                compile_one(pair >> 8, pair & 255)
+            pairs = np.unique(now[missing] << 8 | byte[missing])
+            compile_all(pairs >> 8, pairs & 255)
             found = getattr(self, table)[self.row[byte], now]
         return found
 
@@ -166,8 +209,6 @@ class Transducer:
         """The number of tokens of each piece ``data[start[i]:end[i]]``."""
         if len(self.states) > _MAX_STATES:
             self.reset()
-        if len(self.apart) > _MAX_PAIRS:
-            self.apart.clear()
         fresh = np.flatnonzero((np.bincount(data, minlength=256) > 0) & (self.row < 0))
         self.row[fresh] = self.row.max() + 1 + np.arange(len(fresh))
         chunks = np.maximum(1, -(-(end - start) // _CHUNK))
