@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentscope import sql as _sql
-from rentscope.operators.spread import join_in_parts
+from rentscope.operators.spread import join_in_parts, tasks_for
 from rentscope.plans.history import dated_days, day_steps, distinct_reviews, snapshot_pairs
 from rentscope.sources.tables import write_partitioned
 
@@ -111,14 +111,17 @@ def booked_stays(calendar: DataFrame) -> DataFrame:
     without a free day between them look like one.
     """
     booked = day_steps(calendar).filter((F.col("state_before") == "A") & (F.col("state") == "U"))
+    # One row per snapshot: sent to the booked days, which would else meet it in a few crowded tasks.
+    pairs = F.broadcast(snapshot_pairs(dated_days(calendar)))
     consecutive = booked.withColumnRenamed("shared_with", "previous_snapshot").join(
-        snapshot_pairs(dated_days(calendar)), ["city", "snapshot_date", "previous_snapshot"]
+        pairs, ["city", "snapshot_date", "previous_snapshot"]
     )
     listing = ["listing_id", "city", "snapshot_date"]
     nth = F.row_number().over(Window.partitionBy(*listing).orderBy("calendar_date"))
     # Days of one run are all equally far ahead of their numbers.
     return (
-        consecutive.withColumn("run", F.date_sub("calendar_date", nth))
+        consecutive.repartition(tasks_for(calendar), *listing)
+        .withColumn("run", F.date_sub("calendar_date", nth))
         .groupBy(*listing, "previous_snapshot", "run")
         .agg(
             F.min("calendar_date").alias("check_in"),

@@ -33,9 +33,12 @@ def tasks(df) -> list[int]:
     return [int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)]
 
 
-@pytest.mark.parametrize("report", [history.inferred_bookings, timelines.booked_stays, prices.city_price_index])
-def test_calendar_days_are_dealt_by_rows(calendar, report):
-    assert tasks(report(calendar)) == [40]
+# Booked stays shuffle twice: by day to compare snapshots, and by listing to find runs of days.
+@pytest.mark.parametrize(
+    ("report", "shuffles"), [(history.inferred_bookings, [40]), (timelines.booked_stays, [40, 40]), (prices.city_price_index, [40])]
+)
+def test_calendar_days_are_dealt_by_rows(calendar, report, shuffles):
+    assert tasks(report(calendar)) == shuffles
 
 
 def test_raw_calendar_days_are_dealt_by_rows(calendar):
