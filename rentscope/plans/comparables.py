@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rentscope import sql as _sql
 from rentscope.functions import mean_half_up, round_half_up
@@ -22,8 +25,10 @@ EARTH_KM = 6371.0
 # What listings must share to be comparable, and where they are.
 KIND = ("city", "room_type", "accommodates")
 PLACE = (*KIND, "latitude", "longitude")
-# Offers of one cube that one task matches.
+# Places of one cube that one task ranks offers for.
 _CROWD = 4096
+# Pairs of a place and an offer that a task holds at a time.
+_PAIRS = 1 << 20
 
 
 def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -34,64 +39,68 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return F.asin(F.sqrt(F.least(chord, F.lit(1.0)))) * (2 * EARTH_KM)
 
 
+def _on_sphere(earth: float) -> tuple[Column, Column, Column]:
+    """A row's coordinates as a point of a sphere with the radius ``earth``."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    flat = F.cos(lat) * F.lit(earth)
+    return flat * F.cos(lon), flat * F.sin(lon), F.sin(lat) * F.lit(earth)
+
+
 def cube_at(radius_km: float) -> tuple[Column, Column, Column]:
     """The cube that a row's coordinates fall into; slightly wider than the radius."""
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    per_cube = EARTH_KM / (radius_km * 1.001)
-    flat = F.cos(lat) * F.lit(per_cube)
-    return tuple(F.floor(v).cast("int") for v in (flat * F.cos(lon), flat * F.sin(lon), F.sin(lat) * F.lit(per_cube)))
-
-
-def _nearby_offers(places: DataFrame, offers: DataFrame, radius_km: float) -> DataFrame:
-    """For every place the prices offered within the radius, and how often (``n``)."""
-    x, y, z = cube_at(radius_km)
-    offers = offers.withColumn("cube", F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
-    crowds = offers.groupBy(*KIND, "cube").agg(F.ceil(F.count("*") / _CROWD).cast("int").alias("parts"))
-    near = [F.explode(F.sequence(v - 1, v + 1)).alias(name) for name, v in (("x", x), ("y", y), ("z", z))]
-    around = places
-    for one in near:
-        around = around.select("*", one)
-    around = around.withColumn("cube", F.struct("x", "y", "z")).drop("x", "y", "z")
-    asking = around.join(crowds, [*KIND, "cube"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = offers.join(crowds, [*KIND, "cube"]).select(
-        *KIND,
-        "cube",
-        F.pmod(F.xxhash64("latitude", "longitude", "price"), "parts").cast("int").alias("part"),
-        F.col("latitude").alias("lat"),
-        F.col("longitude").alias("lon"),
-        "price",
-        "n",
-    )
-    near_enough = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= radius_km
-    return (
-        asking.drop("parts")
-        .join(dealt, [*KIND, "cube", "part"])
-        .filter(near_enough)
-        .groupBy(*PLACE, "price")
-        .agg(F.sum("n").alias("n"))
-    )
+    return tuple(F.floor(v).cast("int") for v in _on_sphere(EARTH_KM / (radius_km * 1.001)))
 
 
-def _middle_prices(nearby: DataFrame) -> DataFrame:
-    """Per place the number of offers and those ranked around the middle.
+def _middle_prices(places: DataFrame, offers: DataFrame, radius_km: float) -> DataFrame:
+    """Per place the number of offers within the radius and those ranked around the middle.
 
-    With ``n`` sorted prices numbered from 0, ``at`` is number ``n div 2`` and
-    ``before`` and ``after`` are its neighbours.
+    With ``total`` sorted prices numbered from 0, ``at`` is number ``total div 2``
+    and ``before`` and ``after`` are its neighbours.  Every place meets all its
+    offers in one task, which ranks them for a few places at a time: pairs of
+    places and offers are never rows, so memory doesn't grow with their number.
     """
-    here = Window.partitionBy(*PLACE)
-    up_to = F.sum("n").over(here.orderBy("price").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = nearby.withColumn("up_to", up_to).withColumn("total", F.sum("n").over(here))
-    middle = F.floor(F.col("total") / 2)
-
-    def ranked_at(rank: Column) -> Column:
-        return F.max(F.when((rank < F.col("up_to")) & (rank >= F.col("up_to") - F.col("n")), F.col("price")))
-
-    return ranked.groupBy(*PLACE).agg(
-        F.max("total").alias("total"),
-        ranked_at(middle - 1).alias("before"),
-        ranked_at(middle).alias("at"),
-        ranked_at(middle + 1).alias("after"),
-    )
+    cube = [v.alias(c) for c, v in zip("xyz", cube_at(radius_km))]
+    point = F.array(*_on_sphere(EARTH_KM)).alias("point")
+    places = places.select(*PLACE, point, F.struct(*cube).alias("cube"))
+    crowds = places.groupBy(*KIND, "cube").agg(F.ceil(F.count("*") / _CROWD).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("latitude", "longitude"), "parts").cast("int")
+    dealt = places.join(crowds, [*KIND, "cube"]).withColumn("part", part).drop("parts")
+    around = offers.select(*KIND, "price", "n", point, *cube)
+    for c in "xyz":
+        around = around.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
+    around = around.withColumn("cube", F.struct(*"xyz")).drop(*"xyz").join(crowds, [*KIND, "cube"])
+    around = around.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    # Both sides come from the same listings; new names keep their columns apart.
+    around = around.toDF(*around.columns)
+
+    # The straight line through the sphere between points ``radius_km`` apart.
+    reach = (2 * EARTH_KM * math.sin(radius_km / (2 * EARTH_KM))) ** 2
+    pairs = _PAIRS
+
+    def rank(here: pa.Table, near: pa.Table) -> pa.Table:
+        near = near.sort_by("price")
+        a, b = (np.array(t["point"].combine_chunks().flatten()).reshape(-1, 3).T for t in (here, near))
+        n, step = near["n"].to_numpy(), max(1, pairs // max(1, near.num_rows))
+        totals, ranked = [np.zeros(0, "int64")], [np.zeros((3, 0), "int64")]
+        for i in range(0, here.num_rows if near.num_rows else 0, step):
+            apart = sum((p[i : i + step, None] - q) ** 2 for p, q in zip(a, b))
+            up_to = np.cumsum(np.where(apart <= reach, n, 0), axis=1)
+            totals.append(up_to[:, -1])
+            # The offer with a rank is the first up to which there are more offers than that.
+            middle = up_to[:, -1:] // 2
+            places_of = [np.where(middle[:, 0] + d < 0, len(n), (up_to <= middle + d).sum(axis=1)) for d in (-1, 0, 1)]
+            ranked.append(np.stack(places_of))
+        total, ranked = np.concatenate(totals), np.concatenate(ranked, axis=1)
+        out = {c: here[c].slice(0, len(total)) for c in PLACE} | {"total": pa.array(total)}
+        for c, at in zip(("before", "at", "after"), ranked):
+            out[c] = near["price"].take(pa.array(at, mask=at == len(n)))
+        return pa.table(out)
+
+    price = offers.schema["price"].dataType
+    found = [StructField("total", LongType()), *(StructField(c, price) for c in ("before", "at", "after"))]
+    key = [*KIND, "cube", "part"]
+    met = dealt.groupBy(*key).cogroup(around.groupBy(*key))
+    return met.applyInArrow(rank, StructType([*(places.schema[c] for c in PLACE), *found])).filter("total > 0")
 
 
 def price_comparables(listings: DataFrame, *, radius_km: float = 2.0) -> DataFrame:
@@ -107,7 +116,7 @@ def price_comparables(listings: DataFrame, *, radius_km: float = 2.0) -> DataFra
     rows = with_newest(listings).filter("newest").select("id", *PLACE, "price")
     known = rows.dropna(subset=list(PLACE))
     offers = known.filter("price > 0").groupBy(*PLACE, "price").agg(F.count("*").alias("n"))
-    middle = _middle_prices(_nearby_offers(known.select(*PLACE).distinct(), offers, radius_km))
+    middle = _middle_prices(known.select(*PLACE).distinct(), offers, radius_km)
     # A listing with a price is among the offers around it.  Leaving it out moves
     # every price from its own upwards one place down.
     price, own = F.col("price"), F.coalesce(F.col("price") > 0, F.lit(False)) & F.col("total").isNotNull()

@@ -66,6 +66,30 @@ def test_comparables_across_the_date_line_match_all_pairs(spark, monkeypatch, cr
         assert (row.comparables, row.median_price) == (len(others), float(np.median(others)) if len(others) else None)
 
 
+def most_rows(plan):
+    """The most rows that any step of an executed plan gave."""
+    kind, made = plan.getClass().getSimpleName(), plan.metrics().get("numOutputRows")
+    if kind == "AdaptiveSparkPlanExec":
+        inner = [plan.executedPlan()]
+    elif kind.endswith("QueryStageExec"):
+        inner = [plan.plan()]
+    else:
+        inner = [plan.children().apply(i) for i in range(plan.children().size())]
+    return max([made.get().value() if made.isDefined() else 0, *map(most_rows, inner)])
+
+
+def test_comparables_make_no_row_per_pair(spark):
+    """300 made-up homes on one street, each with another price, are 90,000 pairs."""
+    price = (F.col("id") + 1).cast("decimal(18,2)")
+    listings = spark.range(300).withColumns(
+        {"city": F.lit("c"), "snapshot_date": F.lit(NEW), "room_type": F.lit("r"), "accommodates": F.lit(1), "price": price}
+        | {"latitude": F.lit(10.0), "longitude": 20 + F.col("id") / 1e6}
+    )
+    compared = comparables.price_comparables(listings)
+    assert {r.comparables for r in compared.collect()} == {299}
+    assert 300 <= most_rows(compared._jdf.queryExecution().executedPlan()) < 30_000
+
+
 def test_activity_horizons_and_repeats(spark):
     # Made-up calendar and reviews of listing 1; listing 2 has neither.
     def day(n):
