@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rentscope import schemas
 from rentscope import sql as _sql
-from rentscope.operators.cleaning import clean_calendar, clean_listings, clean_reviews
+from rentscope.operators.cleaning import clean_calendar, clean_listings, clean_reviews, keys_by_file
 from rentscope.plans import ingest, market
 from rentscope.functions import partition_keys, route_dataset
 from rentscope.sources import landing as lf
@@ -38,7 +38,7 @@ def write_clean_tables(raw: dict[str, DataFrame], warehouse: str) -> dict[str, D
     date; returns the cleaned frames that were written."""
     cleaned = {}
     for name, df in raw.items():
-        cleaned[name] = CLEANERS[name](df)
+        cleaned[name] = keys_by_file(CLEANERS[name](df))
         tables.write_partitioned(cleaned[name], table_location(warehouse, name))
     return cleaned
 
@@ -119,12 +119,26 @@ def recover_partitions_report(
     )
 
 
+def files_of(raw: DataFrame, city: str) -> DataFrame:
+    """``source_file, snapshot_date`` of each file of ``city``; every name is parsed once.
+
+    Both keys also depend on the number of rows: conditions on names alone would
+    be checked before they are grouped, for every row."""
+    files = raw.groupBy("source_file").agg(F.count("*").alias("rows"))
+    c, s = (F.when(F.col("rows") > 0, key) for key in partition_keys(F.col("source_file")))
+    return files.filter(c == city).select("source_file", s.alias("snapshot_date"))
+
+
+def snapshot_rows(raw: DataFrame, city: str, snapshot_date) -> DataFrame:
+    """The raw rows of one city's snapshot, found by the names of its files."""
+    files = files_of(raw, city).filter(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
+    return raw.join(F.broadcast(files.select("source_file")), "source_file", "left_semi")
+
+
 def newest_snapshot(raw: dict[str, DataFrame], city: str) -> object:
     """The newest snapshot date of ``city`` among the file names of all raw tables."""
-    c, s = partition_keys(F.col("source_file"))
-    listings, calendar, reviews = (raw[name].select("source_file") for name in TABLES)
-    files = listings.unionByName(calendar).unionByName(reviews)
-    return files.filter(c == city).agg(F.max(s)).first()[0]
+    listings, calendar, reviews = (files_of(raw[name], city) for name in TABLES)
+    return listings.unionByName(calendar).unionByName(reviews).agg(F.max("snapshot_date")).first()[0]
 
 
 def rerun_snapshot(
@@ -141,8 +155,7 @@ def rerun_snapshot(
         snapshot_date = newest_snapshot(raw, city)
     publish_partitioned_tables(spark, raw, warehouse, database)
     for name, df in raw.items():
-        c, s = partition_keys(F.col("source_file"))
-        part = df.filter((c == F.lit(city)) & (s == F.lit(snapshot_date).cast("date")))
+        part = snapshot_rows(df, city, snapshot_date)
         tables.write_partitioned(CLEANERS[name](part), table_location(warehouse, name))
     qualified = {n: f"`{database}`.`{n}`" for n in raw}
     for q in qualified.values():

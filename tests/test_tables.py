@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from rentscope import jobs
+from rentscope.operators.cleaning import clean_calendar, keys_by_file
 from rentscope.plans import flows, market
 from rentscope.sources import tables
 
@@ -91,3 +92,16 @@ def test_analysis_of_one_city_reads_its_partitions(spark, data_root, tmp_path):
     plan = stored._jdf.queryExecution().executedPlan().toString()
     filters = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
     assert filters and all("vila_marisol" in f for f in filters)
+
+
+def test_file_names_are_parsed_once_per_file(spark):
+    """Made-up calendar days of three files, one without a date in its name."""
+    names = ["a_b_2025-01-02_calendar.csv", "a_b_2025-04-02_calendar.csv", "calendar.csv", None]
+    raw = spark.createDataFrame([(i, n) for i, n in enumerate(names * 2)], "listing_id long, source_file string")
+    rows = flows.snapshot_rows(raw, "a_b", "2025-04-02")
+    assert sorted(r.listing_id for r in rows.collect()) == [1, 5]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    parsing = [i for i, line in enumerate(plan) if "Filter" in line and "regexp_extract" in line]
+    assert parsing and all("Aggregate" in plan[i + 1] for i in parsing)
+    cleaned = clean_calendar(raw)
+    assert sorted(map(str, keys_by_file(cleaned).collect())) == sorted(map(str, cleaned.collect()))
