@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rentscope import schemas
 from rentscope import sql as _sql
 from rentscope.operators.cleaning import clean_calendar, clean_listings, clean_reviews, keys_by_file
+from rentscope.operators.rollup import listing_price_rollup
 from rentscope.plans import ingest, market
 from rentscope.functions import partition_keys, route_dataset
 from rentscope.sources import landing as lf
@@ -321,13 +322,25 @@ ANALYSES = {
 
 
 def stored_analysis(
-    spark: SparkSession, name: str, database: str = "rentals", *, city: str | None = None, snapshot_date=None
+    spark: SparkSession,
+    name: str,
+    database: str = "rentals",
+    *,
+    city: str | None = None,
+    snapshot_date=None,
+    prices: DataFrame | None = None,
 ) -> DataFrame:
     """One of ``ANALYSES`` over the published tables of ``database``; with a
-    city or snapshot date, only their partitions are read."""
+    city or snapshot date, only their partitions are read.
+
+    ``prices`` is the ``listing_price_rollup`` of the same calendar rows, if it
+    is there already; analyses that need prices per listing then start from it."""
     analysis, needed = ANALYSES[name]
     stored = []
     for table in needed:
+        if prices is not None and table == "calendar" and "listings" in needed:
+            stored.append(prices)
+            continue
         rows = spark.table(f"`{database}`.`{table}`")
         if city is not None:
             rows = rows.filter(F.col("city") == city)
@@ -352,7 +365,8 @@ def raw_to_reports(
     Past snapshots (raw tables) are cleaned and stored, the newest landed
     snapshot is curated into the same tables, the tables are declared in the
     catalog and their partitions discovered, and the eleven market analyses
-    run over the catalog tables.  Each analysis is stored under
+    run over the catalog tables.  Seven of them read prices per listing, to
+    which the calendar is reduced once.  Each analysis is stored under
     ``{warehouse}/reports/{name}``; the result lists every report with its
     row count, followed by the curation report's status counts.
     """
@@ -361,10 +375,13 @@ def raw_to_reports(
     qualified = declare_tables(spark, warehouse, database, {n: df.schema for n, df in cleaned.items()})
     for q in qualified.values():
         tables.recover_partitions(spark, q)
+    priced = f"{warehouse.rstrip('/')}/_listing_prices"
+    listing_price_rollup(spark.table(qualified["calendar"])).write.mode("overwrite").parquet(priced)
+    prices = spark.read.parquet(priced)
     summary = []
     for name in ANALYSES:
         location = f"{warehouse.rstrip('/')}/reports/{name}"
-        stored_analysis(spark, name, database).write.mode("overwrite").parquet(location)
+        stored_analysis(spark, name, database, prices=prices).write.mode("overwrite").parquet(location)
         summary.append(
             spark.read.parquet(location).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit("report").alias("kind"), F.lit(name).alias("name"), "rows"

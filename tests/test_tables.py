@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentscope import jobs
 from rentscope.operators.cleaning import clean_calendar, keys_by_file
+from rentscope.operators.rollup import listing_price_rollup
 from rentscope.plans import flows, market
 from rentscope.sources import tables
 
@@ -105,3 +106,21 @@ def test_file_names_are_parsed_once_per_file(spark):
     assert parsing and all("Aggregate" in plan[i + 1] for i in parsing)
     cleaned = clean_calendar(raw)
     assert sorted(map(str, keys_by_file(cleaned).collect())) == sorted(map(str, cleaned.collect()))
+
+
+def test_stored_analyses_start_from_given_prices(spark, tmp_path):
+    """Two made-up homes; with their prices at hand no calendar file is read."""
+    file = "c_2025-01-02_x.csv"
+    homes = [(1, "room", "north", file), (2, "home", "north", file)]
+    days = [(1, "$10.00", file), (1, "$21.00", file), (2, "$5.00", file), (2, None, file)]
+    raw = {
+        "listings": spark.createDataFrame(homes, "id long, room_type string, neighbourhood_cleansed string, source_file string"),
+        "calendar": spark.createDataFrame(days, "listing_id long, price string, source_file string"),
+    }
+    database = f"p_{uuid.uuid4().hex[:8]}"
+    flows.publish_partitioned_tables(spark, raw, str(tmp_path / "wh"), database)
+    listing_price_rollup(spark.table(f"{database}.calendar")).write.parquet(str(tmp_path / "prices"))
+    prices = spark.read.parquet(str(tmp_path / "prices"))
+    report = flows.stored_analysis(spark, "price_by_room_and_neighbourhood", database, prices=prices)
+    assert [tuple(r) for r in report.collect()] == [("room", "north", 15.5, 1), ("home", "north", 5.0, 1)]
+    assert not any("/calendar/" in f for f in report.inputFiles())
